@@ -1,23 +1,19 @@
 """From raw clicks to the dashboard in one run."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from clicktide.operators.dictionaries import Dictionaries
 from clicktide.operators.panels import PANELS_SCHEMA, Refresh, all_panels
 from clicktide.operators.rollups import ROLLUPS
-from clicktide.segmentation.model import Model
-from clicktide.segmentation.scoring import with_nearest
 from clicktide.sources.commits import CommitLog, Table, new_token
-from clicktide.sources.event_store import EventStore
+from clicktide.sources.event_store import EventStore, Scorer
 from clicktide.sources.summary_store import SummaryStore
 
 _PANELS = Table("panels", PANELS_SCHEMA)
 
 
 def feed_to_dashboard(
-    clicks: DataFrame, dictionaries: Dictionaries, model: Model, output: str, refresh: Refresh, batch: str = "feed"
+    clicks: DataFrame, dictionaries: Dictionaries, score: Scorer, output: str, refresh: Refresh, batch: str = "feed"
 ) -> DataFrame:
     """Ingest a batch of clicks, add it to the three per-second rollups, and write and return the panels.
 
@@ -26,7 +22,7 @@ def feed_to_dashboard(
     """
     spark = clicks.sparkSession
     events = EventStore(spark, f"{output}/events")
-    events.ingest(batch, clicks, dictionaries, partial(with_nearest, model=model))
+    events.ingest(batch, clicks, dictionaries, score)
 
     rollups = SummaryStore(spark, f"{output}/rollups", list(ROLLUPS.values()))
     rollups.merge(batch, events.added_by(batch))

@@ -5,24 +5,21 @@ from pyspark.sql import functions as F
 
 from clicktide.operators import admission
 from clicktide.operators.dictionaries import Dictionaries
-from clicktide.schemas import RAW_CLICKS, REJECTED_CLICKS
+from clicktide.schemas import RAW_CLICKS
 from clicktide.session import cached
-from clicktide.sources.commits import CommitLog, Table, new_token
+from clicktide.sources.files import Location, appearing_at_once
 
-_RECOVERED = Table("recovered", RAW_CLICKS)
-_STILL_REFUSED = Table("still_refused", REJECTED_CLICKS)
 
+def replay_refused(refused: DataFrame, dictionaries: Dictionaries, held: DataFrame, output: str) -> DataFrame:
+    """Judge refused clicks again, and return those that are now fit for ingest.
 
-def replay_refused(
-    refused: DataFrame, dictionaries: Dictionaries, held: DataFrame, output: str
-) -> tuple[DataFrame, DataFrame]:
-    """Judge refused clicks again. Writes and returns those now fit for ingest, and those still refused.
-
-    ``held`` has the keys that are taken. Both tables keep the clicks as they arrived, texts included.
+    ``held`` has the keys that are taken. The new folder ``output`` appears as a whole, with the tables
+    ``recovered`` and ``still_refused``. Both keep the clicks as they arrived, so the first can be ingested.
     """
-    log = CommitLog(refused.sparkSession, output, [_RECOVERED, _STILL_REFUSED])
+    spark = refused.sparkSession
     verdicts = admission.judge(refused.select(*RAW_CLICKS.names), dictionaries, held)
     clicks, cleared = admission.as_received(verdicts, dictionaries), F.col("reason").isNull()
-    with cached(clicks), log.commit(new_token("replay"), replace=True) as draft:
-        draft.add_all({_RECOVERED: clicks.where(cleared).drop("reason"), _STILL_REFUSED: clicks.where(~cleared)})
-    return log.read(_RECOVERED), log.read(_STILL_REFUSED)
+    with cached(clicks), appearing_at_once(Location(spark, output)) as pending:
+        clicks.where(cleared).drop("reason").write.parquet((pending / "recovered").path)
+        clicks.where(~cleared).write.parquet((pending / "still_refused").path)
+    return spark.read.schema(RAW_CLICKS).parquet(f"{output}/recovered")

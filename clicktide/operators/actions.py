@@ -45,7 +45,8 @@ def decide(calls: DataFrame, activity: DataFrame, tastes: DataFrame, spam_calls:
         {"second": F.unix_seconds("received_at"), "previous_minute": time_slot("received_at", MINUTE) - 1}
     )
     checked = Lookup(flooding).attach(timed, {"src": "src", "second": "second"}, {"flood": "load"})
-    matched = Lookup(favourites).attach(checked, {"previous_minute": "minute", "cluster": "cluster"}, {"favourite": "dest"})
+    same_segment = {"previous_minute": "minute", "cluster": "cluster"}
+    matched = Lookup(favourites).attach(checked, same_segment, {"favourite": "dest"})
     action = (
         F.when(F.col("flood").isNotNull(), "block")
         .when(~F.col("valid"), "reject")

@@ -36,7 +36,8 @@ def per_refresh(panes: DataFrame, every: int) -> DataFrame:
 
 def top_users(events: DataFrame, every: int, seconds: int = WINDOW_SECONDS, length: int = LIST_LENGTH) -> DataFrame:
     """The most active users at every refresh."""
-    totals = _totals(_pane_counts(events, every, seconds, "src"), every, "src")
+    # A user has at most one row per pane. Gathering these first spares shuffling them once per refresh.
+    totals = _totals(_pane_counts(events, every, seconds, "src").repartition("src"), every, "src")
     ranked = first_rows_per_group(totals, ["refresh_ts"], [F.desc("counts"), "src"], length)
     return ranked.select("refresh_ts", "place", dotted_quad(F.col("src")).alias("address"), "counts")
 

@@ -96,12 +96,15 @@ def values_at_ranks(
 
     ``ranks`` maps a label to a function from the group's size to an ascending rank from 1. The result has
     the group columns, ``label``, ``value``, ``ties`` (rows with that value), ``below`` (rows with a smaller
-    one) and ``total``. A rank outside its group gives no row. No value or group may be null.
+    one) and ``total``. A rank outside its group gives no row. Rows with a null value or group are ignored.
 
     The search descends through histograms of the values' leading bits, 20 bits at a time, so a window
     holds at most about a million counts however large or skewed the group is.
     """
-    histograms = [rows.groupBy(*groups, value.alias("value")).agg(F.count("*").alias("ties"))]
+    # With nulls ruled out up front, the joins below add no filters of their own and all levels share one scan.
+    no_nulls = " AND ".join(f"{name} IS NOT NULL" for name in (*groups, "value"))
+    complete = rows.select(*groups, value.alias("value")).where(no_nulls)
+    histograms = [complete.groupBy(*groups, F.nvl("value", F.lit(0)).alias("value")).agg(F.count("*").alias("ties"))]
     parent = F.shiftright("value", _DIGIT_BITS)
     for _ in range(_DIGIT_BITS, value_bits, _DIGIT_BITS):
         histograms.append(histograms[-1].groupBy(*groups, parent.alias("value")).agg(F.sum("ties").alias("ties")))

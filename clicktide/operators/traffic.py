@@ -52,16 +52,12 @@ def by_address_range(events: DataFrame, ranges: DataFrame) -> DataFrame:
         .where(F.col("first") <= F.col("last"))
         .select("line_no", F.expr("stack(2, first - 1, -1, last, 1) AS (address, sign)"))
     )
-    visits = events.select(to_unsigned(F.col("src")).alias("address"), F.lit(False).alias("is_edge"))
-    addresses = (
-        visits.union(edges.select("address", F.lit(True)))
-        .groupBy("address")
-        .agg(F.count_if(~F.col("is_edge")).alias("hits"), F.count("*").alias("mentions"))
-    )
+    visits = events.select(to_unsigned(F.col("src")).alias("address"), F.lit(1).alias("hits"))
+    addresses = visits.union(edges.select("address", F.lit(0))).groupBy("address").agg(F.sum("hits").alias("hits"))
     amounts = {"events": F.col("hits"), "users": (F.col("hits") > 0).cast("long")}
     totals = running(addresses, F.sum, amounts, ["address"], block=F.shiftright("address", 16))
     return (
-        edges.join(totals.where(F.col("mentions") > F.col("hits")), "address")
+        edges.join(totals, "address")
         .groupBy("line_no")
         .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in amounts))
     )

@@ -8,7 +8,7 @@ from clicktide.operators import history, panels, rollups
 from clicktide.operators.dictionaries import with_urls
 from clicktide.operators.panels import Refresh
 from clicktide.plans import sql_parts as sql
-from clicktide.plans.inputs import FEED_END, SNAPSHOT_TIME, accepted_clicks, current_model, read_dictionaries
+from clicktide.plans.inputs import FEED_END, SNAPSHOT_TIME, accepted_clicks, current_scorer, read_dictionaries
 from clicktide.sources.scratch import scratch_folder
 from clicktide.sources.summary_store import SummaryStore
 from clicktide.sources.tables import read_table
@@ -101,7 +101,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str, refresh: Refresh = Ref
     return dashboard.feed_to_dashboard(
         read_table(spark, data_dir, "raw_clicks"),
         read_dictionaries(spark, data_dir),
-        current_model(spark, data_dir),
+        current_scorer(spark, data_dir),
         scratch_folder(spark, "dashboard"),
         refresh,
     )

@@ -1,16 +1,13 @@
 """Taking in the raw feed, and watching how that goes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.jobs.recovery import replay_refused
 from clicktide.operators import admission, monitoring
 from clicktide.plans import sql_parts as sql
-from clicktide.plans.inputs import accepted_clicks, current_model, feed_and_neighbours, read_dictionaries
+from clicktide.plans.inputs import accepted_clicks, current_scorer, feed_and_neighbours, read_dictionaries
 from clicktide.schemas import EVENT_KEY
-from clicktide.segmentation.scoring import with_nearest
 from clicktide.sources.dictionary_store import DictionaryStore
 from clicktide.sources.event_store import EventStore
 from clicktide.sources.scratch import materialize, scratch_folder
@@ -33,7 +30,7 @@ def ingest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after the raw clicks have been validated, encoded, scored and appended to it."""
     store = EventStore(spark, scratch_folder(spark, "events"))
     store.start_with(read_table(spark, data_dir, "stored_events"))
-    score = partial(with_nearest, model=current_model(spark, data_dir))
+    score = current_scorer(spark, data_dir)
     store.ingest("feed", read_table(spark, data_dir, "raw_clicks"), read_dictionaries(spark, data_dir), score)
     return store.events()
 
@@ -73,8 +70,7 @@ def replay_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     extended.start_with(dictionaries)
     extended.extend(read_table(spark, data_dir, "dictionary_lines"))
     invalid = screened.where(F.col("reason").isNotNull())
-    recovered, _ = replay_refused(invalid, extended.current(), held, f"{folder}/clicks")
-    return recovered.drop("received_at")
+    return replay_refused(invalid, extended.current(), held, f"{folder}/clicks").drop("received_at")
 
 
 REPLAY_REJECTED_SQL = f"""

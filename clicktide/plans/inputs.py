@@ -1,6 +1,7 @@
 """Inputs and default clocks that several queries share."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,8 @@ from clicktide.operators import admission
 from clicktide.operators.dictionaries import Dictionaries
 from clicktide.operators.overlap import Overlap
 from clicktide.segmentation.model import Model, read_model
+from clicktide.segmentation.scoring import with_nearest
+from clicktide.sources.event_store import Scorer
 from clicktide.sources.tables import read_table
 
 # When the event table was captured, and when the recorded feed that follows it ends.
@@ -25,6 +28,11 @@ def current_model(spark: SparkSession, data_dir: str) -> Model:
     return read_model(read_table(spark, data_dir, "clusters"))
 
 
+def current_scorer(spark: SparkSession, data_dir: str) -> Scorer:
+    """Scoring against the model that is in force."""
+    return partial(with_nearest, model=current_model(spark, data_dir))
+
+
 def feed_and_neighbours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw clicks, and the stored events that are near enough in time to share a key with one."""
     clicks = read_table(spark, data_dir, "raw_clicks")

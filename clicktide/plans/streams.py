@@ -4,17 +4,14 @@ Jobs whose result does not depend on arrival order stream the table's files in p
 table played back in the order that they need.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.operators import rollups, sketches
 from clicktide.operators.panels import Refresh
 from clicktide.plans import sql_parts as sql
-from clicktide.plans.inputs import SNAPSHOT_TIME, current_model, read_dictionaries
+from clicktide.plans.inputs import SNAPSHOT_TIME, current_model, current_scorer, read_dictionaries
 from clicktide.schemas import EVENTS
-from clicktide.segmentation.scoring import with_nearest
 from clicktide.sources.archive import Archive
 from clicktide.sources.feeds import Replay, even_spans, stream_files
 from clicktide.sources.model_store import ModelStore
@@ -33,7 +30,7 @@ from clicktide.streaming.summaries import Summaries
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed into the event table, and return the reply to every call."""
     dictionaries = read_dictionaries(spark, data_dir)
-    score = partial(with_nearest, model=current_model(spark, data_dir))
+    score = current_scorer(spark, data_dir)
     job = Ingest(spark, scratch_folder(spark, "ingest"), lambda: dictionaries, score)
     job.store.start_with(read_table(spark, data_dir, "stored_events"))
     job.replay(_recorded_feed(spark, data_dir, F.col("seq")))
@@ -76,7 +73,7 @@ SELECT seq, load_id, nearest.id AS cluster FROM {sql.scored("matched", "load_cen
 def stream_hot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capped table of newest events after the whole event stream."""
     job = HotTable(spark, scratch_folder(spark, "hot-table"))
-    job.catch_up(_event_stream(spark, data_dir))
+    job.run(_event_stream(spark, data_dir))
     return job.events()
 
 
@@ -86,7 +83,7 @@ STREAM_HOT_TABLE_SQL = f"SELECT * FROM {sql.newest(10_000)}"
 def stream_capped_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-second counts and the pair summary of just the events that the capped table keeps."""
     job = CappedRollups(spark, scratch_folder(spark, "capped-rollups"))
-    job.catch_up(_event_stream(spark, data_dir))
+    job.run(_event_stream(spark, data_dir))
     return job.summaries()
 
 
@@ -104,7 +101,7 @@ def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the whole event stream, each event marked if the capped table still holds it."""
     folder = scratch_folder(spark, "export")
     job = ArchivingHotTable(spark, f"{folder}/hot", Archive(spark, f"{folder}/archive"))
-    job.catch_up(_event_stream(spark, data_dir))
+    job.run(_event_stream(spark, data_dir))
     return job.archived()
 
 
@@ -143,7 +140,7 @@ def stream_leaderboards(spark: SparkSession, data_dir: str, refresh: Refresh = R
         seconds=refresh.seconds,
         length=refresh.length,
     )
-    job.catch_up(_event_stream(spark, data_dir))
+    job.run(_event_stream(spark, data_dir))
     return job.panels()
 
 
@@ -165,7 +162,7 @@ WHERE src IS NOT NULL AND key IS NOT NULL AND epoch_us(received_at) - epoch_us(t
 def stream_click_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action taken on every call of the feed: block a flooding user, reject it, or show an advert."""
     dictionaries = read_dictionaries(spark, data_dir)
-    score = partial(with_nearest, model=current_model(spark, data_dir))
+    score = current_scorer(spark, data_dir)
     job = ClickActions(spark, scratch_folder(spark, "actions"), lambda: dictionaries, score)
     job.replay(_recorded_feed(spark, data_dir, F.unix_micros("received_at")))
     return job.actions()
@@ -225,5 +222,5 @@ def _recorded_feed(spark: SparkSession, data_dir: str, position: Column) -> Repl
 
 def _summarised(spark: SparkSession, data_dir: str, *summaries: rollups.Summary) -> Summaries:
     job = Summaries(spark, scratch_folder(spark, "summaries"), summaries)
-    job.catch_up(_event_stream(spark, data_dir))
+    job.run(_event_stream(spark, data_dir))
     return job

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from clicktide.jobs import training
 from clicktide.plans.inputs import current_model
@@ -79,11 +78,11 @@ def refine_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain from the current centres on the archive, so that segment ids keep their meaning."""
     model, shares = refinement.refine(read_table(spark, data_dir, "exported_events"), current_model(spark, data_dir))
     rows = ((*centre, share.members) for centre, share in zip(model, shares, strict=True))
-    return local_frame(spark, rows, StructType([*CENTRES, StructField("members", LongType())]))
+    return local_frame(spark, rows, f"{CENTRES.toDDL()}, members long")
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and reassignments at each iteration as the current model is refined on the event table."""
     steps = refinement.trace(read_table(spark, data_dir, "stored_events"), current_model(spark, data_dir))
     rows = ((number, step.cost, step.reassigned, step.centres_moved) for number, step in enumerate(steps, start=1))
-    return local_frame(spark, rows, StructType.fromDDL("round_no int, cost double, reassigned long, centres_moved long"))
+    return local_frame(spark, rows, "round_no int, cost double, reassigned long, centres_moved long")

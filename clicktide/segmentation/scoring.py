@@ -40,7 +40,9 @@ def with_distances(
         each = _distance([f"point[{axis}]" for axis in range(len(literals[0]))])
         distances, score = f"transform(array({table}), point -> {each})", "array_min(distances)"
     measured = _with_doubles(rows).selectExpr("*", f"{distances} AS distances", f"{score} AS score")
-    return measured.drop(*_AS_DOUBLES)
+    # Passing the results through a generator keeps the optimiser from copying these long expressions into a
+    # later filter or condition, where they would end up in one method that the JVM only interprets.
+    return measured.select(*rows.columns, F.expr("inline(array(struct(distances, score)))"))
 
 
 def with_nearest(rows: DataFrame, model: Model) -> DataFrame:
@@ -48,9 +50,8 @@ def with_nearest(rows: DataFrame, model: Model) -> DataFrame:
     if not model:
         return rows.withColumns({"cluster": F.lit(None).cast("long"), "score": F.lit(None).cast("double")})
     ids = ", ".join(f"{centre.id}L" for centre in model)
-    # The fallback is never taken. It marks the result as non-null, so later null checks are optimised away.
-    nearest = f"coalesce(element_at(array({ids}), int(array_position(distances, score))), {NO_SEGMENT}L)"
-    measured = with_distances(rows, [centre.point for centre in model])
+    nearest = f"element_at(array({ids}), int(array_position(distances, score)))"
+    measured = with_distances(rows.drop("score"), [centre.point for centre in model])
     return measured.withColumn("cluster", F.expr(nearest)).drop("distances")
 
 

@@ -3,6 +3,7 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktide.operators.retention import absent_from, shard_of
 from clicktide.schemas import ARCHIVED_EVENTS, EVENTS
@@ -49,8 +50,7 @@ class Archive:
         folder = self._root if generation is None else self._folder(generation)
         if not folder.exists():
             return self._spark.createDataFrame([], ARCHIVED_EVENTS).limit(0)
-        reader = self._spark.read.format(self._format).schema(ARCHIVED_EVENTS).option("basePath", self._root.path)
-        return reader.load(folder.path).select(*ARCHIVED_EVENTS.names)
+        return self._load(folder, ARCHIVED_EVENTS)
 
     def read_stream(self) -> DataFrame:
         """The archive as a stream that yields every file once."""
@@ -71,7 +71,7 @@ class Archive:
         if folder.exists():
             self._write(absent_from(sharded, self.read(generation)), folder, "shard")
         else:
-            with appearing_at_once(self._root, f"{_GENERATION_PREFIX}{generation}") as pending:
+            with appearing_at_once(folder) as pending:
                 self._write(sharded, pending, "shard")
 
     def append(self, archived: DataFrame) -> None:
@@ -80,12 +80,9 @@ class Archive:
 
     def create(self, archived: DataFrame) -> DataFrame:
         """Write a new archive that appears as a whole, and read it back with any further columns it has."""
-        parent, _, name = self._root.path.rpartition("/")
-        if self._root.exists():
-            raise FileExistsError(f"{self._root.path} exists already")
-        with appearing_at_once(Location(self._spark, parent or "."), name) as pending:
+        with appearing_at_once(self._root) as pending:
             self._write(archived, pending, "generation", "shard")
-        return self._spark.read.format(self._format).schema(archived.schema).load(self._root.path).select(*archived.columns)
+        return self._load(self._root, archived.schema)
 
     def exists(self) -> bool:
         return self._root.exists()
@@ -93,7 +90,9 @@ class Archive:
     def _folder(self, generation: int) -> Location:
         return self._root / f"{_GENERATION_PREFIX}{generation}"
 
+    def _load(self, folder: Location, schema: StructType) -> DataFrame:
+        reader = self._spark.read.format(self._format).schema(schema).option("basePath", self._root.path)
+        return reader.load(folder.path).select(*schema.names)
+
     def _write(self, rows: DataFrame, folder: Location, *partitions: str) -> None:
-        # Rebalancing gives files of even size: a busy shard is split over tasks and quiet ones share a task.
-        writer = rows.hint("rebalance", *partitions).write.format(self._format).partitionBy(*partitions)
-        writer.mode("append").save(folder.path)
+        rows.write.format(self._format).partitionBy(*partitions).mode("append").save(folder.path)

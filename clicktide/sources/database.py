@@ -4,8 +4,8 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.schemas import EVENT_KEY, EVENTS
@@ -16,6 +16,7 @@ SLICES = 3
 
 _ROWS_PER_TRIP = "10000"
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR(4000)", "timestamp": "TIMESTAMP"}
+_NULLS = {"cluster": "DEFAULT NULL"}
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}")
 
 
@@ -91,7 +92,7 @@ class EventDatabase:
     def _create_if_missing(self) -> bool:
         """Create the table with its primary key, which Spark's writer cannot declare. True if it is new."""
         columns = [
-            f'"{field.name}" {_SQL_TYPES[field.dataType.simpleString()]}' + ("" if field.name == "cluster" else " NOT NULL")
+            f'"{field.name}" {_SQL_TYPES[field.dataType.simpleString()]} {_NULLS.get(field.name, "NOT NULL")}'
             for field in EVENTS
         ]
         key = ", ".join(f'"{name}"' for name in EVENT_KEY)

@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def sibling(self, name: str) -> "Location":
+        parent, slash, _ = self.path.rpartition("/")
+        return Location(self.spark, f"{parent}{slash}{name}")
+
     def _handles(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -62,15 +66,17 @@ class Location:
 
 
 @contextmanager
-def appearing_at_once(parent: Location, name: str) -> Iterator[Location]:
-    """Yield a new hidden folder that becomes ``parent/name`` when the block succeeds.
+def appearing_at_once(target: Location) -> Iterator[Location]:
+    """Yield a new hidden folder that becomes ``target`` when the block succeeds.
 
     Spark's readers skip names that start with an underscore, so they see all of its files or none.
     """
-    pending = (parent / f"_pending-{uuid4().hex}").make_folder()
+    if target.exists():
+        raise FileExistsError(f"{target.path} exists already")
+    pending = target.sibling(f"_pending-{uuid4().hex}").make_folder()
     try:
         yield pending
-        pending.move_to(parent / name)
+        pending.move_to(target)
     except Exception:
         pending.remove()
         raise

@@ -30,22 +30,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job with a batch every ``interval``, such as "5 seconds", or until it has caught up."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(lambda batch, number: self.process(f"batch-{number}", batch))
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        return self._start(stream, {"processingTime": interval} if interval else {"availableNow": True})
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that the stream holds at present, then stop."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """Start the job and wait until it ends."""
+        self.start(stream, interval).awaitTermination()
 
     def replay(self, replay: Replay, before_batch: Callable[[int], None] | None = None) -> None:
         """Process a recording batch by batch in one running query, calling ``before_batch`` ahead of each."""
-        query = self.start(replay.stream, "0 seconds")
+        query = self._start(replay.stream, {"processingTime": "0 seconds"})
         try:
             for number in replay.waiting():
                 if before_batch:
@@ -54,3 +47,12 @@ class StreamJob(ABC):
                 query.processAllAvailable()
         finally:
             query.stop()
+
+    def _start(self, stream: DataFrame, trigger: dict) -> StreamingQuery:
+        return (
+            self.prepare(stream)
+            .writeStream.foreachBatch(lambda batch, number: self.process(f"batch-{number}", batch))
+            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )

@@ -46,11 +46,13 @@ class Leaderboards(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("ts", *ROLLUPS)
 
-    def keep_refreshing(self, stream: DataFrame, interval: str) -> StreamingQuery:
-        """Refresh every ``interval`` even if no event arrives, so that the panels empty when the feed stops."""
-        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        heartbeat = ticks.select(F.lit(None).cast("timestamp").alias("ts"))
-        return self.start(stream.unionByName(heartbeat, allowMissingColumns=True), interval)
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """With an ``interval``, refresh even if no event arrives, so the panels empty when the feed stops."""
+        if interval:
+            ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            heartbeat = ticks.select(F.lit(None).cast("timestamp").alias("ts"))
+            stream = stream.unionByName(heartbeat, allowMissingColumns=True)
+        return super().start(stream, interval)
 
     def process(self, token: str, batch: DataFrame) -> None:
         self.refresh(token, batch, self._clock())
@@ -61,10 +63,10 @@ class Leaderboards(StreamJob):
             return
         view = Refresh(clock, self._seconds, self._length)
         recent = view.window(events, "ts")
-        counts = {
-            _COUNTS[dimension]: summary.merge(view.window(self._log.read(_COUNTS[dimension])).union(summary.build(recent)))
-            for dimension, summary in ROLLUPS.items()
-        }
+        counts = {}
+        for dimension, summary in ROLLUPS.items():
+            still_visible = view.window(self._log.read(_COUNTS[dimension]))
+            counts[_COUNTS[dimension]] = summary.merge(still_visible.union(summary.build(recent)))
         with self._log.commit(token, replace=True) as draft:
             written = dict(zip(ROLLUPS, draft.add_all(counts), strict=True))
             draft.add(_PANELS, all_panels(written, self._dests(), view))

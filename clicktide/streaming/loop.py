@@ -129,8 +129,8 @@ class SegmentationLoop(StreamJob):
         return origin.generation if origin else 0
 
     def _retrain(self, token: str, clock: datetime) -> None:
-        work_dir = f"{self.root}/training"
-        retrain_from_archive(self.spark, self.archive, self.models, work_dir, self._settings.trainer, token=token, at=clock)
+        work_dir, trainer = f"{self.root}/training", self._settings.trainer
+        retrain_from_archive(self.spark, self.archive, self.models, work_dir, trainer, token=token, at=clock)
 
     def _observations(self, accepted: DataFrame) -> DataFrame:
         leaders = self.dashboard.panels().where(F.col("place") == 1)
