@@ -82,7 +82,8 @@ def heavy_users(events: DataFrame, share: float, error: float) -> DataFrame:
     lanes = events.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES))).agg(
         F.expr(f"approx_top_k_accumulate(src, {tracked})").alias("sketch"), F.count("*").alias("events")
     )
-    merged = lanes.agg(
+    # An ungrouped merge fails in any task that receives no sketch, hence the constant group.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})").alias("top"),
         F.sum("events").alias("total"),
     )

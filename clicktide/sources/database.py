@@ -62,7 +62,7 @@ class EventDatabase:
         would be as uneven as the traffic is.
         """
         count = self._slices
-        slice_of = f'ABS(MOD(MOD("key", {count}) + MOD("src", {count}), {count}))'
+        slice_of = f'MOD(MOD("key", {count}) + MOD("src", {count}) + {2 * count}, {count})'
         predicates = [f"COALESCE({slice_of}, 0) = {number}" for number in range(count)]
         properties = {"fetchsize": _ROWS_PER_TRIP, **self._properties}
         return self._spark.read.jdbc(self._url, self._table, predicates=predicates, properties=properties).to(EVENTS)

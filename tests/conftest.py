@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     """A local session in a time zone with a half-hour offset and summer time, on which no result may depend."""
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,19 +1,25 @@
-"""Helpers for comparing results and for building small inputs."""
+"""Helpers for building small inputs, comparing results and stopping jobs halfway."""
 
+import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktide import schemas
 from clicktide.operators.dictionaries import Dictionaries
+from clicktide.sources.files import Location
 from clicktide.sources.tables import table_path
 
 NOON = datetime(2025, 3, 4, 12, tzinfo=UTC)
@@ -86,6 +92,45 @@ def assert_matches_sql(actual: DataFrame, data_dir: Path | str, statement: str)
         assert_same(actual, connection.sql(statement).to_arrow_table())
 
 
+@contextmanager
+def settings_in_force(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_at_commit(store: str = "", after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped when a store's next folder is written but not yet moved into place."""
+    move_to, commits = Location.move_to, itertools.count()
+
+    def move_or_stop(pending: Location, target: Location) -> None:
+        if str(Path(target.path).parent).endswith(store) and next(commits) >= after:
+            raise Stop("a made-up crash")
+        move_to(pending, target)
+
+    with patch.object(Location, "move_to", move_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="a made-up crash"):
+            yield
+
+
+def forget_last_batch(root: Path) -> None:
+    """Make a streaming job look as if it had crashed after writing its last batch but before recording that."""
+    commits = root / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
 
