@@ -24,12 +24,12 @@ from clicktide.operators.panels import LIST_LENGTH, WINDOW_SECONDS, Refresh
 from clicktide.operators.retention import HISTORY_SECONDS, HOT_ROWS
 from clicktide.operators.rollups import PAIRS, ROLLUPS
 from clicktide.schemas import EVENTS, RAW_CLICKS
-from clicktide.segmentation.kmeans import SEGMENTS, Trainer
+from clicktide.segmentation.kmeans import SEGMENTS, Fit, Trainer
 from clicktide.segmentation.model import rounded_and_numbered
 from clicktide.sources import text
 from clicktide.sources.archive import SHARDS, Archive
 from clicktide.sources.commits import new_token
-from clicktide.sources.database import SLICES, EventDatabase
+from clicktide.sources.database import SLICES, EventDatabase, ModelDatabase
 from clicktide.sources.dictionary_store import DictionaryStore
 from clicktide.sources.event_store import EventStore
 from clicktide.sources.feeds import stream_files
@@ -138,13 +138,13 @@ def compact(spark: SparkSession, archive: str, target: str, *, file_format: str
 @command
 def export_to_warehouse(spark: SparkSession, events: str, url: str, table: str, *, slices: int = SLICES) -> None:
     """Add the events that a database table lacks, over JDBC."""
-    EventDatabase(spark, url, table, slices).export(open_events(spark, events))
+    EventDatabase(spark, url, table).export(open_events(spark, events), slices)
 
 
 @command
 def scan_database(spark: SparkSession, url: str, table: str, target: str, *, slices: int = SLICES) -> None:
     """Copy a database's event table to a new Parquet folder, reading it in parallel slices."""
-    EventDatabase(spark, url, table, slices).scan().write.parquet(target)
+    EventDatabase(spark, url, table).scan(slices).write.parquet(target)
 
 
 @command
@@ -195,8 +195,26 @@ def retrain_from_table(
 ) -> None:
     """Fit segments on the event table and publish them. With 0 cycles, repeat until the table is empty."""
     scan, store = partial(open_events, spark, events), ModelStore(spark, models)
-    for fit in training.retrain_from_table(scan, store, Trainer(segments), cycles or None, pause_seconds):
-        _log.info("published %d centres fitted on %d events", len(fit.centres), fit.rows)
+    for fit in training.retrain_from_table(scan, store.replace, Trainer(segments), cycles or None, pause_seconds):
+        _report(fit)
+
+
+@command
+def retrain_from_database(
+    spark: SparkSession,
+    url: str,
+    events_table: str,
+    model_table: str,
+    *,
+    segments: int = SEGMENTS,
+    slices: int = SLICES,
+    cycles: int = 1,
+    pause_seconds: float = 60,
+) -> None:
+    """Like retrain-from-table, reading the events from a database and writing the centres back to it."""
+    scan, model = partial(EventDatabase(spark, url, events_table).scan, slices), ModelDatabase(spark, url, model_table)
+    for fit in training.retrain_from_table(scan, model.replace, Trainer(segments), cycles or None, pause_seconds):
+        _report(fit)
 
 
 @command
@@ -213,14 +231,14 @@ def retrain_from_archive(
     source, store = Archive(spark, archive, file_format), ModelStore(spark, models)
     fit = training.retrain_from_archive(spark, source, store, f"{models}/training", Trainer(segments), not newest_only)
     if fit:
-        _log.info("published %d centres fitted on %d events", len(fit.centres), fit.rows)
+        _report(fit)
 
 
 @command
 def publish(spark: SparkSession, centres: str, models: str) -> None:
     """Make another trainer's centres the live model, as whole numbers and through the staging table."""
     fitted = read_as(spark, centres, "fitted_centres")
-    ModelStore(spark, models).publish(new_token("publish"), rounded_and_numbered(fitted))
+    ModelStore(spark, models).publish(rounded_and_numbered(fitted))
 
 
 @command
@@ -308,6 +326,10 @@ def query(spark: SparkSession, name: str, data_dir: str, *, target: str | None =
     raise SystemExit(f"there is no query named {name!r}")
 
 
+def _report(fit: Fit) -> None:
+    _log.info("published %d centres fitted on %d events", len(fit.centres), fit.rows)
+
+
 def _deliver(result: DataFrame, target: str | None) -> None:
     """Write a result to a new Parquet folder, or without one show its first rows."""
     if target:

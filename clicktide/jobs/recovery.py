@@ -17,7 +17,7 @@ def replay_refused(refused: DataFrame, dictionaries: Dictionaries, held: DataFra
     ``recovered`` and ``still_refused``. Both keep the clicks as they arrived, so the first can be ingested.
     """
     spark = refused.sparkSession
-    verdicts = admission.judge(refused.select(*RAW_CLICKS.names), dictionaries, held)
+    verdicts = admission.judge(admission.screen(refused.select(*RAW_CLICKS.names), dictionaries), held)
     clicks, cleared = admission.as_received(verdicts, dictionaries), F.col("reason").isNull()
     with cached(clicks), appearing_at_once(Location(spark, output)) as pending:
         clicks.where(cleared).drop("reason").write.parquet((pending / "recovered").path)

@@ -4,53 +4,39 @@ A click is valid if its texts are in the dictionaries, no field is null and its
 clicks with the same event key the lowest ``seq`` wins, unless the key is held by a stored event already.
 """
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.dictionaries import ENCODED_FIELDS, Dictionaries
+from clicktide.operators.dictionaries import ENCODED_FIELDS, TEXT_COLUMNS, Dictionaries
 from clicktide.schemas import CLICK, EVENT_KEY, MAX_METHOD_LENGTH, REJECTED_CLICKS
 
-_ID_COLUMNS = {f"{field}_id": field for field in ENCODED_FIELDS}
+# What can be wrong with an encoded click on its own, in the order in which it is reported.
+FAULTS = {
+    **{f"unknown_{field}": f"{field} IS NULL" for field in ENCODED_FIELDS},
+    "null_field": " OR ".join(f"{name} IS NULL" for name in CLICK.names if name not in ENCODED_FIELDS),
+    "method_too_long": f"length(method) > {MAX_METHOD_LENGTH}",
+}
 
 # The copies of one key are spread over this many lanes: one for each bit of a long.
 _LANES = 64
+_LANE = f"pmod(hash(seq), {_LANES})"
 
 
-def dictionary_faults() -> dict[str, Column]:
-    """The reasons for which a looked-up click cannot be encoded."""
-    return {f"unknown_{field}": F.col(column).isNull() for column, field in _ID_COLUMNS.items()}
-
-
-def field_faults() -> dict[str, Column]:
-    """The reasons for which a row breaks the event table's column constraints."""
-    return {
-        "null_field": reduce(or_, (F.col(name).isNull() for name in CLICK.names)),
-        "method_too_long": F.length("method") > MAX_METHOD_LENGTH,
-    }
-
-
-def with_reason(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    """Add ``reason``: the name of the first fault that a row has, or null."""
-    return rows.withColumn("reason", F.coalesce(*(F.when(fault, name) for name, fault in faults.items())))
+def encode(clicks: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """Replace texts by ids, keeping the clicks whose three texts are known. Nothing else is checked."""
+    return dictionaries.with_ids(clicks).dropna(subset=list(ENCODED_FIELDS)).select(*clicks.columns)
 
 
 def screen(clicks: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Add the dictionary ids and the ``reason`` why a click is invalid on its own. Needs no shuffle."""
-    return with_reason(dictionaries.with_ids(clicks), dictionary_faults() | field_faults())
+    """Encode clicks, keeping their texts aside, and add the ``reason`` why one is invalid. Needs no shuffle."""
+    cases = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in FAULTS.items())
+    encoded = dictionaries.with_ids(clicks)
+    return encoded.selectExpr(*clicks.columns, *TEXT_COLUMNS.values(), f"CASE {cases} END AS reason")
 
 
 def passed(verdicts: DataFrame) -> DataFrame:
-    """The clicks without a reason, with ids in place of their texts."""
-    return verdicts.where(F.col("reason").isNull()).drop("reason", *ENCODED_FIELDS).withColumnsRenamed(_ID_COLUMNS)
-
-
-def encode(clicks: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Replace texts by ids, keeping the clicks whose three texts are known. Nothing else is checked."""
-    return passed(with_reason(dictionaries.with_ids(clicks), dictionary_faults())).select(*clicks.columns)
+    """The screened or judged clicks that have no reason, encoded."""
+    return verdicts.where("reason IS NULL").drop("reason", *TEXT_COLUMNS.values())
 
 
 def first_arrivals(clicks: DataFrame, held: DataFrame | None = None) -> DataFrame:
@@ -58,13 +44,9 @@ def first_arrivals(clicks: DataFrame, held: DataFrame | None = None) -> DataFram
 
     This is a single aggregation, so copies of a key collapse before the shuffle however many there are.
     """
-    payload = [name for name in clicks.columns if name not in (*EVENT_KEY, "seq")]
-    return (
-        _claims(clicks, held, *(F.min_by(name, "seq").alias(name) for name in payload))
-        .where(~F.col("held"))
-        .withColumnRenamed("first_seq", "seq")
-        .select(*clicks.columns)
-    )
+    payload = (f"min_by({name}, seq) AS {name}" for name in clicks.columns if name not in (*EVENT_KEY, "seq"))
+    winners = _claims(clicks, held, *payload).where("NOT held")
+    return winners.withColumnRenamed("first_seq", "seq").select(*clicks.columns)
 
 
 def accepted(clicks: DataFrame, dictionaries: Dictionaries, held: DataFrame | None = None) -> DataFrame:
@@ -72,60 +54,54 @@ def accepted(clicks: DataFrame, dictionaries: Dictionaries, held: DataFrame | No
     return first_arrivals(passed(screen(clicks, dictionaries)), held)
 
 
-def judge(clicks: DataFrame, dictionaries: Dictionaries, held: DataFrame | None = None) -> DataFrame:
-    """Give every click its verdict: a null ``reason`` if it is accepted.
+def judge(screened: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Give screened clicks their final ``reason``, which stays null for those that are accepted."""
+    return settle(screened, contested_keys(screened, held))
+
+
+def contested_keys(screened: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """The keys that some valid click loses, repeated for just the lanes in which they have clicks.
 
-    Split the result with :func:`passed` and :func:`refused`. Valid clicks travel without their texts, which
-    are most of their bytes and follow from the ids.
+    Joining on key and lane splits a much-resent click over many tasks without multiplying other keys.
     """
-    invalid = F.col("reason").isNotNull()
-    screened = screen(clicks, dictionaries).withColumns(
-        {
-            **{field: F.when(invalid, F.col(field)) for field in ENCODED_FIELDS},
-            "lane": F.pmod(F.hash("seq"), F.lit(_LANES)),
-        }
-    )
-    contested = _contested_keys(screened.where(~invalid).select(*EVENT_KEY, "seq", "lane"), held)
-    conflict = F.when(F.col("held"), "already_stored").when(F.col("seq") > F.col("first_seq"), "repeated_key")
+    valid = passed(screened).selectExpr(*EVENT_KEY, "seq", f"{_LANE} AS lane")
     return (
-        screened.join(contested, [*EVENT_KEY, "lane"], "left")
-        .withColumn("reason", F.coalesce("reason", conflict))
-        .select(*clicks.columns, *_ID_COLUMNS, "reason")
+        _claims(valid, held, "count(seq) AS copies", "bit_or(shiftleft(1L, lane)) AS lanes")
+        .where("copies + int(held) > 1")
+        .selectExpr("*", f"explode(sequence(0, {_LANES - 1})) AS lane")
+        .where("getbit(lanes, lane) = 1")
+        .drop("copies", "lanes")
     )
 
 
+def settle(screened: DataFrame, contested: DataFrame) -> DataFrame:
+    """Give a ``reason`` to the valid clicks that lose their key.
+
+    Valid clicks travel without their texts, which are most of their bytes and follow from the ids.
+    """
+    lean = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in TEXT_COLUMNS.values()}
+    in_lanes = screened.withColumns(lean | {"lane": F.expr(_LANE)})
+    reason = "coalesce(reason, CASE WHEN held THEN 'already_stored' WHEN seq > first_seq THEN 'repeated_key' END)"
+    final = (f"{reason} AS reason" if name == "reason" else name for name in screened.columns)
+    return in_lanes.join(contested, [*EVENT_KEY, "lane"], "left").selectExpr(*final)
+
+
 def as_received(verdicts: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Judged clicks with their fields as they arrived, and their ``reason``."""
+    """Screened or judged clicks with their fields as they arrived, and their ``reason``."""
     for field, kind in ENCODED_FIELDS.items():
-        verdicts = dictionaries.with_text(verdicts, kind, f"{field}_id", f"{field}_text")
-    texts = {field: F.coalesce(field, f"{field}_text") for field in ENCODED_FIELDS}
-    return verdicts.withColumns(texts).select(*REJECTED_CLICKS.names)
+        verdicts = dictionaries.with_text(verdicts, kind, field, f"{field}_entry")
+    texts = {field: f"coalesce({text}, {field}_entry) AS {field}" for field, text in TEXT_COLUMNS.items()}
+    return verdicts.selectExpr(*(texts.get(name, name) for name in REJECTED_CLICKS.names))
 
 
 def refused(verdicts: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """The judged clicks that have a reason, as they arrived."""
-    return as_received(verdicts.where(F.col("reason").isNotNull()), dictionaries)
+    """The screened or judged clicks that have a reason, as they arrived."""
+    return as_received(verdicts.where("reason IS NOT NULL"), dictionaries)
 
 
-def _claims(clicks: DataFrame, held: DataFrame | None, *measures: Column) -> DataFrame:
-    """One row per event key: ``first_seq``, whether it is ``held``, and further measures of its clicks."""
+def _claims(clicks: DataFrame, held: DataFrame | None, *measures: str) -> DataFrame:
+    """One row per event key: ``first_seq``, whether it is ``held``, and further aggregates of its clicks."""
     if held is not None:
         clicks = clicks.unionByName(held.select(*EVENT_KEY), allowMissingColumns=True)
-    return clicks.groupBy(*EVENT_KEY).agg(
-        F.min("seq").alias("first_seq"), F.bool_or(F.col("seq").isNull()).alias("held"), *measures
-    )
-
-
-def _contested_keys(valid: DataFrame, held: DataFrame | None) -> DataFrame:
-    """The keys that some valid click loses, repeated for just the lanes in which they have clicks.
-
-    Joining on key and lane splits a much-resent click over many tasks without multiplying other keys.
-    """
-    lanes = F.bit_or(F.expr("shiftleft(1L, lane)")).alias("lanes")
-    return (
-        _claims(valid, held, F.count("seq").alias("copies"), lanes)
-        .where(F.col("copies") + F.col("held").cast("int") > 1)
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
-        .where(F.getbit("lanes", "lane") == 1)
-        .select(*EVENT_KEY, "lane", "first_seq", "held")
-    )
+    aggregates = ["min(seq) AS first_seq", "bool_or(seq IS NULL) AS held", *measures]
+    return clicks.groupBy(*EVENT_KEY).agg(*map(F.expr, aggregates))

@@ -32,6 +32,7 @@ KINDS = (URLS, AGENTS)
 
 # The click fields that are stored as ids, and the dictionary of each.
 ENCODED_FIELDS = {"dest": URLS, "referral": URLS, "agent": AGENTS}
+TEXT_COLUMNS = {field: f"{field}_text" for field in ENCODED_FIELDS}
 
 
 class Dictionaries:
@@ -46,9 +47,10 @@ class Dictionaries:
         return self._lookups[kind].table
 
     def with_ids(self, clicks: DataFrame) -> DataFrame:
-        """Add ``dest_id``, ``referral_id`` and ``agent_id``, null where the text is unknown."""
+        """Put ids in the encoded fields, null where a text is unknown. The texts move to ``TEXT_COLUMNS``."""
+        clicks = clicks.withColumnsRenamed(TEXT_COLUMNS)
         for field, kind in ENCODED_FIELDS.items():
-            on, take = {field: kind.text_column}, {f"{field}_id": "id"}
+            on, take = {TEXT_COLUMNS[field]: kind.text_column}, {field: "id"}
             clicks = self._lookups[kind].attach(clicks, on, take, keys_may_repeat=True)
         return clicks
 
@@ -104,7 +106,7 @@ def unknown_values(clicks: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     misses = [
         F.struct(
             F.lit(field).alias("field"),
-            F.when(F.col(f"{field}_id").isNull(), F.col(field)).alias("entry"),
+            F.when(F.col(field).isNull(), F.col(TEXT_COLUMNS[field])).alias("entry"),
             F.lit(kind.max_length).alias("max_length"),
         )
         for field, kind in ENCODED_FIELDS.items()

@@ -21,30 +21,29 @@ class Lookup:
 
     @cached_property
     def fits_broadcast(self) -> bool:
-        """Whether the table's uncompressed size is within the limit. It is measured once."""
-        row_bytes = F.lit(_BYTES_PER_FIELD * len(self.table.columns)).cast("long")
-        for name, kind in self.table.dtypes:
-            if kind == "string":
-                row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-        [(total,)] = self.table.agg(F.sum(row_bytes)).collect()
+        """Whether the table's uncompressed size is within the limit. Reading stops once it cannot be."""
+        fixed_bytes = _BYTES_PER_FIELD * len(self.table.columns)
+        text_bytes = [f"nvl(octet_length({name}), 0)" for name, kind in self.table.dtypes if kind == "string"]
+        enough = self.table.coalesce(1).limit(self._broadcast_bytes // fixed_bytes + 1)
+        [(total,)] = enough.selectExpr(f"sum({' + '.join([f'{fixed_bytes}L', *text_bytes])})").collect()
         return (total or 0) <= self._broadcast_bytes
 
     def attach(
         self, rows: DataFrame, on: Mapping[str, str], take: Mapping[str, str], keys_may_repeat: bool = False
     ) -> DataFrame:
-        """Add columns of the table to ``rows``, null where no key matches.
+        """Add columns of the table to ``rows``, null where no key matches. The key columns move to the front.
 
         ``on`` maps columns of ``rows`` to the table's key columns, ``take`` new names to the table's columns.
         If the keys may repeat, the least value of each is taken, so that no row is multiplied.
         """
-        table = self.table.select(*(F.col(theirs).alias(ours) for ours, theirs in {**on, **take}.items()))
+        table = self.table.selectExpr(*(f"{theirs} AS {ours}" for ours, theirs in {**on, **take}.items()))
         if keys_may_repeat:
-            table = table.groupBy(*on).agg(*(F.min(name).alias(name) for name in take))
+            unshuffled = table.coalesce(1) if self.fits_broadcast else table
+            table = unshuffled.groupBy(*on).agg(*(F.expr(f"min({name}) AS {name}") for name in take))
         if self.fits_broadcast:
-            joined = rows.join(F.broadcast(table), list(on), "left")
-        else:
-            # The salt spreads a popular key over several tasks, and adaptive execution splits these further.
-            salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-            copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-            joined = salted.join(copies.hint("merge"), [*on, "_salt"], "left")
-        return joined.select(*rows.columns, *take)
+            return rows.join(F.broadcast(table), list(on), "left")
+
+        # The salt spreads a popular key over several tasks, and adaptive execution splits these further.
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")

@@ -1,6 +1,6 @@
 """The health of the feed: how much arrives, how much fails and how late it is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.arithmetic import floor_div
@@ -64,3 +64,33 @@ def throughput(samples: DataFrame, chart_seconds: int = WINDOW_SECONDS) -> DataF
     return paired.select(
         ts_ms, total, F.coalesce(rate, F.lit(0.0)).alias("tps"), (ts_ms >= chart_start).alias("in_last_minute")
     )
+
+
+def counter_rates(samples: DataFrame) -> DataFrame:
+    """The calls that each counter gained per minute, and how often it was reset.
+
+    A counter that fell is taken to have restarted from 0. Polls are compared within their minute first, so
+    the window over a counter's whole life sees one row per minute.
+    """
+
+    def gain(value: Column, earlier: Column) -> tuple[Column, Column]:
+        fell = F.coalesce(value < earlier, F.lit(False))
+        return F.when(fell, value).otherwise(F.coalesce(value - earlier, F.lit(0))), fell.cast("long")
+
+    polls = samples.distinct().withColumn("minute_ts", slot_start(F.timestamp_millis("ts_ms"), MINUTE))
+    in_minute = Window.partitionBy("name", "minute_ts").orderBy("ts_ms")
+    calls, resets = gain(F.col("invocations"), F.lag("invocations").over(in_minute))
+    minutes = (
+        polls.withColumns({"calls": calls, "resets": resets})
+        .groupBy("name", "minute_ts")
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.sum("resets").alias("resets"),
+            F.min_by("invocations", "ts_ms").alias("opening"),
+            F.max_by("invocations", "ts_ms").alias("closing"),
+        )
+    )
+    calls, resets = gain(F.col("opening"), F.lag("closing").over(Window.partitionBy("name").orderBy("minute_ts")))
+    return minutes.select(
+        "name", "minute_ts", (F.col("calls") + calls).alias("calls"), (F.col("resets") + resets).alias("resets")
+    )

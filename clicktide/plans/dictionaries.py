@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.operators import dictionaries
+from clicktide.operators import audit, dictionaries
 from clicktide.operators.dictionaries import KINDS, as_list
 from clicktide.plans.inputs import read_dictionaries
 from clicktide.schemas import EVENT_KEY
@@ -81,3 +81,19 @@ DECODE_EVENTS_SQL = """
 SELECT generation, ts, key, src, d.url, r.url AS referral_url, a.name AS agent_name
 FROM exported_events JOIN dests d ON d.id = dest LEFT JOIN dests r ON r.id = referral
 LEFT JOIN agents a ON a.id = agent"""
+
+
+def dangling_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ids that are in no dictionary or model, and so drop out of reports or cannot be decoded."""
+    tables = {"dest": "dests", "referral": "dests", "agent": "agents", "cluster": "clusters"}
+    targets = {field: read_table(spark, data_dir, name) for field, name in tables.items()}
+    return audit.dangling_ids(read_table(spark, data_dir, "stored_events"), targets)
+
+
+DANGLING_IDS_SQL = """
+SELECT field, id, count(*) AS events, max(ts) AS last_ts
+FROM (UNPIVOT stored_events ON dest, referral, agent, cluster INTO NAME field VALUE id)
+WHERE id NOT IN (
+    SELECT id FROM dests WHERE field IN ('dest', 'referral')
+    UNION SELECT id FROM agents WHERE field = 'agent' UNION SELECT id FROM clusters WHERE field = 'cluster')
+GROUP BY ALL"""

@@ -1,7 +1,6 @@
 """Taking in the raw feed, and watching how that goes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktide.jobs.recovery import replay_refused
 from clicktide.operators import admission, monitoring
@@ -45,8 +44,8 @@ def rejected_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clicks that ingest refuses, as they arrived, and return each one's reason."""
     clicks, stored = feed_and_neighbours(spark, data_dir)
     dictionaries = read_dictionaries(spark, data_dir)
-    refused = admission.refused(admission.judge(clicks, dictionaries, stored), dictionaries)
-    return materialize(refused, "rejected").select("seq", "reason")
+    verdicts = admission.judge(admission.screen(clicks, dictionaries), stored)
+    return materialize(admission.refused(verdicts, dictionaries), "rejected").select("seq", "reason")
 
 
 REJECTED_CLICKS_SQL = f"""
@@ -69,7 +68,7 @@ def replay_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     extended = DictionaryStore(spark, f"{folder}/dictionaries")
     extended.start_with(dictionaries)
     extended.extend(read_table(spark, data_dir, "dictionary_lines"))
-    invalid = screened.where(F.col("reason").isNotNull())
+    invalid = admission.refused(screened, dictionaries)
     return replay_refused(invalid, extended.current(), held, f"{folder}/clicks").drop("received_at")
 
 
@@ -126,3 +125,18 @@ SELECT ts_ms, total,
        ts_ms >= max(ts_ms) OVER () - 60000 AS in_last_minute
 FROM (SELECT ts_ms, sum(invocations)::BIGINT AS total FROM (SELECT DISTINCT * FROM counter_samples) GROUP BY ts_ms)
 WINDOW polls AS (ORDER BY ts_ms)"""
+
+
+def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per minute for each node and procedure, corrected for restarts, to explain a dip in throughput."""
+    return monitoring.counter_rates(read_table(spark, data_dir, "counter_samples"))
+
+
+COUNTER_RATES_SQL = f"""
+SELECT name, {sql.slot_start("make_timestamp(ts_ms * 1000)", 60)} AS minute_ts,
+       sum(CASE WHEN step < 0 THEN invocations ELSE coalesce(step, 0) END)::BIGINT AS calls,
+       count(*) FILTER (step < 0) AS resets
+FROM (
+    SELECT *, invocations - lag(invocations) OVER (PARTITION BY name ORDER BY ts_ms) AS step
+    FROM (SELECT DISTINCT * FROM counter_samples))
+GROUP BY ALL"""

@@ -7,7 +7,7 @@ table played back in the order that they need.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.operators import rollups, sketches
+from clicktide.operators import admission, rollups, sketches
 from clicktide.operators.panels import Refresh
 from clicktide.plans import sql_parts as sql
 from clicktide.plans.inputs import SNAPSHOT_TIME, current_model, current_scorer, read_dictionaries
@@ -25,6 +25,7 @@ from clicktide.streaming.late_cutoff import OnTimeCounts
 from clicktide.streaming.leaderboards import Leaderboards
 from clicktide.streaming.loop import LoopSettings, SegmentationLoop
 from clicktide.streaming.summaries import Summaries
+from clicktide.streaming.watermarked import WatermarkedCounts
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +160,20 @@ SELECT {sql.slot_start("ts")} AS second_ts, src, count(DISTINCT (ts, key)) AS co
 WHERE src IS NOT NULL AND key IS NOT NULL AND epoch_us(received_at) - epoch_us(ts) <= 180000000 GROUP BY ALL"""
 
 
+def stream_feed_faults(spark: SparkSession, data_dir: str, interval_seconds: int = 5) -> DataFrame:
+    """A live count of calls per interval of arrival and kind of fault, for alerting on a broken sender."""
+    root = scratch_folder(spark, "faults")
+    job = WatermarkedCounts(spark, root, "received_at", "reason", interval_seconds, "1 minute")
+    feed = _recorded_feed(spark, data_dir, F.unix_micros("received_at"))
+    job.replay(feed, admission.screen(feed.stream, read_dictionaries(spark, data_dir)))
+    return job.counts().toDF("interval_ts", "fault", "calls")
+
+
+STREAM_FEED_FAULTS_SQL = f"""
+WITH {sql.ADMISSION}
+SELECT {sql.slot_start("received_at", 5)} AS interval_ts, fault, count(*) AS calls FROM screened GROUP BY ALL"""
+
+
 def stream_click_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action taken on every call of the feed: block a flooding user, reject it, or show an advert."""
     dictionaries = read_dictionaries(spark, data_dir)

@@ -28,8 +28,9 @@ def train_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit segments on the event table and publish them. Returns the model that is live afterwards."""
     models = ModelStore(spark, scratch_folder(spark, "models"))
-    models.replace("start", current_model(spark, data_dir))
-    fit = next(training.retrain_from_table(lambda: read_table(spark, data_dir, "stored_events"), models), None)
+    models.replace(current_model(spark, data_dir))
+    cycles = training.retrain_from_table(lambda: read_table(spark, data_dir, "stored_events"), models.replace)
+    fit = next(cycles, None)
     return with_members(model_frame(spark, models.live()), fit)
 
 

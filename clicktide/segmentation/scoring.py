@@ -4,9 +4,8 @@ Distance is the sum of squared differences over the four features, as doubles an
 expressions are written as SQL text, because hundreds of Column calls would take longer than the query.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import zip_longest
+from collections.abc import Callable, Iterable, Sequence
+from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,45 +30,42 @@ def with_distances(
     """Add ``distances`` to each of at least one point, each raised by its offset, and their least as ``score``."""
     if offsets is not None:
         points = [(*point, offset) for point, offset in zip(points, offsets, strict=True)]
-    literals = [[_double(value) for value in point] for point in points]
-    if len(points) <= UNROLL_LIMIT:
-        listed = ", ".join(map(_distance, literals))
-        distances, score = f"array({listed})", f"least({listed}, double('inf'))"
-    else:
-        table = ", ".join(f"array({', '.join(point)})" for point in literals)
-        each = _distance([f"point[{axis}]" for axis in range(len(literals[0]))])
-        distances, score = f"transform(array({table}), point -> {each})", "array_min(distances)"
-    measured = _with_doubles(rows).selectExpr("*", f"{distances} AS distances", f"{score} AS score")
-    # Passing the results through a generator keeps the optimiser from copying these long expressions into a
-    # later filter or condition, where they would end up in one method that the JVM only interprets.
-    return measured.select(*rows.columns, F.expr("inline(array(struct(distances, score)))"))
+    literals = _literals(points)
+    return _measure(rows, literals, _array(map(_array, literals)))
 
 
 def with_nearest(rows: DataFrame, model: Model) -> DataFrame:
     """Set ``cluster`` to the nearest centre's id and ``score`` to its distance, or to null without a model."""
     if not model:
         return rows.withColumns({"cluster": F.lit(None).cast("long"), "score": F.lit(None).cast("double")})
-    ids = ", ".join(f"{centre.id}L" for centre in model)
-    nearest = f"element_at(array({ids}), int(array_position(distances, score)))"
-    measured = with_distances(rows.drop("score"), [centre.point for centre in model])
-    return measured.withColumn("cluster", F.expr(nearest)).drop("distances")
+    measured = with_distances(rows, [centre.point for centre in model])
+    return _with_winner(measured, _array(f"{centre.id}L" for centre in model))
 
 
 def with_nearest_on_arrival(clicks: DataFrame, versions: Sequence[Version]) -> DataFrame:
-    """Score every click with the version in force at its ``received_at``, and add that ``load_id``.
+    """Set ``cluster`` and ``load_id`` by the version in force at each click's ``received_at``.
 
     ``versions`` are in the order in which they took effect. Clicks from before the first get nulls.
     """
-    arrival = F.unix_micros("received_at")
 
-    def scored(rows: DataFrame, load_id: int | None, model: Model, successor: Version | None) -> DataFrame:
-        in_force = rows if successor is None else rows.where(arrival < successor.loaded_at)
-        return with_nearest(in_force, model).withColumn("load_id", F.lit(load_id).cast("long"))
+    def in_force(value: Callable[[Version], str]) -> str:
+        cases = (f"WHEN unix_micros(received_at) >= {each.loaded_at} THEN {value(each)}" for each in versions[::-1])
+        return f"CASE {' '.join(cases)} END" if versions else "NULL"
 
-    spans = [scored(clicks, None, (), versions[0] if versions else None)]
-    for version, successor in zip_longest(versions, versions[1:]):
-        spans.append(scored(clicks.where(arrival >= version.loaded_at), version.load_id, version.model, successor))
-    return reduce(DataFrame.unionByName, spans)
+    dated = clicks.withColumn("load_id", F.expr(in_force(lambda version: f"{version.load_id}L")).cast("long"))
+    size = max((len(version.model) for version in versions), default=0)
+    if not size:
+        return with_nearest(dated, ()).drop("score")
+
+    def padded(model: Model) -> str:
+        """Every model gets the same number of points. A repeated one never wins, as ties go to the first."""
+        points = [centre.point for centre in model] or [(0,) * len(FEATURES)]
+        return _array(map(_array, _literals(islice(cycle(points), size))))
+
+    chosen = dated.withColumn("_points", F.expr(f"nvl({in_force(lambda each: padded(each.model))}, {padded(())})"))
+    coordinates = [[f"_points[{at}][{axis}]" for axis in range(len(FEATURES))] for at in range(size)]
+    ids = in_force(lambda version: _array(f"{centre.id}L" for centre in version.model))
+    return _with_winner(_measure(chosen, coordinates, "_points"), ids).drop("_points", "score")
 
 
 def with_every_distance(rows: DataFrame, model: Model) -> DataFrame:
@@ -81,6 +77,26 @@ def with_every_distance(rows: DataFrame, model: Model) -> DataFrame:
     return _with_doubles(rows).select("*", F.inline(centres)).select(*rows.columns, "centre_id", score.alias("score"))
 
 
+def _measure(rows: DataFrame, points: Sequence[Sequence[str]], as_array: str) -> DataFrame:
+    """Add ``distances`` and ``score`` for points that are given both one by one and as a single array."""
+    if len(points) <= UNROLL_LIMIT:
+        listed = ", ".join(map(_distance, points))
+        distances, score = f"array({listed})", f"least({listed}, double('inf'))"
+    else:
+        each = _distance([f"point[{axis}]" for axis in range(len(points[0]))])
+        distances, score = f"transform({as_array}, point -> {each})", "array_min(distances)"
+    kept = [name for name in rows.columns if name != "score"]
+    measured = _with_doubles(rows).select(*kept, F.expr(f"{distances} AS distances"), F.expr(f"{score} AS score"))
+    # Passing the results through a generator keeps the optimiser from copying these long expressions into a
+    # later filter or condition, where they would end up in one method that the JVM only interprets.
+    return measured.select(*kept, F.expr("inline(array(struct(distances, score)))"))
+
+
+def _with_winner(measured: DataFrame, ids: str) -> DataFrame:
+    winner = F.expr(f"get({ids}, int(array_position(distances, score)) - 1)")
+    return measured.withColumn("cluster", winner).drop("distances")
+
+
 def _with_doubles(rows: DataFrame) -> DataFrame:
     """Features are never null. Saying so spares the generated code a check in every term."""
     return rows.selectExpr("*", *(f"coalesce(double({name}), 0D) AS _{name}" for name in FEATURES))
@@ -92,5 +108,13 @@ def _distance(point: Sequence[str]) -> str:
     return " + ".join([*squares, *point[len(squares) :]])
 
 
+def _literals(points: Iterable[Sequence[float]]) -> list[list[str]]:
+    return [[_double(value) for value in point] for point in points]
+
+
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
 def _double(value: float) -> str:
     return f"({float(value)!r}D)"

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from clicktide.operators.retention import absent_from, shard_of
 from clicktide.schemas import ARCHIVED_EVENTS, EVENTS
+from clicktide.session import local_frame
 from clicktide.sources.files import Location, appearing_at_once
 
 SHARDS = 4
@@ -49,7 +50,7 @@ class Archive:
         """The whole archive, or a single generation without listing the others."""
         folder = self._root if generation is None else self._folder(generation)
         if not folder.exists():
-            return self._spark.createDataFrame([], ARCHIVED_EVENTS).limit(0)
+            return local_frame(self._spark, [], ARCHIVED_EVENTS)
         return self._load(folder, ARCHIVED_EVENTS)
 
     def read_stream(self) -> DataFrame:

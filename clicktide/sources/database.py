@@ -1,14 +1,16 @@
-"""The event table in a relational database, over JDBC."""
+"""The event table and the model table in a relational database, over JDBC."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from clicktide.schemas import EVENT_KEY, EVENTS
+from clicktide.schemas import CENTRES, EVENT_KEY, EVENTS
+from clicktide.segmentation.model import Model, model_frame, read_model
 from clicktide.sources.scratch import runs_in_one_process, scratch_folder
 
 URL_SETTING = "spark.clicktide.jdbc.url"
@@ -34,83 +36,107 @@ def default_url(spark: SparkSession) -> str:
     return f"jdbc:derby:{folder}/data;create=true"
 
 
-class EventDatabase:
-    """One table with the nine event columns, read and written over ``slices`` connections."""
+class _DatabaseTable:
+    """A table in a database that understands standard SQL with double-quoted column names."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        table: str,
-        slices: int = SLICES,
-        properties: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None):
         if not _TABLE_NAME.fullmatch(table):
             raise ValueError(f"not a plain table name: {table!r}")
-        if slices < 1:
-            raise ValueError("expected at least one slice")
         self._spark = spark
         self._url = url
         self._table = table
-        self._slices = slices
         self._properties = dict(properties or {})
+        self._options = {"fetchsize": _ROWS_PER_TRIP, "batchsize": _ROWS_PER_TRIP} | self._properties
+
+    def _create_if_missing(self, table: str, schema: StructType, key: Sequence[str]) -> bool:
+        """Create a table with its primary key, which Spark's writer cannot declare. True if it is new."""
+        try:
+            self._transaction(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError:
+            columns = (
+                f'"{field.name}" {_SQL_TYPES[field.dataType.simpleString()]} {_NULLS.get(field.name, "NOT NULL")}'
+                for field in schema
+            )
+            self._transaction(f"CREATE TABLE {table} ({', '.join(columns)}, PRIMARY KEY ({_quoted(key)}))")
+            return True
+        return False
+
+    def _transaction(self, *statements: str) -> None:
+        """Run statements that take effect together or not at all."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator:
+        java = self._spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self._properties)
+        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
+
+class EventDatabase(_DatabaseTable):
+    """A table with the nine event columns, read and written over several connections."""
 
-    def scan(self) -> DataFrame:
+    def scan(self, slices: int = SLICES) -> DataFrame:
         """Read every event once, in disjoint slices. Filters and column choices reach the database.
 
         Rows are dealt out by the remainder of their counter and address. Ranges of either, or of time,
         would be as uneven as the traffic is.
         """
-        count = self._slices
-        slice_of = f'MOD(MOD("key", {count}) + MOD("src", {count}) + {2 * count}, {count})'
-        predicates = [f"COALESCE({slice_of}, 0) = {number}" for number in range(count)]
-        properties = {"fetchsize": _ROWS_PER_TRIP, **self._properties}
-        return self._spark.read.jdbc(self._url, self._table, predicates=predicates, properties=properties).to(EVENTS)
+        if slices < 1:
+            raise ValueError("expected at least one slice")
+        slice_of = f'MOD(MOD("key", {slices}) + MOD("src", {slices}) + {2 * slices}, {slices})'
+        predicates = [f"COALESCE({slice_of}, 0) = {number}" for number in range(slices)]
+        return self._spark.read.jdbc(self._url, self._table, predicates=predicates, properties=self._options).to(EVENTS)
 
-    def export(self, events: DataFrame, attempts: int = 3) -> None:
+    def export(self, events: DataFrame, slices: int = SLICES, attempts: int = 3) -> None:
         """Add the events that the table lacks, creating it if need be.
 
         A task that is lost just after its commit would insert its rows again. The primary key makes that
         fail, and the next attempt sends only what is still missing.
         """
-        is_new = self._create_if_missing()
+        is_new = self._create_if_missing(self._table, EVENTS, EVENT_KEY)
         for attempts_left in reversed(range(attempts)):
-            missing = events if is_new else events.join(self.scan(), list(EVENT_KEY), "left_anti")
+            missing = events if is_new else events.join(self.scan(slices), list(EVENT_KEY), "left_anti")
             try:
-                return self._insert(missing)
+                # Each connection fills its own stretch of the primary key, in order, so they rarely contend.
+                self._insert(missing.repartitionByRange(slices, *EVENT_KEY).sortWithinPartitions(*EVENT_KEY))
+                return
             except (Py4JJavaError, PySparkException):
                 if not attempts_left:
                     raise
             is_new = False
 
     def _insert(self, events: DataFrame) -> None:
-        # Each connection fills its own stretch of the primary key, in order, so they rarely contend.
-        ordered = events.repartitionByRange(self._slices, *EVENT_KEY).sortWithinPartitions(*EVENT_KEY)
-        properties = {"batchsize": _ROWS_PER_TRIP, **self._properties}
-        ordered.select(*EVENTS.names).write.jdbc(self._url, self._table, "append", properties)
-
-    def _create_if_missing(self) -> bool:
-        """Create the table with its primary key, which Spark's writer cannot declare. True if it is new."""
-        columns = [
-            f'"{field.name}" {_SQL_TYPES[field.dataType.simpleString()]} {_NULLS.get(field.name, "NOT NULL")}'
-            for field in EVENTS
-        ]
-        key = ", ".join(f'"{name}"' for name in EVENT_KEY)
-        with self._statement() as statement:
-            try:
-                statement.execute(f"SELECT 1 FROM {self._table} WHERE 1 = 0")
-            except Py4JJavaError:
-                statement.execute(f"CREATE TABLE {self._table} ({', '.join(columns)}, PRIMARY KEY ({key}))")
-                return True
-        return False
+        events.select(*EVENTS.names).write.jdbc(self._url, self._table, "append", self._options)
 
-    @contextmanager
-    def _statement(self) -> Iterator:
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(self._properties)
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
-        try:
-            yield connection.createStatement()
-        finally:
-            connection.close()
+
+class ModelDatabase(_DatabaseTable):
+    """A table of centres, for an operational database that scores clicks itself."""
+
+    def live(self) -> Model:
+        """The model that the database scores with."""
+        return read_model(self._spark.read.jdbc(self._url, self._table, properties=self._options))
+
+    def replace(self, model: Model) -> None:
+        """Load a model into a cleared staging table, then swap it in within one transaction."""
+        staging, columns = f"{self._table}_staging", _quoted(CENTRES.names)
+        for table in (self._table, staging):
+            self._create_if_missing(table, CENTRES, ["id"])
+        self._transaction(f"DELETE FROM {staging}")
+        model_frame(self._spark, model).write.jdbc(self._url, staging, "append", self._options)
+        self._transaction(
+            f"DELETE FROM {self._table}", f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
+        )
+
+
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)

@@ -39,8 +39,7 @@ class CentreUpdates(StreamJob):
         super().__init__(spark, root)
         self._log = CommitLog(spark, self.root, [_UPDATES])
         self._models = models
-        history = self._log.history()
-        self._state = self._stored_state(history[-1].token) if history else (start, [Share()] * len(start))
+        self._state = self._stored_state() if self._log.head() else (start, [Share()] * len(start))
 
     def updates(self) -> DataFrame:
         """Every centre after every generation, with its ``members`` so far."""
@@ -55,7 +54,7 @@ class CentreUpdates(StreamJob):
                 step = f"{token}-generation-{generation}"
                 if not self._log.find(step):
                     self._absorb(step, generation, points)
-                self._models.replace(step, self._state[0])
+                self._models.replace(self._state[0], step)
 
     def _absorb(self, token: str, generation: int, points: Points) -> None:
         model, earlier = self._state
@@ -69,8 +68,8 @@ class CentreUpdates(StreamJob):
             draft.add(_UPDATES, local_frame(self.spark, rows, _UPDATE))
         self._state = model, totals
 
-    def _stored_state(self, token: str) -> _State:
-        rows = collect_at_most(self._log.read_added(_UPDATES, token), MAX_CENTRES, "centres in a model")
+    def _stored_state(self) -> _State:
+        rows = collect_at_most(self._log.read_added(_UPDATES), MAX_CENTRES, "centres in a model")
         rows.sort(key=lambda row: row.id)
         model = tuple(Centre(*(row[name] for name in CENTRES.names)) for row in rows)
         return model, [Share(members=row.members, sums=tuple(map(int, row.sums))) for row in rows]

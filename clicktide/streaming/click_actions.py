@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import MINUTE
 from clicktide.operators import actions, admission
-from clicktide.operators.dictionaries import ENCODED_FIELDS, URLS, Dictionaries
+from clicktide.operators.dictionaries import URLS, Dictionaries
 from clicktide.session import cached
 from clicktide.sources.commits import CommitLog, Table
 from clicktide.sources.event_store import Scorer
@@ -58,11 +58,9 @@ class ClickActions(StreamJob):
                 draft.add(_ACTIONS, dictionaries.with_text(decided, URLS, "advert_dest", "advert_url"))
 
     def _segmented(self, batch: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-        ids = (F.col(f"{field}_id").alias(field) for field in ENCODED_FIELDS)
-        valid = F.col("reason").isNull().alias("valid")
-        scored = self._score(admission.screen(batch, dictionaries).select("seq", "received_at", "src", *ids, valid))
-        cluster = F.when(F.col("valid"), F.col("cluster")).alias("cluster")
-        return scored.select("seq", "received_at", "src", "dest", "valid", cluster)
+        scored = self._score(admission.screen(batch, dictionaries))
+        verdict = "reason IS NULL AS valid", "if(reason IS NULL, cluster, NULL) AS cluster"
+        return scored.selectExpr("seq", "received_at", "src", "dest", *verdict)
 
     def _counts_from(self, start: int, calls: DataFrame) -> dict[Table, DataFrame]:
         """The batch's counts, merged with those earlier ones that a call at second ``start`` still looks at."""

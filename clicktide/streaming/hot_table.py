@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators import retention, rollups
 from clicktide.operators.lookup import Lookup
-from clicktide.schemas import EVENT_KEY, EVENTS
+from clicktide.schemas import ARCHIVED_EVENTS, EVENT_KEY, EVENTS
 from clicktide.sources.archive import Archive
 from clicktide.sources.commits import CommitLog, Table
 from clicktide.streaming.job import StreamJob
@@ -63,11 +63,11 @@ class ArchivingHotTable(HotTable):
 
     def process(self, token: str, batch: DataFrame) -> None:
         if not self._log.find(token):
-            self._archive.export(batch, self._first_generation + len(self._log.history()))
+            self._archive.export(batch, self._first_generation + self._log.head())
             super().process(token, batch)
 
     def archived(self) -> DataFrame:
         """Every archived event, with ``still_hot`` if the hot table holds it as well."""
         hot = Lookup(self.events().select(*EVENT_KEY, F.lit(True).alias("kept")))
-        marked = hot.attach(self._archive.read(), {name: name for name in EVENT_KEY}, {"still_hot": "kept"})
-        return marked.fillna({"still_hot": False})
+        marked = hot.attach(self._archive.read(), {name: name for name in EVENT_KEY}, {"kept": "kept"})
+        return marked.select(*ARCHIVED_EVENTS.names, F.col("kept").isNotNull().alias("still_hot"))

@@ -25,7 +25,7 @@ class StreamJob(ABC):
         """Apply one batch. Applying it again under the same token must change nothing."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Narrow the stream. Column choices and filters reach the source only if they are made here."""
+        """Transform the stream before it is cut into batches. Only here do column choices reach the source."""
         return stream
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -36,9 +36,11 @@ class StreamJob(ABC):
         """Start the job and wait until it ends."""
         self.start(stream, interval).awaitTermination()
 
-    def replay(self, replay: Replay, before_batch: Callable[[int], None] | None = None) -> None:
-        """Process a recording batch by batch in one running query, calling ``before_batch`` ahead of each."""
-        query = self._start(replay.stream, {"processingTime": "0 seconds"})
+    def replay(
+        self, replay: Replay, stream: DataFrame | None = None, before_batch: Callable[[int], None] | None = None
+    ) -> None:
+        """Process a recording, or a ``stream`` derived from it, batch by batch in one running query."""
+        query = self._start(replay.stream if stream is None else stream, {"processingTime": "0 seconds"})
         try:
             for number in replay.waiting():
                 if before_batch:
@@ -53,6 +55,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.foreachBatch(lambda batch, number: self.process(f"batch-{number}", batch))
             .option("checkpointLocation", f"{self.root}/checkpoint")
+            .outputMode("update")
             .trigger(**trigger)
             .start()
         )

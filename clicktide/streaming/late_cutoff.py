@@ -15,7 +15,7 @@ from clicktide.streaming.job import StreamJob
 _BY_USER = ROLLUPS["src"]
 
 _OPEN_KEYS = Table("open_keys", EVENT_KEYS)
-_COUNTS = Table(_BY_USER.name, _BY_USER.schema, journal=True)
+_COUNTS = Table(_BY_USER.name, _BY_USER.schema, _BY_USER.merge, journal=True)
 _TOO_LATE = Table("too_late", RAW_CLICKS, journal=True)
 
 

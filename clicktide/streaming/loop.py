@@ -74,7 +74,7 @@ class SegmentationLoop(StreamJob):
 
         Stored events that the archive lacks are exported now, so from here on every stored event is archived.
         """
-        if self._log.history():
+        if self._log.head():
             return
         [(last,)] = archived.agg(F.coalesce(F.max("generation"), F.lit(0))).collect()
 
@@ -86,7 +86,7 @@ class SegmentationLoop(StreamJob):
         steps = (
             take_over_archive,
             lambda: self.events.start_with(stored),
-            lambda: self.models.replace(_START, model, clock),
+            lambda: self.models.replace(model, _START, clock),
             lambda: self.dashboard.refresh(_START, stored, clock),
         )
         run_together(self.spark, steps)
@@ -100,7 +100,7 @@ class SegmentationLoop(StreamJob):
         if not calls:
             return
         clock = from_micros(arrival)
-        cycle_no = 1 + sum(commit.token != _START for commit in self._log.history())
+        cycle_no = self._log.head() + (0 if self._log.find(_START) else 1)
         generation = self._origin() + cycle_no
         retrain = cycle_no % self._settings.retrain_every == 0
 

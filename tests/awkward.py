@@ -11,7 +11,7 @@ from pathlib import Path
 from clicktide.schemas import CLICK, EVENT_KEY
 from tests.support import at, write_table
 
-TRAFFIC_TABLES = ("raw_clicks", "stored_events", "exported_events", "event_lines", "dictionary_lines", "counter_samples")
+TRAFFIC = ("raw_clicks", "stored_events", "exported_events", "event_lines", "dictionary_lines", "counter_samples")
 
 USERS = [0, 1, 2, 3, 7, -1, -2, -(2**31), 2**31 - 1, 167772161, -268435455]
 URLS = ["a.test", "A.test", "a.test ", "é.test", "é.test", "\U0001f6d2.test", "ｚ.test", None, None, ""]

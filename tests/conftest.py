@@ -45,4 +45,4 @@ def no_model_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def no_traffic_dir(tmp_path_factory) -> str:
-    return awkward.write_tables(tmp_path_factory.mktemp("no-traffic"), empty=awkward.TRAFFIC_TABLES)
+    return awkward.write_tables(tmp_path_factory.mktemp("no-traffic"), empty=awkward.TRAFFIC)

@@ -87,7 +87,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: Path | str, statement: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: Path | str, statement: str) -> None:
     with connect(data_dir) as connection:
         assert_same(actual, connection.sql(statement).to_arrow_table())
 
@@ -114,7 +114,8 @@ def stop_at_commit(store: str = "", after: int = 0) -> Iterator[None]:
     move_to, commits = Location.move_to, itertools.count()
 
     def move_or_stop(pending: Location, target: Location) -> None:
-        if str(Path(target.path).parent).endswith(store) and next(commits) >= after:
+        is_commit = Path(pending.path).name.startswith("_pending")
+        if is_commit and Path(target.path).parent.name.endswith(store) and next(commits) >= after:
             raise Stop("a made-up crash")
         move_to(pending, target)
 

@@ -26,7 +26,7 @@ CASES = [
 def test_each_click_gets_the_first_reason_that_applies(spark, broadcast_bytes):
     dictionaries = small_dictionaries(spark, broadcast_bytes=broadcast_bytes)
     clicks, held = frame(spark, [case for case, _ in CASES], RAW_CLICKS), frame(spark, [event(key=0)])
-    verdicts = admission.judge(clicks, dictionaries, held)
+    verdicts = admission.judge(admission.screen(clicks, dictionaries), held)
 
     refusals = [(*(case[name] for name in RAW_CLICKS.names), reason) for case, reason in CASES if reason]
     assert rows(admission.refused(verdicts, dictionaries)) == refusals
@@ -37,7 +37,7 @@ def test_each_click_gets_the_first_reason_that_applies(spark, broadcast_bytes):
 
 def test_a_click_resent_thousands_of_times_is_accepted_once(spark):
     copies = frame(spark, [click(seq, key=1) for seq in range(5000, 0, -1)], RAW_CLICKS)
-    verdicts = rows(admission.judge(copies, small_dictionaries(spark)), "seq", "reason")
+    verdicts = rows(admission.judge(admission.screen(copies, small_dictionaries(spark))), "seq", "reason")
     assert verdicts == [(1, None)] + [(seq, "repeated_key") for seq in range(2, 5001)]
 
 

@@ -59,7 +59,7 @@ def test_a_scan_returns_every_event_once_for_any_number_of_slices(spark, events)
     url = default_url(spark)
     EventDatabase(spark, url, "clicks").export(events)
     for slices in (1, 3, 7):
-        scanned = EventDatabase(spark, url, "clicks", slices).scan()
+        scanned = EventDatabase(spark, url, "clicks").scan(slices)
         assert scanned.select(F.spark_partition_id()).distinct().count() == slices
         assert_same(scanned, events)
 

@@ -4,8 +4,10 @@ import pytest
 
 from clicktide.cli import main
 from clicktide.plans import browsing, formats
+from clicktide.segmentation.kmeans import Trainer
+from clicktide.segmentation.model import Centre
 from clicktide.sources.archive import Archive
-from clicktide.sources.database import default_url
+from clicktide.sources.database import EventDatabase, ModelDatabase, default_url
 from clicktide.sources.event_store import EventStore
 from clicktide.sources.model_store import ModelStore
 from clicktide.sources.tables import read_table, table_path
@@ -73,6 +75,15 @@ def test_events_come_back_from_a_database_unchanged(spark, small_dir, tmp_path):
     assert_same(spark.read.parquet(f"{tmp_path}/copy"), read_table(spark, small_dir, "stored_events"))
 
 
+def test_a_database_gets_its_model_retrained(spark, small_dir):
+    url, events = default_url(spark), read_table(spark, small_dir, "stored_events")
+    EventDatabase(spark, url, "clicks").export(events)
+    model = ModelDatabase(spark, url, "centres")
+    model.replace((Centre(99, 0, 0, 0, 0),))
+    run("retrain-from-database", url, "clicks", "centres", "--segments", 5)
+    assert model.live() == Trainer(k=5).fit(events).model
+
+
 def test_a_named_query_writes_its_result(spark, small_dir, tmp_path):
     run("query", "lookup_key", small_dir, "--target", tmp_path / "result")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), small_dir, browsing.LOOKUP_KEY_SQL)

@@ -53,12 +53,23 @@ def test_folding_bounds_the_live_commits_and_changes_no_result(spark, tmp_path,
         add(spark, log, number)
 
     reopened = CommitLog(spark, tmp_path, TABLES)
-    assert [commit.number for commit in reopened.live()] == [4, 6, 7]
+    assert [commit.number for commit in reopened.live(NUMBERS)] == [7, 6, 4]
     assert numbers(reopened, NUMBERS) == numbers(reopened, JOURNAL) == list(range(1, 8))
     assert numbers(reopened, TOTAL) == [4, 5, 6, 6, 7]
     assert reopened.find("add-1")
 
 
+def test_journals_are_folded_through_replacing_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "FOLD_SPANS", (4, 2))
+    log = CommitLog(spark, tmp_path, TABLES, grace=0)
+    for number in range(1, 9):
+        add(spark, log, number, replace=number in (4, 6))
+
+    assert [commit.number for commit in log.live(JOURNAL)] == [8, 4]
+    assert numbers(log, JOURNAL) == list(range(1, 9))
+    assert numbers(log, NUMBERS) == [6, 7, 8]
+
+
 def test_only_rows_written_in_the_same_run_are_ever_removed(spark, tmp_path):
     add(spark, CommitLog(spark, tmp_path, TABLES, grace=0), 1, replace=True)
     later_run = CommitLog(spark, tmp_path, TABLES, grace=0)

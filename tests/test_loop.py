@@ -69,7 +69,8 @@ def test_the_dashboard_shows_the_last_minute(awkward_dir, loop):
 
 
 def test_the_retrained_model_scores_the_next_cycle(loop):
-    assert rows(loop.cycles(), "cycle_no", "scored_with_load", "retrained") == [(1, 1, False), (2, 1, True), (3, 2, False)]
+    cycles = rows(loop.cycles(), "cycle_no", "scored_with_load", "retrained")
+    assert cycles == [(1, 1, False), (2, 1, True), (3, 2, False)]
     centres = np.array([centre.point for centre in loop.models.live()])
     [(last,)] = rows(loop.cycles().agg(F.max("generation")))
     brute.assert_good_fit(brute.features(loop.archive.read().where(F.col("generation") < last)), centres)

@@ -58,7 +58,8 @@ def test_lists_per_refresh_are_trimmed_before_the_shuffle(spark, small_dir, plan
 
 
 @pytest.mark.parametrize(
-    ("query", "table", "scans"), [(ingest.click_lateness, "raw_clicks", 2), (audience.range_traffic, "stored_events", 1)]
+    ("query", "table", "scans"),
+    [(ingest.click_lateness, "raw_clicks", 2), (audience.range_traffic, "stored_events", 1)],
 )
 def test_multi_level_searches_share_their_scans(spark, small_dir, plan_of, query, table, scans):
     plan = plan_of(query(spark, small_dir))

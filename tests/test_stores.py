@@ -95,24 +95,24 @@ def test_lines_keep_their_order_across_file_splits(spark, tmp_path):
 def test_publishing_ignores_leftovers_and_survives_a_restart(spark, tmp_path):
     store = ModelStore(spark, tmp_path)
     store.stage(model_frame(spark, MODEL))
-    store.publish("new", fitted(spark, 7.5, -7.5))
+    store.publish(fitted(spark, 7.5, -7.5))
     assert ModelStore(spark, tmp_path).live() == (Centre(0, -7, 3, -2, 0), Centre(1, 8, 3, -2, 0))
-    store.publish("empty", fitted(spark))
+    store.publish(fitted(spark))
     assert ModelStore(spark, tmp_path).live() == ()
 
 
 @pytest.mark.parametrize("src", [math.nan, math.inf, 2147483647.5])
 def test_an_unusable_centre_leaves_the_old_model_live(spark, tmp_path, src):
     store = ModelStore(spark, tmp_path)
-    store.replace("old", MODEL)
+    store.replace(MODEL)
     with pytest.raises(InvalidModel):
-        store.publish("new", fitted(spark, 1.0, src))
+        store.publish(fitted(spark, 1.0, src))
     assert ModelStore(spark, tmp_path).live() == MODEL
 
 
 def test_a_stop_before_promotion_leaves_the_old_model_live(spark, tmp_path):
     store = ModelStore(spark, tmp_path)
-    store.replace("old", MODEL)
+    store.replace(MODEL)
     with stop_at_commit("published"):
-        store.publish("new", fitted(spark, 1.0))
+        store.publish(fitted(spark, 1.0))
     assert store.live() == ModelStore(spark, tmp_path).live() == MODEL

@@ -26,6 +26,7 @@ from clicktide.streaming.job import StreamJob
 from clicktide.streaming.late_cutoff import OnTimeCounts
 from clicktide.streaming.leaderboards import Leaderboards
 from clicktide.streaming.summaries import Summaries
+from clicktide.streaming.watermarked import WatermarkedCounts
 from tests import brute_force as brute
 from tests.support import (
     NOON,
@@ -91,10 +92,10 @@ def test_a_running_ingest_takes_up_a_new_model_and_relabels_nothing(spark, tmp_p
 
     def publish_before_second_batch(number):
         if number == 2:
-            publisher.replace("first", (Centre(6, 0, 0, 0, 0),))
+            publisher.replace((Centre(6, 0, 0, 0, 0),))
 
     feed = Replay(frame(spark, [click(1), click(2)], schemas.RAW_CLICKS), F.col("seq"), tmp_path / "feed")
-    job.replay(feed, publish_before_second_batch)
+    job.replay(feed, before_batch=publish_before_second_batch)
     assert rows(job.store.events(), "key", "cluster") == [(1, None), (2, 6)]
     assert rows(job.store.replies(), "seq", "decision") == [(1, -1), (2, 6)]
 
@@ -108,6 +109,21 @@ def test_summaries(spark, awkward_dir, run_with_stops):
     assert_same(sketches.with_estimate(job.store.read(estimated)), sketches.with_estimate(estimated.build(events)))
 
 
+def test_watermarked_counts(spark, awkward_dir, run_with_stops):
+    job = run_with_stops(
+        lambda root: WatermarkedCounts(spark, root, "received_at", "method", 60, "1 minute"), "raw_clicks", "seq"
+    )
+    statement = "SELECT received_at AS slot_ts, method AS label, count(*) AS counts FROM raw_clicks GROUP BY ALL"
+    assert_matches_sql(job.counts(), awkward_dir, statement)
+
+
+def test_a_watermark_drops_only_rows_beyond_its_patience(spark, tmp_path):
+    arrivals = [event(key=1, ts=at(600)), event(key=2, ts=at(600)), event(key=3, ts=at(590)), event(key=3, ts=at(0))]
+    job = WatermarkedCounts(spark, tmp_path / "job", "ts", "dest", 1, "1 minute")
+    job.replay(Replay(frame(spark, arrivals), F.col("key"), tmp_path / "feed"))
+    assert rows(job.counts(), "slot_ts", "counts") == [(at(590), 1), (at(600), 2)]
+
+
 def test_capped_rollups(spark, awkward_dir, run_with_stops):
     job = run_with_stops(lambda root: CappedRollups(spark, root, cap=40), "stored_events")
     assert rows(job.events(), *schemas.EVENT_KEY) == newest_keys(spark, awkward_dir, 40)

@@ -167,7 +167,7 @@ def test_a_fit_is_repeatable_and_at_least_as_good_as_mllib(spark, medium_dir):
 
 def test_the_retraining_loop_rescans_and_ends_on_an_empty_table(spark, tmp_path):
     scans = iter([frame(spark, [event(src=1)]), frame(spark, [event(src=2)]), frame(spark, [])])
-    fits = list(jobs.retrain_from_table(lambda: next(scans), ModelStore(spark, tmp_path), cycles=None))
+    fits = list(jobs.retrain_from_table(lambda: next(scans), ModelStore(spark, tmp_path).replace, cycles=None))
     assert [fit.model[0].src for fit in fits] == [1, 2]
     assert ModelStore(spark, tmp_path).live() == fits[-1].model
 
