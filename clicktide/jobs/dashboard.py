@@ -27,7 +27,7 @@ def feed_to_dashboard(
     rollups = SummaryStore(spark, f"{output}/rollups", list(ROLLUPS.values()))
     rollups.merge(batch, events.added_by(batch))
 
-    current = {dimension: rollups.read(summary) for dimension, summary in ROLLUPS.items()}
+    current = {dimension: rollups.read_parts(summary) for dimension, summary in ROLLUPS.items()}
     panels = CommitLog(spark, f"{output}/panels", [_PANELS])
     with panels.commit(new_token("refresh"), replace=True) as draft:
         draft.add(_PANELS, all_panels(current, dictionaries.dests, refresh))

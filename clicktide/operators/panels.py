@@ -1,4 +1,4 @@
-"""The dashboard's three panels, computed from the per-second rollups."""
+"""The dashboard's three panels, computed from per-second counts whose rows need not be merged."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass

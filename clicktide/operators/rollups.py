@@ -27,13 +27,15 @@ class Summary:
         return parts.groupBy(*self.keys).agg(*merged, *further)
 
 
+def unit_counts(events: DataFrame, dimension: str) -> DataFrame:
+    """Each event with a value in a column as a rollup row of its own, for readers that sum the rows anyway."""
+    counted = events.where(F.col(dimension).isNotNull())
+    return counted.select(whole_second("ts").alias("second_ts"), dimension, F.lit(1).alias("count_values"))
+
+
 def per_second(events: DataFrame, dimension: str) -> DataFrame:
     """Count events per whole second and non-null value of a column."""
-    return (
-        events.where(F.col(dimension).isNotNull())
-        .groupBy(whole_second("ts").alias("second_ts"), dimension)
-        .agg(F.count("*").alias("count_values"))
-    )
+    return unit_counts(events, dimension).groupBy("second_ts", dimension).agg(F.count("*").alias("count_values"))
 
 
 def per_pair(events: DataFrame) -> DataFrame:

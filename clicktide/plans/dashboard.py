@@ -55,8 +55,8 @@ EVENTS_SESSIONS_SQL = "SELECT src, dest, count(*) AS counts, max(ts) AS last_ts
 
 def recent_urls_by_second(spark: SparkSession, data_dir: str, refresh: Refresh = _AT_SNAPSHOT) -> DataFrame:
     """Clicks per second and URL within the dashboard's window: the series behind the destinations panel."""
-    counts = with_urls(_recent_rollup(spark, data_dir, "dest", refresh), read_table(spark, data_dir, "dests"))
-    return counts.select("second_ts", "dest", "url", "count_values")
+    counts = rollups.ROLLUPS["dest"].merge(_recent_counts(spark, data_dir, "dest", refresh))
+    return with_urls(counts, read_table(spark, data_dir, "dests")).select("second_ts", "dest", "url", "count_values")
 
 
 RECENT_URLS_BY_SECOND_SQL = f"""
@@ -66,7 +66,7 @@ FROM stored_events JOIN dests ON id = dest WHERE {_PAST_MINUTE} GROUP BY ALL"""
 
 def top_users(spark: SparkSession, data_dir: str, refresh: Refresh = _AT_SNAPSHOT) -> DataFrame:
     """The most active users of the past minute, with readable addresses."""
-    return panels.top_users(_recent_rollup(spark, data_dir, "src", refresh), refresh)
+    return panels.top_users(_recent_counts(spark, data_dir, "src", refresh), refresh)
 
 
 TOP_USERS_SQL = f"""
@@ -78,7 +78,7 @@ SELECT place, {sql.DOTTED_QUAD} AS src, counts FROM (
 def top_dests(spark: SparkSession, data_dir: str, refresh: Refresh = _AT_SNAPSHOT) -> DataFrame:
     """The most visited URLs of the past minute."""
     dests = read_table(spark, data_dir, "dests")
-    return panels.top_dests(_recent_rollup(spark, data_dir, "dest", refresh), dests, refresh)
+    return panels.top_dests(_recent_counts(spark, data_dir, "dest", refresh), dests, refresh)
 
 
 TOP_DESTS_SQL = f"""
@@ -88,7 +88,7 @@ FROM stored_events JOIN dests ON id = dest WHERE {_PAST_MINUTE} GROUP BY url QUA
 
 def cluster_distribution(spark: SparkSession, data_dir: str, refresh: Refresh = _AT_SNAPSHOT) -> DataFrame:
     """How the past minute's events spread over the segments."""
-    return panels.segment_distribution(_recent_rollup(spark, data_dir, "cluster", refresh), refresh)
+    return panels.segment_distribution(_recent_counts(spark, data_dir, "cluster", refresh), refresh)
 
 
 CLUSTER_DISTRIBUTION_SQL = f"""
@@ -185,9 +185,9 @@ SELECT refresh_ts, cluster, count(*) AS counts, count(*) / sum(count(*)) OVER (P
 FROM {_refreshes_sql(1)} WHERE cluster IS NOT NULL GROUP BY refresh_ts, cluster"""
 
 
-def _recent_rollup(spark: SparkSession, data_dir: str, dimension: str, refresh: Refresh) -> DataFrame:
-    """The rollup of just the window. Filtering on the raw time lets the scan skip older row groups."""
-    return rollups.per_second(refresh.window(read_table(spark, data_dir, "stored_events"), "ts"), dimension)
+def _recent_counts(spark: SparkSession, data_dir: str, dimension: str, refresh: Refresh) -> DataFrame:
+    """The rollup rows of just the window. Filtering on the raw time lets the scan skip older row groups."""
+    return rollups.unit_counts(refresh.window(read_table(spark, data_dir, "stored_events"), "ts"), dimension)
 
 
 def _merged_with_feed(spark: SparkSession, data_dir: str, summary: rollups.Summary, count: str) -> DataFrame:

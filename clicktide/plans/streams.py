@@ -13,7 +13,7 @@ from clicktide.plans import sql_parts as sql
 from clicktide.plans.inputs import SNAPSHOT_TIME, current_model, current_scorer, read_dictionaries
 from clicktide.schemas import EVENTS
 from clicktide.sources.archive import Archive
-from clicktide.sources.feeds import Replay, even_spans, stream_files
+from clicktide.sources.feeds import MIN_REPLAY_BATCHES, Replay, even_spans, stream_files
 from clicktide.sources.model_store import ModelStore
 from clicktide.sources.scratch import scratch_folder
 from clicktide.sources.tables import read_table, table_path
@@ -222,7 +222,8 @@ def segmentation_loop(
     stored, archived = (read_table(spark, data_dir, name) for name in ("stored_events", "exported_events"))
     loop = SegmentationLoop(spark, scratch_folder(spark, "loop"), lambda: dictionaries, settings)
     loop.start_with(stored, archived, current_model(spark, data_dir), SNAPSHOT_TIME)
-    loop.replay(_recorded_feed(spark, data_dir, F.col("seq")))
+    # One cycle more than it takes to retrain, so that the new model gets to score clicks.
+    loop.replay(_recorded_feed(spark, data_dir, F.col("seq"), at_least=settings.retrain_every + 1))
     return loop.cycles()
 
 
@@ -230,9 +231,9 @@ def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, "stored_events"), EVENTS)
 
 
-def _recorded_feed(spark: SparkSession, data_dir: str, position: Column) -> Replay:
+def _recorded_feed(spark: SparkSession, data_dir: str, position: Column, at_least: int = MIN_REPLAY_BATCHES) -> Replay:
     clicks = read_table(spark, data_dir, "raw_clicks")
-    return Replay(clicks, even_spans(clicks, position), scratch_folder(spark, "feed"))
+    return Replay(clicks, even_spans(clicks, position, at_least), scratch_folder(spark, "feed"))
 
 
 def _summarised(spark: SparkSession, data_dir: str, *summaries: rollups.Summary) -> Summaries:

@@ -11,7 +11,7 @@ from clicktide.sources.files import Location
 BATCH_BYTES = 64 * 2**30
 
 # A replay has at least this many batches, and more where one would exceed the row limit on average.
-MIN_REPLAY_BATCHES = 3
+MIN_REPLAY_BATCHES = 2
 REPLAY_BATCH_ROWS = 1_000_000_000
 
 
@@ -27,13 +27,13 @@ def stream_files(
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def even_spans(rows: DataFrame, position: Column, batches: int | None = None) -> Column:
+def even_spans(rows: DataFrame, position: Column, at_least: int = MIN_REPLAY_BATCHES) -> Column:
     """Number batches that cover equally long spans of ``position``, so later positions never come earlier."""
     where = position.cast("double")
     [(count, low, high)] = rows.agg(F.count("*"), F.min(where), F.max(where)).collect()
     if not count or low == high:
         return F.lit(0)
-    batches = batches or max(MIN_REPLAY_BATCHES, math.ceil(count / REPLAY_BATCH_ROWS))
+    batches = max(at_least, math.ceil(count / REPLAY_BATCH_ROWS))
     return F.least(F.floor((where - low) * batches / (high - low)), F.lit(batches - 1))
 
 

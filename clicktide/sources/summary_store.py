@@ -27,11 +27,15 @@ class SummaryStore:
 
     def read(self, summary: Summary) -> DataFrame:
         """A summary over all events merged so far."""
-        return summary.merge(self._log.read(self._tables[summary]))
+        return summary.merge(self.read_parts(summary))
+
+    def read_parts(self, summary: Summary) -> DataFrame:
+        """The partial summaries, in which a key may repeat. This spares a shuffle if they are aggregated further."""
+        return self._log.read(self._tables[summary])
 
     def read_with_change(self, summary: Summary, token: str, measure: str) -> DataFrame:
         """Like :meth:`read`, with ``added``: what the batch with this token contributed to a count."""
         table = self._tables[summary]
         change = self._log.read_added(table, token).select(*summary.keys, F.col(measure).alias("added"))
-        parts = self._log.read(table).unionByName(change, allowMissingColumns=True)
+        parts = self.read_parts(summary).unionByName(change, allowMissingColumns=True)
         return summary.merge(parts, F.coalesce(F.sum("added"), F.lit(0)).alias("added"))

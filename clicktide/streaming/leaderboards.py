@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.operators.panels import LIST_LENGTH, PANELS_SCHEMA, WINDOW_SECONDS, Refresh, all_panels
-from clicktide.operators.rollups import ROLLUPS
+from clicktide.operators.rollups import ROLLUPS, unit_counts
 from clicktide.sources.commits import CommitLog, Table
 from clicktide.streaming.job import StreamJob
 
@@ -66,7 +66,7 @@ class Leaderboards(StreamJob):
         counts = {}
         for dimension, summary in ROLLUPS.items():
             still_visible = view.window(self._log.read(_COUNTS[dimension]))
-            counts[_COUNTS[dimension]] = summary.merge(still_visible.union(summary.build(recent)))
+            counts[_COUNTS[dimension]] = summary.merge(still_visible.union(unit_counts(recent, dimension)))
         with self._log.commit(token, replace=True) as draft:
             written = dict(zip(ROLLUPS, draft.add_all(counts), strict=True))
             draft.add(_PANELS, all_panels(written, self._dests(), view))

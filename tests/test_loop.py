@@ -35,7 +35,7 @@ def loop(spark, awkward_dir, tmp_path_factory) -> SegmentationLoop:
 
     with stop_at_commit("cycles"):
         started()
-    feed = Replay(clicks, even_spans(clicks, F.col("seq")), folder / "feed")
+    feed = Replay(clicks, even_spans(clicks, F.col("seq"), len(STOPS)), folder / "feed")
     for number, steps in zip(feed.waiting(), STOPS, strict=True):
         feed.deliver(number)
         for step in steps:
