@@ -320,12 +320,17 @@ def query(spark: SparkSession, name: str, data_dir: str, *, target: str | None =
     """Run a named query of clicktide.plans over a data folder."""
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         function = getattr(importlib.import_module(found.name), name, None)
-        if inspect.isfunction(function) and function.__module__ == found.name:
+        if inspect.isfunction(function) and _is_query(function):
             _deliver(function(spark, data_dir), target)
             return
     raise SystemExit(f"there is no query named {name!r}")
 
 
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def _report(fit: Fit) -> None:
     _log.info("published %d centres fitted on %d events", len(fit.centres), fit.rows)
 

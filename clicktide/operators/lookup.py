@@ -21,11 +21,10 @@ class Lookup:
 
     @cached_property
     def fits_broadcast(self) -> bool:
-        """Whether the table's uncompressed size is within the limit. Reading stops once it cannot be."""
-        fixed_bytes = _BYTES_PER_FIELD * len(self.table.columns)
-        text_bytes = [f"nvl(octet_length({name}), 0)" for name, kind in self.table.dtypes if kind == "string"]
-        enough = self.table.coalesce(1).limit(self._broadcast_bytes // fixed_bytes + 1)
-        [(total,)] = enough.selectExpr(f"sum({' + '.join([f'{fixed_bytes}L', *text_bytes])})").collect()
+        """Whether the table's uncompressed size is within the limit. It is measured once."""
+        fixed_bytes = f"{_BYTES_PER_FIELD * len(self.table.columns)}L"
+        text_bytes = (f"nvl(octet_length({name}), 0)" for name, kind in self.table.dtypes if kind == "string")
+        [(total,)] = self.table.selectExpr(f"sum({' + '.join([fixed_bytes, *text_bytes])})").collect()
         return (total or 0) <= self._broadcast_bytes
 
     def attach(

@@ -1,4 +1,5 @@
 """Named queries of the form ``query(spark, data_dir)`` over a folder of Parquet tables.
 
-A ``*_SQL`` constant beside a query states the same result in DuckDB's dialect. The tests compare the two.
+A ``*_SQL`` constant beside a query states the same result in DuckDB's dialect, or, where it is named
+``EXACT_*``, the exact figures that the query estimates. The tests compare the two.
 """

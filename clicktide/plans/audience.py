@@ -99,11 +99,23 @@ def approx_users_by_dest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.users_by_dest(store.read(summary))
 
 
+EXACT_USERS_BY_DEST_SQL = """
+SELECT dest, count(*) AS records, count(DISTINCT generation) AS generations, count(DISTINCT src) AS users
+FROM exported_events GROUP BY dest"""
+
+
 def approx_users_moving(spark: SparkSession, data_dir: str, every_seconds: int = 10) -> DataFrame:
     """The estimated number of active users in the moving minute at every dashboard refresh."""
     return sketches.moving_users(read_table(spark, data_dir, "stored_events"), every_seconds)
 
 
+EXACT_USERS_MOVING_SQL = f"""
+SELECT refresh_ts, count(*) AS events, count(DISTINCT src) AS users FROM {sql.refreshes(10)} GROUP BY refresh_ts"""
+
+
 def approx_top_users(spark: SparkSession, data_dir: str, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The archive's heaviest users, found without keeping a count for every address."""
     return sketches.heavy_users(read_table(spark, data_dir, "exported_events"), share, error)
+
+
+EXACT_USER_COUNTS_SQL = "SELECT src, count(*) AS counts FROM exported_events GROUP BY src"

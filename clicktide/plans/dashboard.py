@@ -140,13 +140,6 @@ SELECT src, dest, count(*) AS counts, max(ts) AS last_ts,
 FROM {_STORED_AND_ACCEPTED} GROUP BY ALL"""
 
 
-def _refreshes_sql(every: int) -> str:
-    """Every stored event once for each refresh that counts it."""
-    return f"""(
-        SELECT *, to_timestamp(tick) AS refresh_ts
-        FROM (SELECT *, {sql.slot("ts")} + unnest(range(61)) AS tick FROM stored_events) WHERE tick % {every} = 0)"""
-
-
 def top_users_history(spark: SparkSession, data_dir: str, every_seconds: int = 10) -> DataFrame:
     """The top-users panel as it looked at every refresh."""
     return history.top_users(read_table(spark, data_dir, "stored_events"), every_seconds)
@@ -155,7 +148,7 @@ def top_users_history(spark: SparkSession, data_dir: str, every_seconds: int = 1
 TOP_USERS_HISTORY_SQL = f"""
 SELECT refresh_ts, row_number() OVER (PARTITION BY refresh_ts ORDER BY count(*) DESC, src)::INT AS place,
        {sql.DOTTED_QUAD} AS address, count(*) AS counts
-FROM {_refreshes_sql(10)} GROUP BY refresh_ts, src QUALIFY place <= 10"""
+FROM {sql.refreshes(10)} GROUP BY refresh_ts, src QUALIFY place <= 10"""
 
 
 def top_dests_history(spark: SparkSession, data_dir: str, every_seconds: int = 5) -> DataFrame:
@@ -169,7 +162,7 @@ WITH listed AS (
     SELECT refresh_ts,
            row_number() OVER (PARTITION BY refresh_ts ORDER BY count(*) DESC, url NULLS FIRST)::INT AS place,
            url, count(*) AS counts
-    FROM {_refreshes_sql(5)} JOIN dests ON id = dest GROUP BY refresh_ts, url QUALIFY place <= 10)
+    FROM {sql.refreshes(5)} JOIN dests ON id = dest GROUP BY refresh_ts, url QUALIFY place <= 10)
 SELECT shown.*, earlier.place AS previous_place
 FROM listed shown LEFT JOIN listed earlier
   ON earlier.url IS NOT DISTINCT FROM shown.url AND epoch(earlier.refresh_ts) = epoch(shown.refresh_ts) - 5"""
@@ -182,7 +175,7 @@ def cluster_distribution_history(spark: SparkSession, data_dir: str, every_secon
 
 CLUSTER_DISTRIBUTION_HISTORY_SQL = f"""
 SELECT refresh_ts, cluster, count(*) AS counts, count(*) / sum(count(*)) OVER (PARTITION BY refresh_ts) AS share
-FROM {_refreshes_sql(1)} WHERE cluster IS NOT NULL GROUP BY refresh_ts, cluster"""
+FROM {sql.refreshes(1)} WHERE cluster IS NOT NULL GROUP BY refresh_ts, cluster"""
 
 
 def _recent_counts(spark: SparkSession, data_dir: str, dimension: str, refresh: Refresh) -> DataFrame:

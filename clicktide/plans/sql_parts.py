@@ -50,6 +50,13 @@ def newest(cap: int) -> str:
     return f"(SELECT * FROM stored_events ORDER BY ts DESC, key DESC, src DESC LIMIT {cap})"
 
 
+def refreshes(every: int) -> str:
+    """Every stored event once for each ``refresh_ts`` that counts it."""
+    return f"""(
+        SELECT *, to_timestamp(tick) AS refresh_ts
+        FROM (SELECT *, {slot("ts")} + unnest(range(61)) AS tick FROM stored_events) WHERE tick % {every} = 0)"""
+
+
 def panels(events: str, since: str) -> str:
     """The three dashboard panels over the events from a given time on."""
     return f"""

@@ -12,6 +12,7 @@ from clicktide.operators.panels import Refresh
 from clicktide.plans import sql_parts as sql
 from clicktide.plans.inputs import SNAPSHOT_TIME, current_model, current_scorer, read_dictionaries
 from clicktide.schemas import EVENTS
+from clicktide.session import settings_in_force
 from clicktide.sources.archive import Archive
 from clicktide.sources.feeds import MIN_REPLAY_BATCHES, Replay, even_spans, stream_files
 from clicktide.sources.model_store import ModelStore
@@ -131,6 +132,12 @@ def stream_approx_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.with_estimate(_summarised(spark, data_dir, summary).store.read(summary))
 
 
+EXACT_USERS_BY_MINUTE_SQL = f"""
+SELECT {sql.slot_start("ts", 60)} AS minute_ts, coalesce(cluster, -1) AS cluster,
+       count(*) AS events, count(DISTINCT src) AS users
+FROM stored_events GROUP BY 1, 2"""
+
+
 def stream_leaderboards(spark: SparkSession, data_dir: str, refresh: Refresh = Refresh(SNAPSHOT_TIME)) -> DataFrame:
     """The last refresh of the live dashboard after the whole event stream."""
     job = Leaderboards(
@@ -165,7 +172,9 @@ def stream_feed_faults(spark: SparkSession, data_dir: str, interval_seconds: int
     root = scratch_folder(spark, "faults")
     job = WatermarkedCounts(spark, root, "received_at", "reason", interval_seconds, "1 minute")
     feed = _recorded_feed(spark, data_dir, F.unix_micros("received_at"))
-    job.replay(feed, admission.screen(feed.stream, read_dictionaries(spark, data_dir)))
+    # The state is a few counts per open interval, so every further partition would only add checkpoint files.
+    with settings_in_force(spark, {"spark.sql.shuffle.partitions": "4"}):
+        job.replay(feed, admission.screen(feed.stream, read_dictionaries(spark, data_dir)))
     return job.counts().toDF("interval_ts", "fault", "calls")
 
 

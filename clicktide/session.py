@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
 # These settings only tune speed and display. No result depends on them.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,16 +46,24 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+@contextmanager
+def settings_in_force(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block, in partitions sized by adaptive execution."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_RESIZE_CACHED_PARTITIONS)
-    conf.set(_RESIZE_CACHED_PARTITIONS, "true")
-    try:
+    with settings_in_force(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         frame.persist()
-    finally:
-        conf.set(_RESIZE_CACHED_PARTITIONS, before)
     try:
         yield frame
     finally:

@@ -2,7 +2,7 @@
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -92,18 +92,6 @@ def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: Path | str, state
         assert_same(actual, connection.sql(statement).to_arrow_table())
 
 
-@contextmanager
-def settings_in_force(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class Stop(Exception):
     """Stands in for a crash."""
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from clicktide.operators import sketches
 from clicktide.plans import audience, segments, streams
-from clicktide.plans import sql_parts as sql
 from clicktide.schemas import FEATURES
 from clicktide.segmentation import quality
 from clicktide.segmentation.model import Centre
@@ -18,15 +17,9 @@ from tests import brute_force as brute
 from tests.support import connect, event, frame, rows
 
 EXACT_AUDIENCES = {
-    audience.approx_users_by_dest: """
-        SELECT dest, count(*), count(DISTINCT generation), count(DISTINCT src) FROM exported_events GROUP BY 1""",
-    audience.approx_users_moving: f"""
-        SELECT to_timestamp(tick), count(*), count(DISTINCT src)
-        FROM (SELECT src, {sql.slot("ts")} + unnest(range(61)) AS tick FROM stored_events)
-        WHERE tick % 10 = 0 GROUP BY 1""",
-    streams.stream_approx_users: f"""
-        SELECT {sql.slot_start("ts", 60)}, coalesce(cluster, -1), count(*), count(DISTINCT src)
-        FROM stored_events GROUP BY 1, 2""",
+    audience.approx_users_by_dest: audience.EXACT_USERS_BY_DEST_SQL,
+    audience.approx_users_moving: audience.EXACT_USERS_MOVING_SQL,
+    streams.stream_approx_users: streams.EXACT_USERS_BY_MINUTE_SQL,
 }
 
 
@@ -92,7 +85,7 @@ def test_heavy_users_are_found_among_many_light_ones(spark):
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "no_traffic_dir"])
 def test_the_heaviest_archived_users(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = dict(connect(data_dir).sql("SELECT src, count(*) FROM exported_events GROUP BY 1").fetchall())
+    exact = dict(connect(data_dir).sql(audience.EXACT_USER_COUNTS_SQL).fetchall())
     total = sum(exact.values())
     found = dict(rows(audience.approx_top_users(spark, data_dir), "src", "counts"))
     assert found.keys() >= {src for src, count in exact.items() if count >= 0.005 * total}

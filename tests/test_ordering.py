@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from clicktide.operators import browsing, retention
 from clicktide.operators.ordering import first_rows_per_group, number_rows, running, values_at_ranks
 from clicktide.schemas import EVENT_KEY
-from clicktide.session import local_frame
+from clicktide.session import local_frame, settings_in_force
 from clicktide.sources.tables import read_table
-from tests.support import rows, settings_in_force
+from tests.support import rows
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
 

@@ -11,8 +11,9 @@ from clicktide.plans.inputs import read_dictionaries
 from clicktide.schemas import RAW_CLICKS
 from clicktide.segmentation.model import Centre
 from clicktide.segmentation.scoring import UNROLL_LIMIT, with_nearest
+from clicktide.session import settings_in_force
 from clicktide.sources.tables import read_table
-from tests.support import assert_matches_sql, click, frame, settings_in_force, small_dictionaries
+from tests.support import assert_matches_sql, click, frame, small_dictionaries
 
 # The JVM does not compile methods with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000

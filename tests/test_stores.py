@@ -10,12 +10,13 @@ from clicktide.operators.dictionaries import URLS
 from clicktide.operators.rollups import PAIRS
 from clicktide.segmentation.model import Centre, InvalidModel, model_frame, rounded_and_numbered
 from clicktide.segmentation.scoring import with_nearest
+from clicktide.session import settings_in_force
 from clicktide.sources.dictionary_store import DictionaryStore
 from clicktide.sources.event_store import EventStore
 from clicktide.sources.model_store import ModelStore
 from clicktide.sources.summary_store import SummaryStore
 from clicktide.sources.text import read_lines, read_lists
-from tests.support import at, click, event, frame, rows, settings_in_force, small_dictionaries, stop_at_commit
+from tests.support import at, click, event, frame, rows, small_dictionaries, stop_at_commit
 
 MODEL = (Centre(4, 0, 0, 0, 0), Centre(9, 100, 0, 0, 0))
 

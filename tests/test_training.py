@@ -140,6 +140,12 @@ def test_no_traffic_gives_no_model(spark, no_traffic_dir, query):
     assert rows(query(spark, no_traffic_dir)) == []
 
 
+@pytest.mark.parametrize("query", [training.retrain_from_table, training.refine_centres])
+def test_no_traffic_leaves_the_current_model(spark, no_traffic_dir, query):
+    unchanged = [(*centre, 0) for centre in rows(read_table(spark, no_traffic_dir, "clusters"))]
+    assert rows(query(spark, no_traffic_dir), "id", *FEATURES, "members") == unchanged
+
+
 @pytest.mark.parametrize("query", [training.refine_centres, training.convergence_trace])
 def test_an_empty_model_cannot_be_refined(spark, no_model_dir, query):
     assert rows(query(spark, no_model_dir)) == []
