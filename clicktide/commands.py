@@ -18,7 +18,7 @@ from clicktide import plans
 from clicktide.jobs import compaction, exploration, training
 from clicktide.jobs.dashboard import feed_to_dashboard
 from clicktide.jobs.harvest import TrainingSet
-from clicktide.jobs.recovery import replay_refused
+from clicktide.jobs.recovery import replay_refused, restore_dump
 from clicktide.operators.browsing import run_sql
 from clicktide.operators.panels import LIST_LENGTH, WINDOW_SECONDS, Refresh
 from clicktide.operators.retention import HISTORY_SECONDS, HOT_ROWS
@@ -35,6 +35,7 @@ from clicktide.sources.event_store import EventStore
 from clicktide.sources.feeds import stream_files
 from clicktide.sources.inputs import open_dictionaries, open_events, open_scorer
 from clicktide.sources.model_store import ModelStore
+from clicktide.sources.results import read_result
 from clicktide.sources.tables import read_as
 from clicktide.streaming.click_actions import ClickActions
 from clicktide.streaming.hot_table import ArchivingHotTable, CappedRollups
@@ -153,6 +154,12 @@ def dump(spark: SparkSession, events: str, target: str) -> None:
     text.write_dump(open_events(spark, events), target)
 
 
+@command
+def restore(spark: SparkSession, lines: str, store: str, *, target: str | None = None) -> None:
+    """Insert the events of a text dump into an event store, and report the lines that are left out."""
+    _deliver(restore_dump(text.read_lines(spark, lines), EventStore(spark, store)), target)
+
+
 @command
 def explore(spark: SparkSession, lines: str, *, file_format: str = "text", statements: Sequence[str] = ()) -> None:
     """Open a text dump to SQL as the view "events", and answer the standard questions and any others."""
@@ -229,8 +236,8 @@ def retrain_from_archive(
 ) -> None:
     """Harvest new archive files, fit segments on the history, then stage and promote the model."""
     source, store = Archive(spark, archive, file_format), ModelStore(spark, models)
-    fit = training.retrain_from_archive(spark, source, store, f"{models}/training", Trainer(segments), not newest_only)
-    if fit:
+    job = training.ArchiveRetraining(spark, source, store, f"{models}/training", Trainer(segments))
+    if fit := job.run(full_history=not newest_only):
         _report(fit)
 
 
@@ -275,10 +282,18 @@ def stream_hot_table(
 
 @command
 def stream_export(
-    spark: SparkSession, events: str, archive: str, output: str, *, cap: int = HOT_ROWS, interval: str | None = None
+    spark: SparkSession,
+    events: str,
+    archive: str,
+    output: str,
+    *,
+    cap: int = HOT_ROWS,
+    first_generation: int = 1,
+    interval: str | None = None,
 ) -> None:
     """Archive arriving events while a capped table keeps the newest."""
-    ArchivingHotTable(spark, output, Archive(spark, archive), cap).run(stream_files(spark, events, EVENTS), interval)
+    job = ArchivingHotTable(spark, output, Archive(spark, archive), cap, first_generation)
+    job.run(stream_files(spark, events, EVENTS), interval)
 
 
 @command
@@ -315,6 +330,12 @@ def loop(
     job.run(stream_files(spark, feed, RAW_CLICKS), interval)
 
 
+@command
+def read(spark: SparkSession, output: str, table: str, *, target: str | None = None) -> None:
+    """Read a table that a job keeps, such as events, rejected, panels or events_by_second."""
+    _deliver(read_result(spark, output, table), target)
+
+
 @command
 def query(spark: SparkSession, name: str, data_dir: str, *, target: str | None = None) -> None:
     """Run a named query of clicktide.plans over a data folder."""

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from clicktide.operators.dictionaries import Dictionaries
-from clicktide.operators.panels import PANELS_SCHEMA, Refresh, all_panels
+from clicktide.operators.panels import Refresh, all_panels
 from clicktide.operators.rollups import ROLLUPS
-from clicktide.sources.commits import CommitLog, Table, new_token
+from clicktide.sources.commits import CommitLog, new_token
 from clicktide.sources.event_store import EventStore, Scorer
+from clicktide.sources.results import PANELS
 from clicktide.sources.summary_store import SummaryStore
 
-_PANELS = Table("panels", PANELS_SCHEMA)
-
 
 def feed_to_dashboard(
     clicks: DataFrame, dictionaries: Dictionaries, score: Scorer, output: str, refresh: Refresh, batch: str = "feed"
@@ -28,7 +27,7 @@ def feed_to_dashboard(
     rollups.merge(batch, events.added_by(batch))
 
     current = {dimension: rollups.read_parts(summary) for dimension, summary in ROLLUPS.items()}
-    panels = CommitLog(spark, f"{output}/panels", [_PANELS])
+    panels = CommitLog(spark, f"{output}/panels", [PANELS])
     with panels.commit(new_token("refresh"), replace=True) as draft:
-        draft.add(_PANELS, all_panels(current, dictionaries.dests, refresh))
-    return panels.read(_PANELS)
+        draft.add(PANELS, all_panels(current, dictionaries.dests, refresh))
+    return panels.read(PANELS)

@@ -1,13 +1,17 @@
-"""Giving refused clicks a second chance after the dictionaries have grown."""
+"""Getting events back: from refused clicks after the dictionaries have grown, and from a text dump."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators import admission
 from clicktide.operators.dictionaries import Dictionaries
+from clicktide.operators.lines import parse_lines
 from clicktide.schemas import RAW_CLICKS
 from clicktide.session import cached
+from clicktide.sources.commits import new_token
+from clicktide.sources.event_store import EventStore
 from clicktide.sources.files import Location, appearing_at_once
+from clicktide.sources.scratch import materialize
 
 
 def replay_refused(refused: DataFrame, dictionaries: Dictionaries, held: DataFrame, output: str) -> DataFrame:
@@ -23,3 +27,14 @@ def replay_refused(refused: DataFrame, dictionaries: Dictionaries, held: DataFra
         clicks.where(cleared).drop("reason").write.parquet((pending / "recovered").path)
         clicks.where(~cleared).write.parquet((pending / "still_refused").path)
     return spark.read.schema(RAW_CLICKS).parquet(f"{output}/recovered")
+
+
+def restore_dump(lines: DataFrame, store: EventStore) -> DataFrame:
+    """Insert the events of numbered text lines, and return the ``line_no`` and ``reason`` of every line left out.
+
+    Events that the store holds already are among those, so a dump can safely be restored twice.
+    """
+    parsed = materialize(parse_lines(lines), "parsed-lines")
+    events = parsed.where("well_formed").drop("well_formed").withColumnRenamed("line_no", "seq")
+    malformed = parsed.where("NOT well_formed").select("line_no", F.lit("malformed").alias("reason"))
+    return malformed.union(store.insert(new_token("restore"), events))

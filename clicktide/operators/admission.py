@@ -11,9 +11,9 @@ from clicktide.operators.dictionaries import ENCODED_FIELDS, TEXT_COLUMNS, Dicti
 from clicktide.schemas import CLICK, EVENT_KEY, MAX_METHOD_LENGTH, REJECTED_CLICKS
 
 # What can be wrong with an encoded click on its own, in the order in which it is reported.
-FAULTS = {
-    **{f"unknown_{field}": f"{field} IS NULL" for field in ENCODED_FIELDS},
-    "null_field": " OR ".join(f"{name} IS NULL" for name in CLICK.names if name not in ENCODED_FIELDS),
+_UNKNOWN_TEXTS = {f"unknown_{field}": f"{field} IS NULL" for field in ENCODED_FIELDS}
+_BROKEN_CONSTRAINTS = {
+    "null_field": " OR ".join(f"{name} IS NULL" for name in CLICK.names),
     "method_too_long": f"length(method) > {MAX_METHOD_LENGTH}",
 }
 
@@ -29,9 +29,13 @@ def encode(clicks: DataFrame, dictionaries: Dictionaries) -> DataFrame:
 
 def screen(clicks: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """Encode clicks, keeping their texts aside, and add the ``reason`` why one is invalid. Needs no shuffle."""
-    cases = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in FAULTS.items())
-    encoded = dictionaries.with_ids(clicks)
-    return encoded.selectExpr(*clicks.columns, *TEXT_COLUMNS.values(), f"CASE {cases} END AS reason")
+    reason = _first_of(_UNKNOWN_TEXTS | _BROKEN_CONSTRAINTS)
+    return dictionaries.with_ids(clicks).selectExpr(*clicks.columns, *TEXT_COLUMNS.values(), reason)
+
+
+def screen_encoded(rows: DataFrame) -> DataFrame:
+    """Like :func:`screen` for rows that hold ids already. These need not be in any dictionary."""
+    return rows.selectExpr("*", _first_of(_BROKEN_CONSTRAINTS))
 
 
 def passed(verdicts: DataFrame) -> DataFrame:
@@ -79,7 +83,8 @@ def settle(screened: DataFrame, contested: DataFrame) -> DataFrame:
 
     Valid clicks travel without their texts, which are most of their bytes and follow from the ids.
     """
-    lean = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in TEXT_COLUMNS.values()}
+    texts = (name for name in screened.columns if name in TEXT_COLUMNS.values())
+    lean = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in texts}
     in_lanes = screened.withColumns(lean | {"lane": F.expr(_LANE)})
     reason = "coalesce(reason, CASE WHEN held THEN 'already_stored' WHEN seq > first_seq THEN 'repeated_key' END)"
     final = (f"{reason} AS reason" if name == "reason" else name for name in screened.columns)
@@ -99,6 +104,11 @@ def refused(verdicts: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     return as_received(verdicts.where("reason IS NOT NULL"), dictionaries)
 
 
+def _first_of(faults: dict[str, str]) -> str:
+    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
+    return f"CASE {cases} END AS reason"
+
+
 def _claims(clicks: DataFrame, held: DataFrame | None, *measures: str) -> DataFrame:
     """One row per event key: ``first_seq``, whether it is ``held``, and further aggregates of its clicks."""
     if held is not None:

@@ -16,8 +16,6 @@ from clicktide.operators.ordering import first_rows
 WINDOW_SECONDS = 60
 LIST_LENGTH = 10
 
-PANELS_SCHEMA = "panel string, place int, label string, counts long"
-
 
 @dataclass(frozen=True)
 class Refresh:

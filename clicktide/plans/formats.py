@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.ipv4 import dotted_quad
 from clicktide.jobs import exploration
+from clicktide.jobs.recovery import restore_dump
 from clicktide.operators import lines, traffic
 from clicktide.plans import sql_parts as sql
-from clicktide.schemas import EVENT_KEY, EVENTS
+from clicktide.schemas import CLICK, EVENT_KEY, EVENTS
+from clicktide.sources.event_store import EventStore
 from clicktide.sources.scratch import scratch_folder
 from clicktide.sources.tables import read_table, table_path
 from clicktide.sources.text import write_dump
@@ -51,6 +53,26 @@ SELECT count(*) FILTER (well_formed) AS counttotal, count(DISTINCT src) AS count
 FROM ({PARSE_EVENT_LINES_SQL})"""
 
 
+def restore_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore a text dump into the event table under its constraints, and report every line that is left out."""
+    store = EventStore(spark, scratch_folder(spark, "events"))
+    store.start_with(read_table(spark, data_dir, "stored_events"))
+    return restore_dump(read_table(spark, data_dir, "event_lines"), store)
+
+
+UNRESTORED_LINES_SQL = f"""
+WITH checked AS (
+    SELECT *, CASE
+        WHEN NOT well_formed THEN 'malformed'
+        WHEN {" OR ".join(f"{name} IS NULL" for name in CLICK.names)} THEN 'null_field'
+        WHEN length(method) > 3 THEN 'method_too_long'
+        WHEN EXISTS (FROM stored_events s WHERE s.ts = p.ts AND s.key = p.key AND s.src = p.src) THEN 'already_stored'
+        END AS fault
+    FROM ({PARSE_EVENT_LINES_SQL}) p)
+SELECT line_no, coalesce(fault, 'repeated_key') AS reason FROM checked
+QUALIFY fault IS NOT NULL OR line_no > min(line_no) OVER (PARTITION BY ts, key, src, fault)"""
+
+
 def write_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the event table as text files for other tools, and return each event's key with its line."""
     events = read_table(spark, data_dir, "stored_events")

@@ -229,8 +229,8 @@ def segmentation_loop(
     """Run the whole application over the feed, from the stored tables on, and return a report per cycle."""
     dictionaries = read_dictionaries(spark, data_dir)
     stored, archived = (read_table(spark, data_dir, name) for name in ("stored_events", "exported_events"))
-    loop = SegmentationLoop(spark, scratch_folder(spark, "loop"), lambda: dictionaries, settings)
-    loop.start_with(stored, archived, current_model(spark, data_dir), SNAPSHOT_TIME)
+    loop = SegmentationLoop(spark, scratch_folder(spark, "loop"), lambda: dictionaries, settings, archived)
+    loop.start_with(stored, current_model(spark, data_dir), SNAPSHOT_TIME)
     # One cycle more than it takes to retrain, so that the new model gets to score clicks.
     loop.replay(_recorded_feed(spark, data_dir, F.col("seq"), at_least=settings.retrain_every + 1))
     return loop.cycles()

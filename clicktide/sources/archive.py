@@ -85,9 +85,6 @@ class Archive:
             self._write(archived, pending, "generation", "shard")
         return self._load(self._root, archived.schema)
 
-    def exists(self) -> bool:
-        return self._root.exists()
-
     def _folder(self, generation: int) -> Location:
         return self._root / f"{_GENERATION_PREFIX}{generation}"
 

@@ -11,13 +11,11 @@ from clicktide.operators.dictionaries import URLS, Dictionaries
 from clicktide.session import cached
 from clicktide.sources.commits import CommitLog, Table
 from clicktide.sources.event_store import Scorer
+from clicktide.sources.results import ACTIONS
 from clicktide.streaming.job import StreamJob
 
 _ACTIVITY = Table("user_activity", "src int, second long, events long")
 _TASTES = Table("segment_tastes", "minute long, cluster long, dest long, clicks long")
-_ACTIONS = Table(
-    "actions", "seq long, src int, cluster long, action string, advert_dest long, advert_url string", journal=True
-)
 
 
 class ClickActions(StreamJob):
@@ -35,14 +33,14 @@ class ClickActions(StreamJob):
         spam_calls: int = actions.SPAM_CALLS,
     ):
         super().__init__(spark, root)
-        self._log = CommitLog(spark, self.root, [_ACTIVITY, _TASTES, _ACTIONS])
+        self._log = CommitLog(spark, self.root, [_ACTIVITY, _TASTES, ACTIONS])
         self._dictionaries = dictionaries
         self._score = score
         self._spam_calls = spam_calls
 
     def actions(self) -> DataFrame:
         """The action taken on every call so far."""
-        return self._log.read(_ACTIONS)
+        return self._log.read(ACTIONS)
 
     def process(self, token: str, batch: DataFrame) -> None:
         if self._log.find(token):
@@ -55,7 +53,7 @@ class ClickActions(StreamJob):
             with self._log.commit(token, replace=True) as draft:
                 activity, tastes = draft.add_all(self._counts_from(start, calls))
                 decided = actions.decide(calls, activity, tastes, self._spam_calls)
-                draft.add(_ACTIONS, dictionaries.with_text(decided, URLS, "advert_dest", "advert_url"))
+                draft.add(ACTIONS, dictionaries.with_text(decided, URLS, "advert_dest", "advert_url"))
 
     def _segmented(self, batch: DataFrame, dictionaries: Dictionaries) -> DataFrame:
         scored = self._score(admission.screen(batch, dictionaries))

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from clicktide.operators import retention, rollups
 from clicktide.operators.lookup import Lookup
-from clicktide.schemas import ARCHIVED_EVENTS, EVENT_KEY, EVENTS
+from clicktide.schemas import ARCHIVED_EVENTS, EVENT_KEY
 from clicktide.sources.archive import Archive
 from clicktide.sources.commits import CommitLog, Table
+from clicktide.sources.results import CAPPED_SUMMARIES, EVENTS
 from clicktide.streaming.job import StreamJob
 
-_HOT = Table("events", EVENTS)
-_SUMMARIES = Table("summaries", "summary string, group_a long, group_b long, counts long, last_ts timestamp")
-
 
 class HotTable(StreamJob):
     """Keeps the ``cap`` newest events of every shard. Each batch replaces the table as a whole."""
@@ -24,31 +22,31 @@ class HotTable(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, cap: int = retention.HOT_ROWS, shards: int = 1):
         super().__init__(spark, root)
-        self._log = CommitLog(spark, self.root, [_HOT, *self._derived])
+        self._log = CommitLog(spark, self.root, [EVENTS, *self._derived])
         self._cap = cap
         self._shards = shards
 
     def events(self) -> DataFrame:
         """The kept events."""
-        return self._log.read(_HOT)
+        return self._log.read(EVENTS)
 
     def process(self, token: str, batch: DataFrame) -> None:
         if self._log.find(token):
             return
         candidates = self.events().unionByName(batch)
         with self._log.commit(token, replace=True) as draft:
-            kept = draft.add(_HOT, retention.newest(candidates, self._cap, self._shards))
+            kept = draft.add(EVENTS, retention.newest(candidates, self._cap, self._shards))
             draft.add_all({table: build(kept) for table, build in self._derived.items()})
 
 
 class CappedRollups(HotTable):
     """A hot table with summaries of just the kept events, so that an eviction lowers them."""
 
-    _derived = {_SUMMARIES: rollups.all_summaries}
+    _derived = {CAPPED_SUMMARIES: rollups.all_summaries}
 
     def summaries(self) -> DataFrame:
         """The per-second counts by user, destination and segment, and the pair summary."""
-        return self._log.read(_SUMMARIES)
+        return self._log.read(CAPPED_SUMMARIES)
 
 
 class ArchivingHotTable(HotTable):

@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.sources.feeds import Replay
+from clicktide.sources.files import Location
 
 
 class StreamJob(ABC):
@@ -51,11 +53,21 @@ class StreamJob(ABC):
             query.stop()
 
     def _start(self, stream: DataFrame, trigger: dict) -> StreamingQuery:
+        checkpoint = Location(self.spark, self.root) / "checkpoint"
+        lineage = _lineage(checkpoint)
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(lambda batch, number: self.process(f"batch-{number}", batch))
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .writeStream.foreachBatch(lambda batch, number: self.process(f"batch-{number}-{lineage}", batch))
+            .option("checkpointLocation", checkpoint.path)
             .outputMode("update")
             .trigger(**trigger)
             .start()
         )
+
+
+def _lineage(checkpoint: Location) -> str:
+    """A name that lives as long as the checkpoint. A new checkpoint reuses batch numbers, but not tokens."""
+    folder = checkpoint / "lineage"
+    if not folder.children():
+        (folder / uuid4().hex[:12]).make_folder()
+    return folder.children()[0]

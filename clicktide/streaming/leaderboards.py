@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.operators.panels import LIST_LENGTH, PANELS_SCHEMA, WINDOW_SECONDS, Refresh, all_panels
+from clicktide.operators.panels import LIST_LENGTH, WINDOW_SECONDS, Refresh, all_panels
 from clicktide.operators.rollups import ROLLUPS, unit_counts
 from clicktide.sources.commits import CommitLog, Table
+from clicktide.sources.results import PANELS
 from clicktide.streaming.job import StreamJob
 
 _COUNTS = {dimension: Table(summary.name, summary.schema) for dimension, summary in ROLLUPS.items()}
-_PANELS = Table("panels", PANELS_SCHEMA)
 
 
 class Leaderboards(StreamJob):
@@ -33,7 +33,7 @@ class Leaderboards(StreamJob):
         length: int = LIST_LENGTH,
     ):
         super().__init__(spark, root)
-        self._log = CommitLog(spark, self.root, [*_COUNTS.values(), _PANELS])
+        self._log = CommitLog(spark, self.root, [*_COUNTS.values(), PANELS])
         self._dests = dests
         self._clock = clock
         self._seconds = seconds
@@ -41,7 +41,7 @@ class Leaderboards(StreamJob):
 
     def panels(self) -> DataFrame:
         """The panels of the latest refresh."""
-        return self._log.read(_PANELS)
+        return self._log.read(PANELS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("ts", *ROLLUPS)
@@ -69,4 +69,4 @@ class Leaderboards(StreamJob):
             counts[_COUNTS[dimension]] = summary.merge(still_visible.union(unit_counts(recent, dimension)))
         with self._log.commit(token, replace=True) as draft:
             written = dict(zip(ROLLUPS, draft.add_all(counts), strict=True))
-            draft.add(_PANELS, all_panels(written, self._dests(), view))
+            draft.add(PANELS, all_panels(written, self._dests(), view))

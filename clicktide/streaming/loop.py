@@ -3,37 +3,38 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import from_micros, instant
-from clicktide.jobs.training import retrain_from_archive
+from clicktide.jobs.training import ArchiveRetraining
 from clicktide.operators.dictionaries import Dictionaries
 from clicktide.operators.retention import HISTORY_SECONDS, absent_from
+from clicktide.schemas import ARCHIVED_EVENTS
 from clicktide.segmentation.kmeans import Trainer
 from clicktide.segmentation.model import Model
-from clicktide.session import run_together
+from clicktide.session import local_frame, run_together
 from clicktide.sources.archive import Archive
 from clicktide.sources.commits import CommitLog, Table
 from clicktide.sources.event_store import EventStore
 from clicktide.sources.model_store import ModelStore
+from clicktide.sources.results import CYCLES
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.leaderboards import Leaderboards
 
 _START = "start"
 _ORIGIN = Table("origin", "generation long", journal=True)
-_CYCLES = Table(
-    "cycles",
-    "cycle_no long, clock timestamp, calls long, accepted long, scored_with_load long, generation long, "
-    "hot_events long, retrained boolean, top_user string, top_url string",
-    journal=True,
-)
 
 
 @dataclass(frozen=True)
 class LoopSettings:
-    """How long events stay in the operational table, and after how many cycles the model is fitted anew."""
+    """How long events stay in the operational table, and after how many cycles the model is fitted anew.
+
+    Ingest waits while the model is fitted. For a large archive set ``retrain_every`` to 0 and retrain in a job
+    of its own: the loop takes up whatever is published to its model store.
+    """
 
     history_seconds: int = HISTORY_SECONDS
     retrain_every: int = 60
@@ -47,6 +48,8 @@ class SegmentationLoop(StreamJob):
     events out, refreshes the dashboard and, when it is due, retrains on the archive and publishes the model
     that the next cycle scores with. Each step is recorded under the batch's token, so a restarted cycle does
     just the steps that were left. The feed's arrival times are the clock.
+
+    ``earlier`` is an archive from before the loop. It is read where it lies and counts in every retraining.
     """
 
     def __init__(
@@ -55,43 +58,38 @@ class SegmentationLoop(StreamJob):
         root: str,
         dictionaries: Callable[[], Dictionaries],
         settings: LoopSettings = LoopSettings(),
+        earlier: DataFrame | None = None,
     ):
         super().__init__(spark, root)
         self.events = EventStore(spark, f"{self.root}/events")
         self.archive = Archive(spark, f"{self.root}/archive", "parquet")
         self.models = ModelStore(spark, f"{self.root}/models")
         self.dashboard = Leaderboards(spark, f"{self.root}/dashboard", lambda: dictionaries().dests)
-        self._log = CommitLog(spark, f"{self.root}/cycles", [_ORIGIN, _CYCLES])
+        self._log = CommitLog(spark, f"{self.root}/cycles", [_ORIGIN, CYCLES])
         self._dictionaries = dictionaries
         self._settings = settings
+        self._earlier = local_frame(spark, [], ARCHIVED_EVENTS) if earlier is None else earlier
 
     def cycles(self) -> DataFrame:
         """One row per finished cycle, with what it took in, kept and showed."""
-        return self._log.read(_CYCLES)
+        return self._log.read(CYCLES)
 
-    def start_with(self, stored: DataFrame, archived: DataFrame, model: Model, clock: datetime) -> None:
-        """Take over an existing event table, archive and model at ``clock``. Does nothing the second time.
+    def start_with(self, stored: DataFrame, model: Model, clock: datetime) -> None:
+        """Take over an existing event table and model at ``clock``. Does nothing the second time.
 
-        Stored events that the archive lacks are exported now, so from here on every stored event is archived.
+        Stored events that the earlier archive lacks are exported now, so from here on every one is archived.
         """
         if self._log.head():
             return
-        [(last,)] = archived.agg(F.coalesce(F.max("generation"), F.lit(0))).collect()
-
-        def take_over_archive() -> None:
-            if not self.archive.exists():
-                self.archive.create(archived)
-            self.archive.export(absent_from(stored, archived), last + 1)
-
+        generation = self._last_earlier_generation() + 1
         steps = (
-            take_over_archive,
+            lambda: self.archive.export(absent_from(stored, self._earlier), generation),
             lambda: self.events.start_with(stored),
             lambda: self.models.replace(model, _START, clock),
             lambda: self.dashboard.refresh(_START, stored, clock),
         )
         run_together(self.spark, steps)
-        with self._log.commit(_START) as draft:
-            draft.add(_ORIGIN, self.spark.range(last + 1, last + 2, numPartitions=1).toDF("generation"))
+        self._record_origin(generation)
 
     def process(self, token: str, batch: DataFrame) -> None:
         if self._log.find(token):
@@ -100,9 +98,11 @@ class SegmentationLoop(StreamJob):
         if not calls:
             return
         clock = from_micros(arrival)
-        cycle_no = self._log.head() + (0 if self._log.find(_START) else 1)
-        generation = self._origin() + cycle_no
-        retrain = cycle_no % self._settings.retrain_every == 0
+        if not self._log.head():
+            self._record_origin(max([self._last_earlier_generation(), *self.archive.generations()]))
+        cycle_no = self._log.head()
+        generation = self._origin + cycle_no
+        retrain = self._settings.retrain_every > 0 and cycle_no % self._settings.retrain_every == 0
 
         self.events.ingest(token, batch, self._dictionaries(), self.models.score_with_live)
         accepted = self.events.added_by(token)
@@ -121,16 +121,23 @@ class SegmentationLoop(StreamJob):
             | {"clock": instant(clock), "retrained": F.lit(retrain)}
         )
         with self._log.commit(token) as draft:
-            draft.add(_CYCLES, report)
+            draft.add(CYCLES, report)
+
+    def _last_earlier_generation(self) -> int:
+        return self._earlier.agg(F.max("generation")).first()[0] or 0
+
+    def _record_origin(self, generation: int) -> None:
+        with self._log.commit(_START) as draft:
+            draft.add(_ORIGIN, local_frame(self.spark, [(generation,)], _ORIGIN.schema))
 
+    @cached_property
     def _origin(self) -> int:
         """The last generation from before the first cycle."""
-        origin = self._log.read(_ORIGIN).first()
-        return origin.generation if origin else 0
+        return self._log.read(_ORIGIN).first().generation
 
     def _retrain(self, token: str, clock: datetime) -> None:
-        work_dir, trainer = f"{self.root}/training", self._settings.trainer
-        retrain_from_archive(self.spark, self.archive, self.models, work_dir, trainer, token=token, at=clock)
+        job = ArchiveRetraining(self.spark, self.archive, self.models, f"{self.root}/training", self._settings.trainer)
+        job.run(earlier=self._earlier, token=token, at=clock)
 
     def _observations(self, accepted: DataFrame) -> DataFrame:
         leaders = self.dashboard.panels().where(F.col("place") == 1)

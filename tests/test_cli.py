@@ -3,6 +3,7 @@
 import pytest
 
 from clicktide.cli import main
+from clicktide.operators.rollups import per_pair
 from clicktide.plans import browsing, formats
 from clicktide.segmentation.kmeans import Trainer
 from clicktide.segmentation.model import Centre
@@ -57,6 +58,14 @@ def test_the_dashboard_runs_on_plain_tables(spark, small_dir, tmp_path, capsys):
     assert "|clusters" in shown
 
 
+def test_the_loop_starts_from_nothing_and_other_jobs_follow_its_archive(spark, small_dir, tmp_path):
+    run("loop", table_path(small_dir, "raw_clicks"), small_dir, tmp_path / "site", "--retrain-every", 0)
+    run("stream-summaries", tmp_path / "site" / "archive", tmp_path / "summaries")
+    run("read", tmp_path / "summaries", "events_sessions", "--target", tmp_path / "pairs")
+    assert_same(spark.read.parquet(f"{tmp_path}/pairs"), per_pair(Archive(spark, tmp_path / "site" / "archive").read()))
+    assert ModelStore(spark, tmp_path / "site" / "models").live() == ()
+
+
 def test_a_dump_can_be_explored(spark, small_dir, tmp_path, capsys, caplog):
     run("dump", table_path(small_dir, "stored_events"), tmp_path / "dump")
     written = [line for path in (tmp_path / "dump").glob("*.txt") for line in path.read_text().splitlines()]
@@ -68,6 +77,13 @@ def test_a_dump_can_be_explored(spark, small_dir, tmp_path, capsys, caplog):
     assert "ts: timestamp" in caplog.text
 
 
+def test_a_dump_can_be_restored_twice(spark, awkward_dir, tmp_path):
+    run("dump", table_path(awkward_dir, "stored_events"), tmp_path / "dump")
+    for _ in range(2):
+        run("restore", tmp_path / "dump", tmp_path / "store")
+    assert_same(EventStore(spark, tmp_path / "store").events(), read_table(spark, awkward_dir, "stored_events"))
+
+
 def test_events_come_back_from_a_database_unchanged(spark, small_dir, tmp_path):
     url = default_url(spark)
     run("export-to-warehouse", table_path(small_dir, "stored_events"), url, "clicks")

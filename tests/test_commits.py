@@ -77,6 +77,7 @@ def test_only_rows_written_in_the_same_run_are_ever_removed(spark, tmp_path):
         add(spark, later_run, number, replace=True)
 
     assert sorted(path.parent.name[-1] for path in tmp_path.glob("*/numbers")) == ["1", "3"]
+    assert later_run.unused_folders() == [f"{tmp_path}/commit-000000001/{name}" for name in ("numbers", "total")]
     assert numbers(later_run, NUMBERS) == [3]
     assert numbers(later_run, JOURNAL) == [1, 2, 3]
 

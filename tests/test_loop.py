@@ -29,8 +29,8 @@ def loop(spark, awkward_dir, tmp_path_factory) -> SegmentationLoop:
     )
 
     def started() -> SegmentationLoop:
-        job = SegmentationLoop(spark, folder / "job", lambda: dictionaries, LoopSettings(retrain_every=2))
-        job.start_with(stored, archived, current_model(spark, awkward_dir), NOON)
+        job = SegmentationLoop(spark, folder / "job", lambda: dictionaries, LoopSettings(retrain_every=2), archived)
+        job.start_with(stored, current_model(spark, awkward_dir), NOON)
         return job
 
     with stop_at_commit("cycles"):
@@ -50,7 +50,7 @@ def test_stops_do_not_change_the_outcome(spark, awkward_dir, loop):
 
 
 def test_every_event_reaches_the_archive_once(awkward_dir, loop):
-    added = loop.archive.read().where("generation > 10").select(*EVENT_KEY)
+    added = loop.archive.read().select(*EVENT_KEY)
     statement = f"""
         WITH {sql.ADMISSION}
         SELECT ts, key, src FROM stored_events ANTI JOIN exported_events USING (ts, key, src)
@@ -68,12 +68,13 @@ def test_the_dashboard_shows_the_last_minute(awkward_dir, loop):
     assert_matches_sql(loop.dashboard.panels().where("panel <> 'clusters'"), awkward_dir, statement)
 
 
-def test_the_retrained_model_scores_the_next_cycle(loop):
+def test_the_retrained_model_scores_the_next_cycle(spark, awkward_dir, loop):
     cycles = rows(loop.cycles(), "cycle_no", "scored_with_load", "retrained")
     assert cycles == [(1, 1, False), (2, 1, True), (3, 2, False)]
     centres = np.array([centre.point for centre in loop.models.live()])
     [(last,)] = rows(loop.cycles().agg(F.max("generation")))
-    brute.assert_good_fit(brute.features(loop.archive.read().where(F.col("generation") < last)), centres)
+    history = read_table(spark, awkward_dir, "exported_events").union(loop.archive.read())
+    brute.assert_good_fit(brute.features(history.where(F.col("generation") < last)), centres)
 
     scored = np.array(rows(loop.archive.read(last), "cluster", *FEATURES))
     assert (scored[:, 0] == brute.nearest(scored[:, 1:], centres)).all()

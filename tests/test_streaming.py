@@ -100,6 +100,16 @@ def test_a_running_ingest_takes_up_a_new_model_and_relabels_nothing(spark, tmp_p
     assert rows(job.store.replies(), "seq", "decision") == [(1, -1), (2, 6)]
 
 
+def test_a_lost_checkpoint_does_not_make_ingest_skip_new_clicks(spark, tmp_path):
+    models, dictionaries = ModelStore(spark, tmp_path / "models"), small_dictionaries(spark)
+    job = Ingest(spark, tmp_path / "job", lambda: dictionaries, models.score_with_live)
+    for seq in (1, 2):
+        frame(spark, [click(seq)], schemas.RAW_CLICKS).write.parquet(f"{tmp_path}/feed/{seq}")
+        job.run(stream_files(spark, tmp_path / "feed", schemas.RAW_CLICKS))
+        (tmp_path / "job" / "checkpoint").rename(tmp_path / f"lost-checkpoint-{seq}")
+    assert rows(job.store.events(), "key") == [(1,), (2,)]
+
+
 def test_summaries(spark, awkward_dir, run_with_stops):
     exact, estimated = [*rollups.ROLLUPS.values(), rollups.PAIRS], sketches.AUDIENCE_BY_MINUTE
     job = run_with_stops(lambda root: Summaries(spark, root, [*exact, estimated]), "stored_events")

@@ -182,7 +182,7 @@ def test_retraining_from_the_archive_uses_all_history_or_only_the_news(spark, tm
     archive, models = Archive(spark, tmp_path / "archive"), ModelStore(spark, tmp_path / "models")
 
     def live_sources(**options):
-        jobs.retrain_from_archive(spark, archive, models, f"{tmp_path}/work", **options)
+        jobs.ArchiveRetraining(spark, archive, models, f"{tmp_path}/work").run(**options)
         return [centre.src for centre in models.live()]
 
     assert live_sources() == []
