@@ -65,7 +65,8 @@ def running(
     """Add, for each of ``values``, its sum or maximum over all rows up to this one.
 
     ``block`` cuts the order into stretches that fit one task and must not fall as the order rises. Blocks
-    are scanned in parallel, each starting from a carried row that stands for all blocks before it.
+    are scanned in parallel, each starting from a carried row that stands for all blocks before it. Only
+    the block totals, one row per block, meet in a single task.
     """
     own = rows.withColumns({**values, "_block": block, "_own": F.lit(True)})
     totals = own.groupBy("_block").agg(*(aggregate(name).alias(name) for name in values))

@@ -43,7 +43,7 @@ def top_dests(by_dest: DataFrame, dests: DataFrame, refresh: Refresh) -> DataFra
 
 
 def segment_distribution(by_segment: DataFrame, refresh: Refresh) -> DataFrame:
-    """The events of every active segment, in id order."""
+    """The events of every active segment, in id order. Only one row per segment reaches the numbering."""
     place = F.row_number().over(Window.orderBy("cluster"))
     return _totals(by_segment, "cluster", refresh).select(place.alias("place"), "cluster", "counts")
 

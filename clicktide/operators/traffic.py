@@ -55,6 +55,7 @@ def by_address_range(events: DataFrame, ranges: DataFrame) -> DataFrame:
     visits = events.select(to_unsigned(F.col("src")).alias("address"), F.lit(1).alias("hits"))
     addresses = visits.union(edges.select("address", F.lit(0))).groupBy("address").agg(F.sum("hits").alias("hits"))
     amounts = {"events": F.col("hits"), "users": (F.col("hits") > 0).cast("long")}
+    # The address space bounds both the number of blocks and their size, at 65,536 each.
     totals = running(addresses, F.sum, amounts, ["address"], block=F.shiftright("address", 16))
     return (
         edges.join(totals, "address")

@@ -4,6 +4,8 @@ Jobs whose result does not depend on arrival order stream the table's files in p
 table played back in the order that they need.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from clicktide.operators.panels import Refresh
 from clicktide.plans import sql_parts as sql
 from clicktide.plans.inputs import SNAPSHOT_TIME, current_model, current_scorer, read_dictionaries
 from clicktide.schemas import EVENTS
-from clicktide.session import settings_in_force
+from clicktide.session import run_together, settings_in_force
 from clicktide.sources.archive import Archive
 from clicktide.sources.feeds import MIN_REPLAY_BATCHES, Replay, even_spans, stream_files
 from clicktide.sources.model_store import ModelStore
@@ -34,8 +36,10 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionaries = read_dictionaries(spark, data_dir)
     score = current_scorer(spark, data_dir)
     job = Ingest(spark, scratch_folder(spark, "ingest"), lambda: dictionaries, score)
-    job.store.start_with(read_table(spark, data_dir, "stored_events"))
-    job.replay(_recorded_feed(spark, data_dir, F.col("seq")))
+    record_feed = partial(_recorded_feed, spark, data_dir, F.col("seq"))
+    fill_table = partial(job.store.start_with, read_table(spark, data_dir, "stored_events"))
+    feed, _ = run_together(spark, [record_feed, fill_table])
+    job.replay(feed)
     return job.store.replies()
 
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -31,9 +32,11 @@ def default_url(spark: SparkSession) -> str:
         return url
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-    folder = scratch_folder(spark, "database").removeprefix("file:")
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/data;create=true"
+    folder = urlparse(scratch_folder(spark, "database"))
+    if folder.scheme not in ("", "file"):
+        return f"jdbc:derby:memory:{folder.path};create=true"
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder.path}/derby.log")
+    return f"jdbc:derby:{folder.path}/data;create=true"
 
 
 class _DatabaseTable:

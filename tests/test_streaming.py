@@ -44,11 +44,13 @@ from tests.support import (
 
 
 @pytest.fixture
-def run_with_stops(spark, awkward_dir, tmp_path):
+def run_with_stops(spark, awkward_dir, tmp_path, monkeypatch):
     """Feed a table to a job in two uneven batches, with a new instance of the job after every stop.
 
     The first batch is replayed after it was committed, and the second is first stopped just before its commit.
+    The second commit also folds the first into itself.
     """
+    monkeypatch.setattr("clicktide.sources.commits.FOLD_SPANS", (2,))
 
     def run[Job: StreamJob](build: Callable[[Path], Job], table: str, order: str | None = None) -> Job:
         records = pq.read_table(table_path(awkward_dir, table))
