@@ -1,4 +1,4 @@
-"""Narrowing a long history to the times that another table touches, before the two are joined by key."""
+"""Narrowing a long history to what a smaller table could match, before the two are shuffled by event key."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -7,38 +7,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import EPOCH, MINUTE, time_slot
+from clicktide.schemas import EVENT_KEY
 
 MAX_MINUTES = 10_000
 
+# One eight-byte hash per row is broadcast, so this bounds the broadcast at a few dozen megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
+_WORTHWHILE_RATIO = 4
+
 
 @dataclass(frozen=True)
 class Overlap:
-    """The minutes since the epoch in which a table has rows, or None if there are too many to list."""
+    """A table with its rows per minute since the epoch, or None for these if there are too many minutes."""
 
-    minutes: tuple[int, ...] | None
+    table: DataFrame
+    rows_per_minute: dict[int, int] | None
 
     @classmethod
-    def of(cls, rows: DataFrame, max_minutes: int = MAX_MINUTES) -> "Overlap":
-        """Scan the ``ts`` column of ``rows``."""
-        distinct = rows.where(F.col("ts").isNotNull()).select(time_slot("ts", MINUTE)).distinct()
-        minutes = sorted(minute for (minute,) in distinct.limit(max_minutes + 1).collect())
-        return cls(tuple(minutes) if len(minutes) <= max_minutes else None)
+    def of(cls, table: DataFrame, max_minutes: int = MAX_MINUTES) -> "Overlap":
+        """Scan the table's ``ts`` column."""
+        counts = table.where("ts IS NOT NULL").groupBy(time_slot("ts", MINUTE)).count()
+        found = dict(counts.limit(max_minutes + 1).collect())
+        return cls(table, found if len(found) <= max_minutes else None)
 
     @property
     def days(self) -> set[date] | None:
-        """The UTC days of those minutes, or None if any day may be touched."""
-        if self.minutes is None:
+        """The UTC days that the table touches, or None if it may touch any."""
+        if self.rows_per_minute is None:
             return None
         try:
-            return {(EPOCH + timedelta(minutes=minute)).date() for minute in self.minutes}
+            return {(EPOCH + timedelta(minutes=minute)).date() for minute in self.rows_per_minute}
         except OverflowError:
             return None
 
     def restrict(self, history: DataFrame) -> DataFrame:
-        """Leave out the rows of ``history`` that cannot share a ``ts`` with the table."""
-        if self.minutes is None:
+        """Leave out the rows of ``history`` from minutes that the table does not touch."""
+        if self.rows_per_minute is None:
             return history
-        if not self.minutes:
+        if not self.rows_per_minute:
             return history.limit(0)
-        listed = ", ".join(f"{minute}L" for minute in self.minutes)
+        listed = ", ".join(f"{minute}L" for minute in sorted(self.rows_per_minute))
         return history.withColumn("_minute", time_slot("ts", MINUTE)).where(f"_minute IN ({listed})").drop("_minute")
+
+    def restrict_closely(self, history: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+        """Like :meth:`restrict`, but by key hash where the table is small and the history several times larger.
+
+        A few late clicks make a batch touch nearly every recent minute. This keeps its shuffle as small as
+        the batch however much history there is.
+        """
+        nearby = self.restrict(history)
+        rows = sum((self.rows_per_minute or {}).values())
+        if not 0 < rows <= max_keys or history.count() < _WORTHWHILE_RATIO * rows:
+            return nearby
+        key_hash = F.xxhash64(*EVENT_KEY)
+        hashes = F.broadcast(self.table.select(key_hash.alias("_hash")))
+        return nearby.join(hashes, key_hash == F.col("_hash"), "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import instant
 from clicktide.operators.ordering import first_rows_per_group, values_at_ranks
 from clicktide.operators.overlap import Overlap
+from clicktide.operators.panels import Refresh
 from clicktide.schemas import EVENT_KEY
 
 HOT_ROWS = 10_000
@@ -44,6 +45,18 @@ def retain_latest(events: DataFrame, cap: int = HOT_ROWS, shards: int = 1) -> Da
     return newest(recent, cap, shards).select(shard_of(shards), "*")
 
 
+def cap_coverage(events: DataFrame, refresh: Refresh, cap: int = HOT_ROWS, shards: int = 1) -> DataFrame:
+    """Per shard, how many of the events in the dashboard's window a cap keeps, and how far back it reaches.
+
+    Eviction lowers counts that are taken from the capped table, so a ``coverage`` below 1 means undercounting.
+    """
+    wanted = refresh.window(events, "ts").groupBy(shard_of(shards)).agg(F.count("*").alias("window_events"))
+    kept = retain_latest(events, cap, shards).groupBy("shard")
+    reach = kept.agg(F.count("*").alias("kept_events"), F.min("ts").alias("oldest_kept_ts"))
+    coverage = F.least(F.col("kept_events") / F.col("window_events"), F.lit(1.0))
+    return reach.join(wanted, "shard", "left").withColumn("coverage", coverage).fillna({"window_events": 0})
+
+
 def absent_from(events: DataFrame, others: DataFrame) -> DataFrame:
     """The events whose key does not occur in ``others``, which may be far larger and hold repeats."""
     keys = Overlap.of(events).restrict(others.select(*EVENT_KEY)).distinct()

@@ -13,10 +13,11 @@ from clicktide.schemas import EVENTS
 
 @dataclass(frozen=True, eq=False)
 class Summary:
-    """How to summarise events, and which aggregate merges each measure of several partial summaries."""
+    """How to summarise some columns of events, and which aggregate merges each measure of several partial summaries."""
 
     name: str
     schema: str
+    inputs: tuple[str, ...]
     build: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
     measures: Mapping[str, Callable[[str], Column]]
@@ -47,6 +48,7 @@ def _per_second_summary(name: str, dimension: str) -> Summary:
     return Summary(
         name=name,
         schema=f"second_ts timestamp, {dimension} {EVENTS[dimension].dataType.simpleString()}, count_values long",
+        inputs=("ts", dimension),
         build=partial(per_second, dimension=dimension),
         keys=("second_ts", dimension),
         measures={"count_values": F.sum},
@@ -62,6 +64,7 @@ ROLLUPS = {
 PAIRS = Summary(
     name="events_sessions",
     schema="src int, dest long, counts long, last_ts timestamp",
+    inputs=("ts", "src", "dest"),
     build=per_pair,
     keys=("src", "dest"),
     measures={"counts": F.sum, "last_ts": F.max},

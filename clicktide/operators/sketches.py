@@ -29,6 +29,7 @@ def _audience() -> tuple[Column, Column]:
 AUDIENCE_BY_GENERATION = Summary(
     name="audience_by_generation",
     schema="generation long, dest long, events long, sketch binary",
+    inputs=("generation", "dest", "src"),
     build=lambda archived: archived.groupBy("generation", "dest").agg(*_audience()),
     keys=("generation", "dest"),
     measures=_MERGED,
@@ -37,6 +38,7 @@ AUDIENCE_BY_GENERATION = Summary(
 AUDIENCE_BY_MINUTE = Summary(
     name="audience_by_minute",
     schema="minute_ts timestamp, cluster long, events long, sketch binary",
+    inputs=("ts", "cluster", "src"),
     build=lambda events: events.groupBy(
         slot_start("ts", MINUTE).alias("minute_ts"), decision().alias("cluster")
     ).agg(*_audience()),

@@ -19,9 +19,10 @@ class Summaries(StreamJob):
     def __init__(self, spark: SparkSession, root: str, summaries: Sequence[Summary]):
         super().__init__(spark, root)
         self.store = SummaryStore(spark, self.root, summaries)
+        self._inputs = sorted({name for summary in summaries for name in summary.inputs})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("ts", "src", "dest", "cluster")
+        return stream.select(*self._inputs)
 
     def process(self, token: str, batch: DataFrame) -> None:
         self.store.merge(token, batch)

@@ -52,6 +52,13 @@ def test_overlap_keeps_the_touched_minutes_or_else_everything(spark):
     assert_same(too_scattered.restrict(history), history)
 
 
+def test_a_small_batch_meets_only_its_own_keys_of_a_long_history(spark):
+    history = frame(spark, [event(key=key) for key in range(100)])
+    overlap = Overlap.of(frame(spark, [event(key=key) for key in (7, 7, None, 200)]))
+    assert rows(overlap.restrict_closely(history), "key") == [(7,)]
+    assert_same(overlap.restrict_closely(history, max_keys=3), history)
+
+
 def test_sql_arguments_are_values_and_never_code(spark):
     # A made-up injection attempt.
     hostile = "x' OR '1'='1"

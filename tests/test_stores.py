@@ -47,6 +47,13 @@ def test_ingest_stores_each_event_once_through_stops_and_reruns(spark, tmp_path)
     assert rows(store.events(), "key", "cluster") == [(1, 4), (2, 9)]
 
 
+def test_a_small_batch_is_checked_against_a_large_store(spark, tmp_path):
+    store = EventStore(spark, tmp_path)
+    store.start_with(frame(spark, [event(key=key, ts=at(-86_400 * (key % 2))) for key in range(200)]))
+    ingest(spark, store, "small", [click(1, ts=at(-86_400)), click(2), click(3)])
+    assert rows(store.replies(), "seq", "accepted") == [(1, False), (2, False), (3, True)]
+
+
 def test_expiry_deletes_only_archived_events_and_still_refuses_their_resends(spark, tmp_path):
     archived, unarchived, young = event(key=1, ts=at(-181)), event(key=2, ts=at(-181)), event(key=3, ts=at(-180))
     store = EventStore(spark, tmp_path, grace=0)
