@@ -14,7 +14,7 @@ from clicktide.operators.panels import Refresh
 from clicktide.plans import sql_parts as sql
 from clicktide.plans.inputs import SNAPSHOT_TIME, current_model, current_scorer, read_dictionaries
 from clicktide.schemas import EVENTS
-from clicktide.session import run_together, settings_in_force
+from clicktide.session import run_together
 from clicktide.sources.archive import Archive
 from clicktide.sources.feeds import MIN_REPLAY_BATCHES, Replay, even_spans, stream_files
 from clicktide.sources.model_store import ModelStore
@@ -173,12 +173,9 @@ WHERE src IS NOT NULL AND key IS NOT NULL AND epoch_us(received_at) - epoch_us(t
 
 def stream_feed_faults(spark: SparkSession, data_dir: str, interval_seconds: int = 5) -> DataFrame:
     """A live count of calls per interval of arrival and kind of fault, for alerting on a broken sender."""
-    root = scratch_folder(spark, "faults")
-    job = WatermarkedCounts(spark, root, "received_at", "reason", interval_seconds, "1 minute")
+    job = WatermarkedCounts(spark, scratch_folder(spark, "faults"), "received_at", "reason", interval_seconds)
     feed = _recorded_feed(spark, data_dir, F.unix_micros("received_at"))
-    # The state is a few counts per open interval, so every further partition would only add checkpoint files.
-    with settings_in_force(spark, {"spark.sql.shuffle.partitions": "4"}):
-        job.replay(feed, admission.screen(feed.stream, read_dictionaries(spark, data_dir)))
+    job.replay(feed, admission.screen(feed.stream, read_dictionaries(spark, data_dir)))
     return job.counts().toDF("interval_ts", "fault", "calls")
 
 

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktide.session import settings_in_force
 from clicktide.sources.feeds import Replay
 from clicktide.sources.files import Location
 
@@ -21,6 +22,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        # Session settings that apply to this job's query alone.
+        self.query_settings: dict[str, str] = {}
 
     @abstractmethod
     def process(self, token: str, batch: DataFrame) -> None:
@@ -55,14 +58,15 @@ class StreamJob(ABC):
     def _start(self, stream: DataFrame, trigger: dict) -> StreamingQuery:
         checkpoint = Location(self.spark, self.root) / "checkpoint"
         lineage = _lineage(checkpoint)
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(lambda batch, number: self.process(f"batch-{number}-{lineage}", batch))
             .option("checkpointLocation", checkpoint.path)
             .outputMode("update")
             .trigger(**trigger)
-            .start()
         )
+        with settings_in_force(stream.sparkSession, self.query_settings):
+            return writer.start()
 
 
 def _lineage(checkpoint: Location) -> str:

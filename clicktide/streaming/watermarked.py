@@ -20,15 +20,27 @@ class WatermarkedCounts(StreamJob):
 
     A slot is forgotten once the stream has moved ``patience`` past it, and rows that come later than that
     are dropped. Where every row must count, use :class:`clicktide.streaming.summaries.Summaries`.
+
+    Every state partition writes checkpoint files in each batch, so ask for more only if there are many labels.
     """
 
-    def __init__(self, spark: SparkSession, root: str, time_column: str, label: str, seconds: int, patience: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        time_column: str,
+        label: str,
+        seconds: int,
+        patience: str = "1 minute",
+        state_partitions: int = 4,
+    ):
         super().__init__(spark, root)
         self._log = CommitLog(spark, self.root, [_COUNTS])
         self._time_column = time_column
         self._label = label
         self._seconds = seconds
         self._patience = patience
+        self.query_settings["spark.sql.shuffle.partitions"] = str(state_partitions)
 
     def counts(self) -> DataFrame:
         """The ``counts`` per ``slot_ts`` and ``label`` so far."""

@@ -123,7 +123,7 @@ def test_summaries(spark, awkward_dir, run_with_stops):
 
 def test_watermarked_counts(spark, awkward_dir, run_with_stops):
     job = run_with_stops(
-        lambda root: WatermarkedCounts(spark, root, "received_at", "method", 60, "1 minute"), "raw_clicks", "seq"
+        lambda root: WatermarkedCounts(spark, root, "received_at", "method", 60), "raw_clicks", "seq"
     )
     statement = "SELECT received_at AS slot_ts, method AS label, count(*) AS counts FROM raw_clicks GROUP BY ALL"
     assert_matches_sql(job.counts(), awkward_dir, statement)
