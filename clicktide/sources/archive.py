@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from clicktide.operators.retention import absent_from, shard_of
 from clicktide.schemas import ARCHIVED_EVENTS, EVENTS
 from clicktide.session import local_frame
+from clicktide.sources.feeds import file_reader
 from clicktide.sources.files import Location, appearing_at_once
 
 SHARDS = 4
@@ -54,13 +55,12 @@ class Archive:
         return self._load(folder, ARCHIVED_EVENTS)
 
     def read_stream(self) -> DataFrame:
-        """The archive as a stream that yields every file once."""
-        reader = self._spark.readStream.format(self._format).schema(EVENTS).option("recursiveFileLookup", True)
+        """The archive as a stream that yields every file once. Folders may also be named by their bare numbers."""
         # Spark fixes folder columns when a stream starts, which fails for an archive that is still empty.
-        folders = r"/generation=(-?[0-9]+)/shard=(-?[0-9]+)/[^/]+$"
+        folders = r"/(?:generation=)?(-?[0-9]+)/(?:shard=)?(-?[0-9]+)/[^/]+$"
         generation, shard = (F.regexp_extract("_metadata.file_path", folders, group) for group in (1, 2))
-        files = reader.load(self._root.make_folder().path)
-        return files.select(generation.cast("long").alias("generation"), shard.cast("int").alias("shard"), "*")
+        files = file_reader(self._spark, EVENTS).load(self._root.make_folder().path, self._format)
+        return files.select(generation.try_cast("long").alias("generation"), shard.try_cast("int").alias("shard"), "*")
 
     def export(self, events: DataFrame, generation: int, shards: int = SHARDS) -> None:
         """Archive events as one generation, which appears as a whole.

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from clicktide.sources.files import Location
@@ -15,16 +16,27 @@ MIN_REPLAY_BATCHES = 2
 REPLAY_BATCH_ROWS = 1_000_000_000
 
 
+def file_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A stream reader for all files below a folder, however old.
+
+    By default Spark silently skips a file that turns up with a date over a week before the newest it has seen.
+    """
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet files at a path, oldest first, in batches of about ``batch_bytes`` at most."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """Stream a Parquet file or folder, oldest files first, in batches of about ``batch_bytes`` at most."""
+    location = Location(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(location.path)
+    reader = file_reader(spark, schema)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # As a pattern, the path may name a single file or a folder that does not exist yet.
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    # A file stream accepts a single file only if it is named by a pattern.
+    name = location.path.rpartition("/")[2]
+    return reader.parquet(location.sibling(f"{{{name}}}").path)
 
 
 def even_spans(rows: DataFrame, position: Column, at_least: int = MIN_REPLAY_BATCHES) -> Column:

@@ -1,5 +1,8 @@
 """The archive, the harvest from it, and the database export and scan."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import functions as F
@@ -55,6 +58,26 @@ def test_every_file_is_harvested_once(spark, tmp_path, events, file_format):
     assert_same(training_set.read(), first.withColumn("run_no", F.lit(2)).union(second.withColumn("run_no", F.lit(3))))
 
 
+def test_files_that_arrive_with_an_old_date_are_still_harvested(spark, tmp_path, events):
+    archive, training_set = Archive(spark, tmp_path / "archive"), TrainingSet(spark, tmp_path / "set")
+    for generation, days_old in ((1, 0), (2, 400)):
+        archive.export(events, generation)
+        for path in tmp_path.glob(f"archive/generation={generation}/*/part-*"):
+            os.utime(path, (0, time.time() - days_old * 86_400))
+        training_set.harvest(archive)
+    assert training_set.read().count() == 2 * events.count()
+
+
+def test_avro_files_of_another_exporter_are_harvested(spark, tmp_path, events):
+    narrow = events.where("dest < 100")
+    foreign = narrow.select(*(F.col(name).cast("int").alias(name.upper()) for name in FEATURES))
+    foreign.write.format("org.apache.spark.sql.avro.AvroFileFormat").save(f"{tmp_path}/archive/17/3")
+
+    archive, training_set = Archive(spark, tmp_path / "archive", "avro"), TrainingSet(spark, tmp_path / "set")
+    training_set.harvest(archive)
+    assert_same(training_set.read().drop("run_no"), narrow.select(*FEATURES))
+
+
 def test_a_scan_returns_every_event_once_for_any_number_of_slices(spark, events):
     url = default_url(spark)
     EventDatabase(spark, url, "clicks").export(events)

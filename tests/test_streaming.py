@@ -112,6 +112,11 @@ def test_a_lost_checkpoint_does_not_make_ingest_skip_new_clicks(spark, tmp_path)
     assert rows(job.store.events(), "key") == [(1,), (2,)]
 
 
+def test_a_mistyped_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_files(spark, tmp_path / "no-such-feed", schemas.RAW_CLICKS)
+
+
 def test_summaries(spark, awkward_dir, run_with_stops):
     exact, estimated = [*rollups.ROLLUPS.values(), rollups.PAIRS], sketches.AUDIENCE_BY_MINUTE
     job = run_with_stops(lambda root: Summaries(spark, root, [*exact, estimated]), "stored_events")
