@@ -29,17 +29,21 @@ _LEAK = "struct<item_id: long, score: double, question_overlap: double, answer_o
 class Matching:
     """How passages are searched and what counts as a leak.
 
-    A part is retrieved if a passage scores ``min_score`` of what the part itself would score under BM25 with ``k1``
-    and ``b``. An item's words are then covered by the runs of ``gram_words`` that the retrieved passages hold. It
-    has leaked if ``min_overlap`` of its question or of its answer is covered, and either ``min_words`` or
-    ``min_share`` of all its words. An item shorter than such a run cannot be told from chance and never matches.
+    A term is ``term_words`` consecutive words. Pairs suit the search for copies: any passage shares many single
+    words with a benchmark, but few pairs. A part is retrieved if a passage scores ``min_score`` of what the part
+    itself would score under BM25 with ``k1`` and ``b``.
+
+    An item's words are then covered by the runs of ``gram_words`` that the retrieved passages hold. It has leaked
+    if ``min_overlap`` of its question or of its answer is covered, and either ``min_words`` or ``min_share`` of
+    all its words. An item shorter than such a run cannot be told from chance and never matches.
     """
 
     passage_words: int = 128
     part_words: int = 32
+    term_words: int = 2
     k1: float = 1.2
     b: float = 0.75
-    min_score: float = 0.5
+    min_score: float = 0.35
     gram_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 13
@@ -76,7 +80,7 @@ def find_contamination(
     A shard of the index holds about ``shard_words`` and costs one scan of the documents. The statistics of BM25
     cover all items, so the number of shards does not change the result.
     """
-    entries = _entries(items)
+    entries = _entries(items, matching)
     postings = _postings(entries, matching)
     [(words,)] = entries.agg(F.sum(F.size("terms"))).collect()
     shards = max(math.ceil((words or 0) / shard_words), 1)
@@ -97,12 +101,13 @@ def _words(texts: pa.Array) -> Words:
     return Texts.of(folded(texts)).words(LETTERS_AND_DIGITS)
 
 
-def _entries(items: DataFrame) -> DataFrame:
-    """The distinct items that have words, each with a number, its text, its terms and the length of its question."""
+def _entries(items: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct items that have terms, each with a number, its text, its terms and the length of its question."""
 
     def terms(texts: pa.Array) -> dict:
         words = _words(texts)
-        return {"terms": pa.ListArray.from_arrays(words.offsets, words.hashes.view(np.int64))}
+        firsts, hashes = words.grams(matching.term_words)
+        return {"terms": pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets), hashes.view(np.int64))}
 
     rows = items.select(F.col("item_id").cast("long"), "question", F.concat_ws(" ", "question", "answer").alias("text"))
     rows = annotate(rows, "question", lambda texts: {"asked": _words(texts).counts}, "asked long")
@@ -148,11 +153,12 @@ class _Shard:
     def find_leaks(self, texts: pa.Array) -> dict:
         words = _words(texts)
         owners, starts, ends = self._passages(words)
-        term_no = self.index.vocabulary.get_indexer(words.hashes.view(np.int64))
-        indexed = np.flatnonzero(term_no >= 0)
-        firsts = np.searchsorted(indexed, starts)
-        counts = np.searchsorted(indexed, ends) - firsts
-        hits = self.index.search(owners_of(counts), term_no[indexed[ranges(firsts, counts)]], self.matching.min_score)
+        places, terms = words.grams(self.matching.term_words)
+        term_no = self.index.vocabulary.get_indexer(terms.view(np.int64))
+        places, term_no = places[term_no >= 0], term_no[term_no >= 0]
+        firsts = np.searchsorted(places, starts)
+        counts = np.searchsorted(places, ends) - firsts
+        hits = self.index.search(owners_of(counts), term_no[ranges(firsts, counts)], self.matching.min_score)
 
         retrieved = defaultdict(list)
         for passage, unit, score in zip(*hits, strict=True):
@@ -160,9 +166,9 @@ class _Shard:
         leaks = [[] for _ in range(len(texts))]
         for (text_no, item_no), matches in retrieved.items():
             passages = sorted({passage for passage, _ in matches})
-            grams = np.maximum(ends[passages] - starts[passages] - self.matching.gram_words + 1, 0)
-            seen = words.hash_phrases(ranges(starts[passages], grams), self.matching.gram_words)
-            if overlaps := self._verify(item_no, seen):
+            inside = ranges(starts[passages], ends[passages] - starts[passages])
+            inside = inside[inside + self.matching.gram_words <= words.offsets[text_no + 1]]
+            if overlaps := self._verify(item_no, words.hash_phrases(inside, self.matching.gram_words)):
                 best = round(min(max(score for _, score in matches), 1.0), 4)
                 leaks[text_no].append((self.item_ids[item_no], best, *overlaps))
         return {"leaks": leaks}
