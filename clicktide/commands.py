@@ -9,13 +9,14 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide import plans
-from clicktide.jobs import compaction, exploration, training
+from clicktide.jobs import compaction, exploration, maintenance, training
 from clicktide.jobs.dashboard import feed_to_dashboard
 from clicktide.jobs.harvest import TrainingSet
 from clicktide.jobs.recovery import replay_refused, restore_dump
@@ -23,7 +24,7 @@ from clicktide.operators.browsing import run_sql
 from clicktide.operators.panels import LIST_LENGTH, WINDOW_SECONDS, Refresh
 from clicktide.operators.retention import HISTORY_SECONDS, HOT_ROWS
 from clicktide.operators.rollups import PAIRS, ROLLUPS
-from clicktide.schemas import EVENTS, RAW_CLICKS
+from clicktide.schemas import RAW_CLICKS
 from clicktide.segmentation.kmeans import SEGMENTS, Fit, Trainer
 from clicktide.segmentation.model import rounded_and_numbered
 from clicktide.sources import text
@@ -33,7 +34,14 @@ from clicktide.sources.database import SLICES, EventDatabase, ModelDatabase
 from clicktide.sources.dictionary_store import DictionaryStore
 from clicktide.sources.event_store import EventStore
 from clicktide.sources.feeds import stream_files
-from clicktide.sources.inputs import open_dictionaries, open_events, open_scorer
+from clicktide.sources.inputs import (
+    follow_events,
+    open_dictionaries,
+    open_events,
+    open_models,
+    open_scorer,
+    token_of_files,
+)
 from clicktide.sources.model_store import ModelStore
 from clicktide.sources.results import read_result
 from clicktide.sources.tables import read_as
@@ -41,8 +49,10 @@ from clicktide.streaming.click_actions import ClickActions
 from clicktide.streaming.hot_table import ArchivingHotTable, CappedRollups
 from clicktide.streaming.ingest import Ingest
 from clicktide.streaming.leaderboards import Leaderboards
+from clicktide.streaming.live_views import LiveViews
 from clicktide.streaming.loop import LoopSettings, SegmentationLoop
 from clicktide.streaming.summaries import Summaries
+from clicktide.streaming.warehouse import WarehouseFeed
 
 COMMANDS: list[Callable] = []
 
@@ -93,11 +103,15 @@ def dashboard(
     clock: datetime | None = None,
     window: int = WINDOW_SECONDS,
     length: int = LIST_LENGTH,
-    batch: str = "feed",
+    batch: str | None = None,
 ) -> None:
-    """Go from raw clicks to the three dashboard panels in one run."""
+    """Go from raw clicks to the three dashboard panels in one run.
+
+    A rerun over the same files, or under the same batch name, resumes. Any other feed is added to the output.
+    """
     clicks, known = read_as(spark, feed, "raw_clicks"), open_dictionaries(spark, dictionaries)()
     refresh = Refresh(clock or datetime.now(UTC), window, length)
+    batch = batch or token_of_files(clicks)
     _show(feed_to_dashboard(clicks, known, open_scorer(spark, model), output, refresh, batch).orderBy("panel", "place"))
 
 
@@ -130,6 +144,26 @@ def expire(
     EventStore(spark, store).expire(new_token("expiry"), archived, clock or datetime.now(UTC), history_seconds)
 
 
+@command
+def maintain(
+    spark: SparkSession,
+    store: str,
+    archive: str,
+    *,
+    clock: datetime | None = None,
+    history_seconds: int = HISTORY_SECONDS,
+) -> None:
+    """Archive the events that the export missed, delete the old ones and merge small files. Ingest may go on."""
+    maintenance.maintain(EventStore(spark, store), Archive(spark, archive), clock or datetime.now(UTC), history_seconds)
+
+
+@command
+def unused_folders(spark: SparkSession, store: str) -> None:
+    """List the folders that earlier runs left in an event store and that no reader opens any more."""
+    for path in EventStore(spark, store).log.unused_folders():
+        print(path)
+
+
 @command
 def compact(spark: SparkSession, archive: str, target: str, *, file_format: str | None = None) -> None:
     """Copy an archive to a new folder with exactly one row per event."""
@@ -161,12 +195,22 @@ def restore(spark: SparkSession, lines: str, store: str, *, target: str | None =
 
 
 @command
-def explore(spark: SparkSession, lines: str, *, file_format: str = "text", statements: Sequence[str] = ()) -> None:
-    """Open a text dump to SQL as the view "events", and answer the standard questions and any others."""
+def explore(
+    spark: SparkSession,
+    lines: str,
+    *,
+    file_format: str = "text",
+    statements: Sequence[str] = (),
+    target: str | None = None,
+) -> None:
+    """Open a text dump to SQL as the view "events", and answer the standard questions and any others.
+
+    With a target, the result of each further statement goes to a numbered folder in it.
+    """
     exploration.open_dump(spark, lines, file_format)
     _show(exploration.answer_standard_questions(spark))
-    for statement in statements:
-        _show(spark.sql(statement))
+    for number, statement in enumerate(statements, start=1):
+        _deliver(spark.sql(statement), target and f"{target}/{number}")
 
 
 @command
@@ -233,27 +277,85 @@ def retrain_from_archive(
     segments: int = SEGMENTS,
     newest_only: bool = False,
     file_format: str | None = None,
+    table: str = "clusters",
+    work_dir: str | None = None,
 ) -> None:
-    """Harvest new archive files, fit segments on the history, then stage and promote the model."""
-    source, store = Archive(spark, archive, file_format), ModelStore(spark, models)
-    job = training.ArchiveRetraining(spark, source, store, f"{models}/training", Trainer(segments))
+    """Harvest new archive files, fit segments on the history, then stage and promote the model.
+
+    The model goes to a model store, or to the table of a JDBC URL, which needs a folder for the training set.
+    """
+    source, store = Archive(spark, archive, file_format), open_models(spark, models, table)
+    if not work_dir and isinstance(store, ModelDatabase):
+        raise SystemExit("publishing to a database needs --work-dir")
+    job = training.ArchiveRetraining(spark, source, store, work_dir or f"{models}/training", Trainer(segments))
     if fit := job.run(full_history=not newest_only):
         _report(fit)
 
 
 @command
-def publish(spark: SparkSession, centres: str, models: str) -> None:
-    """Make another trainer's centres the live model, as whole numbers and through the staging table."""
+def publish(
+    spark: SparkSession, centres: str, models: str, *, table: str = "clusters", staging_table: str | None = None
+) -> None:
+    """Make another trainer's centres the live model of a model store or a JDBC URL, through the staging table."""
     fitted = read_as(spark, centres, "fitted_centres")
-    ModelStore(spark, models).publish(rounded_and_numbered(fitted))
+    open_models(spark, models, table, staging_table).publish(rounded_and_numbered(fitted))
 
 
 @command
 def stream_ingest(
-    spark: SparkSession, feed: str, dictionaries: str, model: str, store: str, *, interval: str | None = None
+    spark: SparkSession,
+    feed: str,
+    dictionaries: str,
+    model: str,
+    store: str,
+    *,
+    cap: int | None = None,
+    interval: str | None = None,
 ) -> None:
-    """Ingest the raw clicks that arrive in a folder, and answer every call."""
-    job = Ingest(spark, store, open_dictionaries(spark, dictionaries), open_scorer(spark, model))
+    """Ingest the raw clicks that arrive in a folder, and answer every call. With a cap, keep only the newest events."""
+    job = Ingest(spark, store, open_dictionaries(spark, dictionaries), open_scorer(spark, model), cap)
+    job.run(stream_files(spark, feed, RAW_CLICKS), interval)
+
+
+@command
+def stream_live_views(
+    spark: SparkSession,
+    feed: str,
+    dictionaries: str,
+    model: str,
+    store: str,
+    *,
+    cap: int = HOT_ROWS,
+    clock: datetime | None = None,
+    window: int = WINDOW_SECONDS,
+    length: int = LIST_LENGTH,
+    interval: str | None = None,
+) -> None:
+    """Ingest into a capped event store, and keep summaries and panels of it in its folder "views"."""
+
+    def refresh() -> Refresh:
+        return Refresh(clock or datetime.now(UTC), window, length)
+
+    job = LiveViews(spark, store, open_dictionaries(spark, dictionaries), open_scorer(spark, model), cap, refresh)
+    job.run(stream_files(spark, feed, RAW_CLICKS), interval)
+
+
+@command
+def stream_to_warehouse(
+    spark: SparkSession,
+    feed: str,
+    dictionaries: str,
+    model: str,
+    store: str,
+    url: str,
+    table: str,
+    *,
+    slices: int = SLICES,
+    interval: str | None = None,
+) -> None:
+    """Ingest into an event store, and add each batch's events to a database table."""
+    known, score = open_dictionaries(spark, dictionaries), open_scorer(spark, model)
+    job = WarehouseFeed(spark, store, known, score, EventDatabase(spark, url, table), slices)
     job.run(stream_files(spark, feed, RAW_CLICKS), interval)
 
 
@@ -269,7 +371,7 @@ def stream_actions(
 @command
 def stream_summaries(spark: SparkSession, events: str, output: str, *, interval: str | None = None) -> None:
     """Keep the three per-second rollups and the pair summary current over the events arriving in a folder."""
-    Summaries(spark, output, [*ROLLUPS.values(), PAIRS]).run(stream_files(spark, events, EVENTS), interval)
+    Summaries(spark, output, [*ROLLUPS.values(), PAIRS]).run(follow_events(spark, events), interval)
 
 
 @command
@@ -277,7 +379,7 @@ def stream_hot_table(
     spark: SparkSession, events: str, output: str, *, cap: int = HOT_ROWS, shards: int = 1, interval: str | None = None
 ) -> None:
     """Keep a capped table of the newest events, with summaries of just those."""
-    CappedRollups(spark, output, cap, shards).run(stream_files(spark, events, EVENTS), interval)
+    CappedRollups(spark, output, cap, shards).run(follow_events(spark, events), interval)
 
 
 @command
@@ -293,7 +395,7 @@ def stream_export(
 ) -> None:
     """Archive arriving events while a capped table keeps the newest."""
     job = ArchivingHotTable(spark, output, Archive(spark, archive), cap, first_generation)
-    job.run(stream_files(spark, events, EVENTS), interval)
+    job.run(follow_events(spark, events), interval)
 
 
 @command
@@ -310,7 +412,7 @@ def stream_dashboard(
     """Refresh the three dashboard panels as events arrive."""
     known = open_dictionaries(spark, dictionaries)
     job = Leaderboards(spark, output, lambda: known().dests, seconds=window, length=length)
-    job.run(stream_files(spark, events, EVENTS), interval)
+    job.run(follow_events(spark, events), interval)
 
 
 @command
@@ -322,10 +424,11 @@ def loop(
     *,
     history_seconds: int = LoopSettings.history_seconds,
     retrain_every: int = LoopSettings.retrain_every,
+    cycle_seconds: int = LoopSettings.cycle_seconds,
     interval: str | None = None,
 ) -> None:
     """Run the whole application: ingest, archive, evict, refresh the dashboard and retrain."""
-    settings = LoopSettings(history_seconds, retrain_every)
+    settings = LoopSettings(history_seconds, retrain_every, cycle_seconds)
     job = SegmentationLoop(spark, root, open_dictionaries(spark, dictionaries), settings)
     job.run(stream_files(spark, feed, RAW_CLICKS), interval)
 
@@ -337,12 +440,14 @@ def read(spark: SparkSession, output: str, table: str, *, target: str | None = N
 
 
 @command
-def query(spark: SparkSession, name: str, data_dir: str, *, target: str | None = None) -> None:
+def query(
+    spark: SparkSession, name: str, data_dir: str, *, clock: datetime | None = None, target: str | None = None
+) -> None:
     """Run a named query of clicktide.plans over a data folder."""
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         function = getattr(importlib.import_module(found.name), name, None)
         if inspect.isfunction(function) and _is_query(function):
-            _deliver(function(spark, data_dir), target)
+            _deliver(function(spark, data_dir, **_clock_arguments(function, clock or datetime.now(UTC))), target)
             return
     raise SystemExit(f"there is no query named {name!r}")
 
@@ -352,12 +457,22 @@ def _is_query(function: Callable) -> bool:
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+def _clock_arguments(function: Callable, clock: datetime) -> dict:
+    """The arguments that set a query's clock, if it has one."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(function).parameters.items()}
+    return {
+        name: replace(default, clock=clock) if isinstance(default, Refresh) else clock
+        for name, default in defaults.items()
+        if name == "clock" or isinstance(default, Refresh)
+    }
+
+
 def _report(fit: Fit) -> None:
     _log.info("published %d centres fitted on %d events", len(fit.centres), fit.rows)
 
 
 def _deliver(result: DataFrame, target: str | None) -> None:
-    """Write a result to a new Parquet folder, or without one show its first rows."""
+    """Write a result to a new Parquet folder, or without one print it."""
     if target:
         result.write.parquet(target)
     else:
@@ -365,4 +480,8 @@ def _deliver(result: DataFrame, target: str | None) -> None:
 
 
 def _show(result: DataFrame) -> None:
-    result.show(50, truncate=False)
+    """Print every row, one partition at a time."""
+    texts = result.select(*(result[position].cast("string") for position in range(len(result.columns))))
+    print("", *result.columns, "", sep="|")
+    for row in texts.toLocalIterator():
+        print("", *("NULL" if value is None else value for value in row), "", sep="|")

@@ -8,6 +8,4 @@ from clicktide.sources.archive import Archive
 
 def compact(archived: DataFrame, target: Archive) -> DataFrame:
     """Write one row per event to a new archive and return its rows, each with the number of ``copies`` it had."""
-    # Grouping by key scatters every folder's rows over all tasks. Rebalancing gathers them into files of even
-    # size again: a large folder is split over several tasks and small ones share a task.
-    return target.create(one_row_per_key(archived).hint("rebalance", "generation", "shard"))
+    return target.create(one_row_per_key(archived))

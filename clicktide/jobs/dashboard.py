@@ -12,7 +12,7 @@ from clicktide.sources.summary_store import SummaryStore
 
 
 def feed_to_dashboard(
-    clicks: DataFrame, dictionaries: Dictionaries, score: Scorer, output: str, refresh: Refresh, batch: str = "feed"
+    clicks: DataFrame, dictionaries: Dictionaries, score: Scorer, output: str, refresh: Refresh, batch: str
 ) -> DataFrame:
     """Ingest a batch of clicks, add it to the three per-second rollups, and write and return the panels.
 

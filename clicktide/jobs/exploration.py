@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide.operators.browsing import EVENTS_VIEW
 from clicktide.operators.lines import parse_lines
 from clicktide.sources.scratch import materialize
+from clicktide.sources.text import set_aside_lines
 
 MALFORMED_VIEW = "malformed_lines"
 
@@ -30,8 +31,8 @@ def open_dump(spark: SparkSession, path: str, file_format: str = "text") -> Data
 
     The dump is plain text, or files of another format with a ``line`` column.
     """
-    lines = spark.read.format(file_format).schema("line string").load(path)
-    parsed = materialize(parse_lines(lines), "parsed-lines")
+    lines = spark.read.format(file_format).schema("line string").load(path).select("line")
+    parsed = materialize(parse_lines(lines.union(set_aside_lines(spark, path))), "parsed-lines")
     parsed.where("NOT well_formed").createOrReplaceTempView(MALFORMED_VIEW)
     events = parsed.where("well_formed").drop("well_formed")
     events.createOrReplaceTempView(EVENTS_VIEW)

@@ -35,7 +35,12 @@ class TrainingSet:
         (finished / str(run_no)).touch()
         return run_no
 
-    def read(self, run_no: int | None = None) -> DataFrame:
-        """All harvested rows, or those of one run."""
+    def read(self, unused_only: bool = False) -> DataFrame:
+        """All harvested rows, or those of the runs after the last that was marked as used."""
         rows = self._spark.read.schema(HARVESTED_FEATURES).parquet(self._features.make_folder().path)
-        return rows if run_no is None else rows.where(F.col("run_no") == run_no)
+        last_used = max(map(int, (self._root / "used_runs").children()), default=0)
+        return rows.where(F.col("run_no") > last_used) if unused_only else rows
+
+    def mark_used(self, run_no: int) -> None:
+        """Record that a published model has seen the rows up to this run."""
+        (self._root / "used_runs" / str(run_no)).touch()

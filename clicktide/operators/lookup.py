@@ -24,7 +24,12 @@ class Lookup:
         """Whether the table's uncompressed size is within the limit. It is measured once."""
         fixed_bytes = f"{_BYTES_PER_FIELD * len(self.table.columns)}L"
         text_bytes = (f"nvl(octet_length({name}), 0)" for name, kind in self.table.dtypes if kind == "string")
-        [(total,)] = self.table.selectExpr(f"sum({' + '.join([fixed_bytes, *text_bytes])})").collect()
+        list_bytes = (
+            f"nvl(array_size({name}), 0) * {_BYTES_PER_FIELD * (kind.count(',') + 1)}L"
+            for name, kind in self.table.dtypes
+            if kind.startswith("array")
+        )
+        [(total,)] = self.table.selectExpr(f"sum({' + '.join([fixed_bytes, *text_bytes, *list_bytes])})").collect()
         return (total or 0) <= self._broadcast_bytes
 
     def attach(

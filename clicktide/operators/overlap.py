@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,55 +13,90 @@ from clicktide.schemas import EVENT_KEY
 
 MAX_MINUTES = 10_000
 
+# A filter with more ranges than this costs more to plan and evaluate than it saves.
+MAX_RANGES = 16
+
 # One eight-byte hash per row is broadcast, so this bounds the broadcast at a few dozen megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_WORTHWHILE_RATIO = 4
+
+class Minute(NamedTuple):
+    """The rows in one minute since the epoch, and their first and last time in epoch microseconds."""
+
+    number: int
+    rows: int
+    first: int
+    last: int
+
+    @property
+    def is_sparse(self) -> bool:
+        """Whether the first and the last time are all the times that it has."""
+        return self.rows <= 2 or self.first == self.last
 
 
 @dataclass(frozen=True)
 class Overlap:
-    """A table with its rows per minute since the epoch, or None for these if there are too many minutes."""
+    """A table with the minutes that it touches, ascending, or None for these if there are too many."""
 
     table: DataFrame
-    rows_per_minute: dict[int, int] | None
+    minutes: list[Minute] | None
 
     @classmethod
     def of(cls, table: DataFrame, max_minutes: int = MAX_MINUTES) -> "Overlap":
         """Scan the table's ``ts`` column."""
-        counts = table.where("ts IS NOT NULL").groupBy(time_slot("ts", MINUTE)).count()
-        found = dict(counts.limit(max_minutes + 1).collect())
-        return cls(table, found if len(found) <= max_minutes else None)
+        micros = F.unix_micros("ts")
+        per_minute = table.where("ts IS NOT NULL").groupBy(time_slot("ts", MINUTE))
+        found = per_minute.agg(F.count("*"), F.min(micros), F.max(micros)).limit(max_minutes + 1).collect()
+        return cls(table, sorted(map(Minute._make, found)) if len(found) <= max_minutes else None)
 
     @property
     def days(self) -> set[date] | None:
         """The UTC days that the table touches, or None if it may touch any."""
-        if self.rows_per_minute is None:
+        if self.minutes is None:
             return None
         try:
-            return {(EPOCH + timedelta(minutes=minute)).date() for minute in self.rows_per_minute}
+            return {(EPOCH + timedelta(minutes=minute.number)).date() for minute in self.minutes}
         except OverflowError:
             return None
 
     def restrict(self, history: DataFrame) -> DataFrame:
-        """Leave out the rows of ``history`` from minutes that the table does not touch."""
-        if self.rows_per_minute is None:
+        """Leave out the rows of ``history`` from times that the table does not touch.
+
+        The bulk of the table becomes a few ranges of ``ts`` and its stragglers a list of exact times. Both reach
+        the scan, which then skips most row groups and pages of a history that is sorted by time.
+        """
+        if self.minutes is None:
             return history
-        if not self.rows_per_minute:
+        if not self.minutes:
             return history.limit(0)
-        listed = ", ".join(f"{minute}L" for minute in sorted(self.rows_per_minute))
-        return history.withColumn("_minute", time_slot("ts", MINUTE)).where(f"_minute IN ({listed})").drop("_minute")
+        busy = [minute for minute in self.minutes if not minute.is_sparse]
+        conditions = [f"ts BETWEEN {_time(first)} AND {_time(last)}" for first, last in covering_ranges(busy)]
+        if times := {time for minute in self.minutes if minute.is_sparse for time in (minute.first, minute.last)}:
+            conditions.append(f"ts IN ({', '.join(map(_time, sorted(times)))})")
+        listed = ", ".join(f"{minute.number}L" for minute in self.minutes)
+        near = history.where(" OR ".join(conditions)).withColumn("_minute", time_slot("ts", MINUTE))
+        return near.where(f"_minute IN ({listed})").drop("_minute")
 
     def restrict_closely(self, history: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-        """Like :meth:`restrict`, but by key hash where the table is small and the history several times larger.
+        """Like :meth:`restrict`, and also by key hash where the table is small.
 
-        A few late clicks make a batch touch nearly every recent minute. This keeps its shuffle as small as
+        Late clicks make a batch touch nearly every recent minute. This keeps its shuffle as small as
         the batch however much history there is.
         """
         nearby = self.restrict(history)
-        rows = sum((self.rows_per_minute or {}).values())
-        if not 0 < rows <= max_keys or history.count() < _WORTHWHILE_RATIO * rows:
+        if not 0 < sum(minute.rows for minute in self.minutes or ()) <= max_keys:
             return nearby
         key_hash = F.xxhash64(*EVENT_KEY)
         hashes = F.broadcast(self.table.select(key_hash.alias("_hash")))
         return nearby.join(hashes, key_hash == F.col("_hash"), "left_semi")
+
+
+def covering_ranges(minutes: list[Minute], limit: int = MAX_RANGES) -> list[tuple[int, int]]:
+    """At most ``limit`` closed ranges of epoch microseconds that hold all these minutes, parted at the widest gaps."""
+    gaps = [(after.first - before.last, at) for at, (before, after) in enumerate(pairwise(minutes), start=1)]
+    cuts = sorted({0, len(minutes), *(at for _, at in sorted(gaps, reverse=True)[: limit - 1])})
+    return [(minutes[start].first, minutes[end - 1].last) for start, end in pairwise(cuts)]
+
+
+def _time(micros: int) -> str:
+    return f"timestamp_micros({micros}L)"

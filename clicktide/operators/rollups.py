@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import whole_second
+from clicktide.functions.times import slot_start, whole_second
 from clicktide.schemas import EVENTS
 
 
@@ -87,16 +87,43 @@ def side_by_side(rollups: Mapping[str, DataFrame]) -> DataFrame:
 
 def all_summaries(events: DataFrame) -> DataFrame:
     """The three per-second rollups and the pair summary from one scan, in a common shape."""
-    second = F.unix_seconds("ts")
-    groupings = {dimension: (F.col(dimension), second) for dimension in ROLLUPS}
-    groupings["pair"] = (F.col("src"), F.col("dest"))
-    memberships = [
+    memberships = _memberships(events, pair=(F.col("src"), F.col("dest"))).groupBy("summary", "group_a", "group_b")
+    return memberships.agg(F.count("*").alias("counts"), F.max("ts").alias("last_ts"))
+
+
+def unit_counts_of_all(events: DataFrame) -> DataFrame:
+    """Like :func:`unit_counts` for all three rollups from one scan, in the shape of :func:`all_summaries`."""
+    return _memberships(events).drop("ts").withColumn("counts", F.lit(1))
+
+
+def rollups_among(summaries: DataFrame) -> dict[str, DataFrame]:
+    """The three per-second rollups in their own shapes, from a table in that of :func:`all_summaries`."""
+    return {
+        dimension: summaries.where(F.col("summary") == dimension).select(
+            F.timestamp_seconds("group_b").alias("second_ts"),
+            F.col("group_a").cast(EVENTS[dimension].dataType).alias(dimension),
+            F.col("counts").alias("count_values"),
+        )
+        for dimension in ROLLUPS
+    }
+
+
+def faults_by_arrival(seconds: int) -> Summary:
+    """A summary of screened clicks: the calls per interval of arrival and reason, which is null for valid ones."""
+
+    def build(screened: DataFrame) -> DataFrame:
+        keys = slot_start("received_at", seconds).alias("interval_ts"), F.col("reason").alias("fault")
+        return screened.groupBy(*keys).agg(F.count("*").alias("calls"))
+
+    schema = "interval_ts timestamp, fault string, calls long"
+    return Summary("faults", schema, ("received_at", "reason"), build, ("interval_ts", "fault"), {"calls": F.sum})
+
+
+def _memberships(events: DataFrame, **further: tuple[Column, Column]) -> DataFrame:
+    """Each event's ``ts``, once for every group that it counts in."""
+    groupings = {dimension: (F.col(dimension), F.unix_seconds("ts")) for dimension in ROLLUPS} | further
+    groups = [
         F.struct(F.lit(name).alias("summary"), first.cast("long").alias("group_a"), other.alias("group_b"))
         for name, (first, other) in groupings.items()
     ]
-    return (
-        events.select("ts", F.inline(F.array(*memberships)))
-        .where(F.col("group_a").isNotNull())
-        .groupBy("summary", "group_a", "group_b")
-        .agg(F.count("*").alias("counts"), F.max("ts").alias("last_ts"))
-    )
+    return events.select("ts", F.inline(F.array(*groups))).where(F.col("group_a").isNotNull())

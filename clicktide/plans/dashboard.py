@@ -104,6 +104,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str, refresh: Refresh = Ref
         current_scorer(spark, data_dir),
         scratch_folder(spark, "dashboard"),
         refresh,
+        batch="feed",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide.operators import admission
 from clicktide.operators.dictionaries import Dictionaries
 from clicktide.operators.overlap import Overlap
-from clicktide.segmentation.model import Model, read_model
+from clicktide.segmentation.model import Centres
 from clicktide.segmentation.scoring import with_nearest
 from clicktide.sources.event_store import Scorer
 from clicktide.sources.tables import read_table
@@ -23,9 +23,9 @@ def read_dictionaries(spark: SparkSession, data_dir: str) -> Dictionaries:
     return Dictionaries(read_table(spark, data_dir, "dests"), read_table(spark, data_dir, "agents"))
 
 
-def current_model(spark: SparkSession, data_dir: str) -> Model:
+def current_model(spark: SparkSession, data_dir: str) -> Centres:
     """The model that is in force."""
-    return read_model(read_table(spark, data_dir, "clusters"))
+    return Centres(read_table(spark, data_dir, "clusters"))
 
 
 def current_scorer(spark: SparkSession, data_dir: str) -> Scorer:

@@ -45,9 +45,21 @@ def scored(rows: str, centres: str = "clusters c") -> str:
     return f"(SELECT e.*, (SELECT min({{'score': {DISTANCE}, 'id': c.id}}) FROM {centres}) AS nearest FROM {rows} e)"
 
 
-def newest(cap: int) -> str:
-    """The greatest stored events in key order."""
-    return f"(SELECT * FROM stored_events ORDER BY ts DESC, key DESC, src DESC LIMIT {cap})"
+def newest(cap: int, events: str = "stored_events") -> str:
+    """The greatest events in key order."""
+    return f"(SELECT * FROM {events} ORDER BY ts DESC, key DESC, src DESC LIMIT {cap})"
+
+
+def summaries(events: str) -> str:
+    """The three per-second rollups and the pair summary of some events."""
+    return f"""
+    WITH kept AS (SELECT *, {slot("ts")} AS tick FROM {events})
+    SELECT summary, group_a, group_b, count(*) AS counts, max(ts) AS last_ts FROM (
+        SELECT 'src' AS summary, src::BIGINT AS group_a, tick AS group_b, ts FROM kept
+        UNION ALL SELECT 'dest', dest, tick, ts FROM kept
+        UNION ALL SELECT 'cluster', cluster, tick, ts FROM kept WHERE cluster IS NOT NULL
+        UNION ALL SELECT 'pair', src, dest, ts FROM kept)
+    GROUP BY ALL"""
 
 
 def refreshes(every: int) -> str:
@@ -94,6 +106,11 @@ valid AS (
 first_valid AS (SELECT * FROM valid QUALIFY seq = min(seq) OVER (PARTITION BY ts, key, src)),
 accepted AS (SELECT * FROM first_valid ANTI JOIN stored_events USING (ts, key, src))"""
 
+# The events that the feed gives an empty table.
+FEED_EVENTS = f"""(
+    WITH {ADMISSION}
+    SELECT src, dest, method, ts, key, size, referral, agent, nearest.id AS cluster FROM {scored("first_valid")})"""
+
 # The load requests that may be published, and their centres, as common table expressions.
 SOUND_LOADS = """
 load_centres AS (SELECT load_id, unnest(centres, recursive := true) FROM model_loads),

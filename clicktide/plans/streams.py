@@ -9,14 +9,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.times import MICROS_PER_SECOND, from_micros, to_micros
 from clicktide.operators import admission, rollups, sketches
 from clicktide.operators.panels import Refresh
+from clicktide.operators.retention import HOT_ROWS
 from clicktide.plans import sql_parts as sql
-from clicktide.plans.inputs import SNAPSHOT_TIME, current_model, current_scorer, read_dictionaries
-from clicktide.schemas import EVENTS
+from clicktide.plans.inputs import FEED_END, SNAPSHOT_TIME, current_model, current_scorer, read_dictionaries
+from clicktide.schemas import EVENTS, RAW_CLICKS
 from clicktide.session import run_together
 from clicktide.sources.archive import Archive
-from clicktide.sources.feeds import MIN_REPLAY_BATCHES, Replay, even_spans, stream_files
+from clicktide.sources.commits import new_token
+from clicktide.sources.database import EventDatabase, default_url
+from clicktide.sources.feeds import Replay, even_spans, stream_files
 from clicktide.sources.model_store import ModelStore
 from clicktide.sources.scratch import scratch_folder
 from clicktide.sources.tables import read_table, table_path
@@ -26,9 +30,10 @@ from clicktide.streaming.hot_table import ArchivingHotTable, CappedRollups, HotT
 from clicktide.streaming.ingest import Ingest
 from clicktide.streaming.late_cutoff import OnTimeCounts
 from clicktide.streaming.leaderboards import Leaderboards
+from clicktide.streaming.live_views import LiveViews
 from clicktide.streaming.loop import LoopSettings, SegmentationLoop
 from clicktide.streaming.summaries import Summaries
-from clicktide.streaming.watermarked import WatermarkedCounts
+from clicktide.streaming.warehouse import WarehouseFeed
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +98,34 @@ def stream_capped_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.summaries()
 
 
-STREAM_CAPPED_ROLLUPS_SQL = f"""
-WITH kept AS (SELECT *, {sql.slot("ts")} AS tick FROM {sql.newest(10_000)})
-SELECT summary, group_a, group_b, count(*) AS counts, max(ts) AS last_ts FROM (
-    SELECT 'src' AS summary, src::BIGINT AS group_a, tick AS group_b, ts FROM kept
-    UNION ALL SELECT 'dest', dest, tick, ts FROM kept
-    UNION ALL SELECT 'cluster', cluster, tick, ts FROM kept WHERE cluster IS NOT NULL
-    UNION ALL SELECT 'pair', src, dest, ts FROM kept)
-GROUP BY ALL"""
+STREAM_CAPPED_ROLLUPS_SQL = sql.summaries(sql.newest(10_000))
+
+
+def stream_live_views(
+    spark: SparkSession, data_dir: str, cap: int = HOT_ROWS, refresh: Refresh = Refresh(FEED_END)
+) -> DataFrame:
+    """Ingest the feed into a capped table with live views, and return the rollups and pair summary of that table."""
+    dictionaries, score = read_dictionaries(spark, data_dir), current_scorer(spark, data_dir)
+    job = LiveViews(spark, scratch_folder(spark, "live-views"), lambda: dictionaries, score, cap, lambda: refresh)
+    job.replay(_recorded_feed(spark, data_dir, F.col("seq")))
+    return job.summaries()
+
+
+STREAM_LIVE_VIEWS_SQL = sql.summaries(sql.newest(10_000, sql.FEED_EVENTS))
+
+
+def stream_to_warehouse(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Export the feed's events to a database table, by default a new one, batch by batch, and read it back."""
+    dictionaries, score = read_dictionaries(spark, data_dir), current_scorer(spark, data_dir)
+    warehouse = EventDatabase(spark, url or default_url(spark), table or new_token("feed").replace("-", "_"))
+    job = WarehouseFeed(spark, scratch_folder(spark, "warehouse-feed"), lambda: dictionaries, score, warehouse)
+    job.replay(_recorded_feed(spark, data_dir, F.col("seq")))
+    return warehouse.scan()
+
+
+STREAM_TO_WAREHOUSE_SQL = f"FROM {sql.FEED_EVENTS}"
 
 
 def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,10 +198,11 @@ WHERE src IS NOT NULL AND key IS NOT NULL AND epoch_us(received_at) - epoch_us(t
 
 def stream_feed_faults(spark: SparkSession, data_dir: str, interval_seconds: int = 5) -> DataFrame:
     """A live count of calls per interval of arrival and kind of fault, for alerting on a broken sender."""
-    job = WatermarkedCounts(spark, scratch_folder(spark, "faults"), "received_at", "reason", interval_seconds)
-    feed = _recorded_feed(spark, data_dir, F.unix_micros("received_at"))
-    job.replay(feed, admission.screen(feed.stream, read_dictionaries(spark, data_dir)))
-    return job.counts().toDF("interval_ts", "fault", "calls")
+    summary = rollups.faults_by_arrival(interval_seconds)
+    job = Summaries(spark, scratch_folder(spark, "faults"), [summary])
+    feed = stream_files(spark, table_path(data_dir, "raw_clicks"), RAW_CLICKS)
+    job.run(admission.screen(feed, read_dictionaries(spark, data_dir)))
+    return job.store.read(summary)
 
 
 STREAM_FEED_FAULTS_SQL = f"""
@@ -224,16 +250,23 @@ def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.updates()
 
 
-def segmentation_loop(
-    spark: SparkSession, data_dir: str, settings: LoopSettings = LoopSettings(retrain_every=2)
-) -> DataFrame:
-    """Run the whole application over the feed, from the stored tables on, and return a report per cycle."""
+def segmentation_loop(spark: SparkSession, data_dir: str, cycles: int = 4, retrain_every: int = 2) -> DataFrame:
+    """Run the whole application over the feed, from the stored tables on, and return a report per cycle.
+
+    The feed's span of arrival times is divided into ``cycles``. By default the last one scores with a new model.
+    """
     dictionaries = read_dictionaries(spark, data_dir)
     stored, archived = (read_table(spark, data_dir, name) for name in ("stored_events", "exported_events"))
+    arrival, idle = F.unix_micros("received_at"), F.lit(to_micros(SNAPSHOT_TIME))
+    span = (F.nvl(end(arrival), idle) for end in (F.min, F.max))
+    [(first, last)] = read_table(spark, data_dir, "raw_clicks").agg(*span).collect()
+    cycle_seconds = (last - first) // MICROS_PER_SECOND // cycles + 1
+    settings = LoopSettings(retrain_every=retrain_every, cycle_seconds=cycle_seconds)
+
     loop = SegmentationLoop(spark, scratch_folder(spark, "loop"), lambda: dictionaries, settings, archived)
-    loop.start_with(stored, current_model(spark, data_dir), SNAPSHOT_TIME)
-    # One cycle more than it takes to retrain, so that the new model gets to score clicks.
-    loop.replay(_recorded_feed(spark, data_dir, F.col("seq"), at_least=settings.retrain_every + 1))
+    loop.start_with(stored, current_model(spark, data_dir), from_micros(first))
+    loop.replay(_recorded_feed(spark, data_dir, arrival))
+    loop.upkeep()
     return loop.cycles()
 
 
@@ -241,9 +274,9 @@ def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, "stored_events"), EVENTS)
 
 
-def _recorded_feed(spark: SparkSession, data_dir: str, position: Column, at_least: int = MIN_REPLAY_BATCHES) -> Replay:
+def _recorded_feed(spark: SparkSession, data_dir: str, position: Column) -> Replay:
     clicks = read_table(spark, data_dir, "raw_clicks")
-    return Replay(clicks, even_spans(clicks, position, at_least), scratch_folder(spark, "feed"))
+    return Replay(clicks, even_spans(clicks, position), scratch_folder(spark, "feed"))
 
 
 def _summarised(spark: SparkSession, data_dir: str, *summaries: rollups.Summary) -> Summaries:

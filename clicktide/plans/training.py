@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.jobs import training
@@ -11,9 +11,7 @@ from clicktide.schemas import CENTRES, EVENT_KEY, FEATURES
 from clicktide.segmentation import refinement
 from clicktide.segmentation.kmeans import Trainer
 from clicktide.segmentation.model import model_frame
-from clicktide.segmentation.points import Points
-from clicktide.segmentation.reports import by_id, fits_frame, with_members
-from clicktide.session import local_frame
+from clicktide.segmentation.reports import fits_frame, with_members
 from clicktide.sources.model_store import ModelStore
 from clicktide.sources.scratch import scratch_folder
 from clicktide.sources.tables import read_table, table_path
@@ -31,7 +29,7 @@ def retrain_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     models.replace(current_model(spark, data_dir))
     cycles = training.retrain_from_table(lambda: read_table(spark, data_dir, "stored_events"), models.replace)
     fit = next(cycles, None)
-    return with_members(model_frame(spark, models.live()), fit)
+    return with_members(models.live().table, fit)
 
 
 def retrain_per_generation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,26 +62,24 @@ def evaluate_on_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     [(newest,)] = archived.agg(F.max("generation")).collect()
     fit = Trainer().fit(archived.where(F.col("generation") < newest))
     model = fit.model if fit else ()
-    tested = refinement.shares_of(Points(archived.where(F.col("generation") == newest)), model)
-    return with_members(model_frame(spark, model), fit).select(
+    tested = refinement.totals_by_centre(archived.where(F.col("generation") == newest), model)
+    trained = with_members(model_frame(spark, model), fit).withColumnRenamed("members", "train_members")
+    both = trained.join(tested.select("id", "members", "cost"), "id", "left").fillna(0)
+    return both.select(
         *CENTRES.names,
-        F.col("members").alias("train_members"),
-        by_id([share.members for share in tested], "long").alias("test_members"),
-        by_id([share.cost for share in tested], "double").alias("test_cost"),
+        "train_members",
+        F.col("members").alias("test_members"),
+        F.col("cost").alias("test_cost"),
         F.col("trained_rows").alias("train_rows"),
-        F.lit(sum(share.members for share in tested)).cast("long").alias("test_rows"),
+        F.sum("members").over(Window.partitionBy()).alias("test_rows"),
     )
 
 
 def refine_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain from the current centres on the archive, so that segment ids keep their meaning."""
-    model, shares = refinement.refine(read_table(spark, data_dir, "exported_events"), current_model(spark, data_dir))
-    rows = ((*centre, share.members) for centre, share in zip(model, shares, strict=True))
-    return local_frame(spark, rows, f"{CENTRES.toDDL()}, members long")
+    return refinement.refine(read_table(spark, data_dir, "exported_events"), current_model(spark, data_dir))
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and reassignments at each iteration as the current model is refined on the event table."""
-    steps = refinement.trace(read_table(spark, data_dir, "stored_events"), current_model(spark, data_dir))
-    rows = ((number, step.cost, step.reassigned, step.centres_moved) for number, step in enumerate(steps, start=1))
-    return local_frame(spark, rows, "round_no int, cost double, reassigned long, centres_moved long")
+    return refinement.trace(read_table(spark, data_dir, "stored_events"), current_model(spark, data_dir))

@@ -1,7 +1,7 @@
-"""The segment model: a few centres with whole-number coordinates, and the rules for accepting one."""
+"""The segment model: centres with whole-number coordinates, and the rules for accepting one."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 from typing import NamedTuple
 
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.arithmetic import round_half_up, whole_number
 from clicktide.functions.times import DAY, time_slot
-from clicktide.operators.ordering import first_rows, running
+from clicktide.operators.ordering import number_rows, running
 from clicktide.schemas import CENTRES, FEATURE_ROWS
-from clicktide.session import collect_at_most, local_frame
+from clicktide.session import collect_if_small, local_frame
 
-# A model travels to every task, so a table beyond this size is refused as a mistake.
-MAX_CENTRES = 10_000
+# A model of up to this many centres is fetched and compiled into queries. A larger one stays a table.
+INLINE_LIMIT = 256
 
 _BITS = {"int": 32, "bigint": 64}
 
@@ -36,14 +36,6 @@ class Centre(NamedTuple):
 type Model = tuple[Centre, ...]
 
 
-class Version(NamedTuple):
-    """A published model and the time, in epoch microseconds, from which it is in force."""
-
-    loaded_at: int
-    load_id: int
-    model: Model
-
-
 class InvalidModel(ValueError):
     """The centres hold a null or repeat an id."""
 
@@ -58,9 +50,42 @@ def as_model(centres: Iterable[Row]) -> Model:
     return tuple(sorted(model))
 
 
-def read_model(centres: DataFrame) -> Model:
-    """Fetch and check a table of centres."""
-    return as_model(collect_at_most(centres.select(*CENTRES.names), MAX_CENTRES, "centres in a model"))
+class Centres:
+    """A model of any size, as a ``table``. Asking for its size or its contents checks it, once."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table.select(*CENTRES.names)
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: "Model | Centres") -> "Centres":
+        if isinstance(model, Centres):
+            return model
+        centres = cls(model_frame(spark, model))
+        centres.inlined = model if len(model) <= INLINE_LIMIT else None
+        return centres
+
+    @cached_property
+    def inlined(self) -> Model | None:
+        """The centres themselves, unless there are too many to hold."""
+        rows = collect_if_small(self.table, INLINE_LIMIT)
+        return None if rows is None else as_model(rows)
+
+    @cached_property
+    def size(self) -> int:
+        if self.inlined is not None:
+            return len(self.inlined)
+        usable_id = F.when(reduce(and_, (F.col(name).isNotNull() for name in CENTRES.names)), F.col("id"))
+        [(rows, usable)] = self.table.agg(F.count("*"), F.count_distinct(usable_id)).collect()
+        if usable < rows:
+            raise InvalidModel("a centre has a missing or unusable value, or two share an id")
+        return rows
+
+    def __len__(self) -> int:
+        return self.size
+
+    def checked(self) -> DataFrame:
+        """The table, once it is known to be a valid model."""
+        return self.table if self.size else self.table.limit(0)
 
 
 def model_frame(spark: SparkSession, model: Model) -> DataFrame:
@@ -76,9 +101,7 @@ def rounded_and_numbered(fitted: DataFrame) -> DataFrame:
         .alias(field.name)
         for field in FEATURE_ROWS
     )
-    # One row beyond the limit is let through, so that an oversized table fails the check and is not cut short.
-    numbered = first_rows(fitted, ["slot"], MAX_CENTRES + 1)
-    return numbered.select((F.col("place") - 1).cast("long").alias("id"), *coordinates)
+    return number_rows(fitted, ["slot"]).select((F.col("place") - 1).cast("long").alias("id"), *coordinates)
 
 
 def is_sound(centres: Column) -> Column:

@@ -7,26 +7,28 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.arithmetic import exact_sum
+from clicktide.operators.lookup import Lookup
 from clicktide.operators.ordering import first_rows_per_group
 from clicktide.schemas import FEATURES
 from clicktide.segmentation.kernel import Request
-from clicktide.segmentation.model import MAX_CENTRES, Model, as_model, is_sound
+from clicktide.segmentation.model import Centres, Model, as_model, is_sound
 from clicktide.segmentation.points import Points
 from clicktide.segmentation.refinement import nearest_of
-from clicktide.segmentation.scoring import decision, with_distances, with_nearest
-from clicktide.session import collect_at_most
+from clicktide.segmentation.scoring import UNROLL_LIMIT, decision, join_nearest, with_distances, with_nearest
+from clicktide.session import collect_if_small
+from clicktide.sources.scratch import materialize
 
 _LOADS_PER_PASS = 256
 
 
-def migration(events: DataFrame, model: Model) -> DataFrame:
+def migration(events: DataFrame, model: Model | Centres) -> DataFrame:
     """How many events a model would move from each stored segment to each of its own."""
     rescored = with_nearest(events.select(*FEATURES, decision().alias("old_cluster")), model)
     moves = rescored.groupBy("old_cluster", decision().alias("new_cluster")).agg(F.count("*").alias("events"))
     return moves.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("old_cluster")))
 
 
-def outliers(events: DataFrame, model: Model, count: int) -> DataFrame:
+def outliers(events: DataFrame, model: Model | Centres, count: int) -> DataFrame:
     """The users whose events lie farthest from each centre that they are assigned to."""
     per_user = (
         _assigned(events, model)
@@ -37,7 +39,7 @@ def outliers(events: DataFrame, model: Model, count: int) -> DataFrame:
     return ranked.select("cluster", "place", "src", "score", "events")
 
 
-def distance_quantiles(events: DataFrame, model: Model, rank_error: float = 0.001) -> DataFrame:
+def distance_quantiles(events: DataFrame, model: Model | Centres, rank_error: float = 0.001) -> DataFrame:
     """Estimate each segment's median and tail distances, each within ``rank_error`` of its true rank."""
     percents = (50, 90, 99)
     estimates = F.percentile_approx("score", [percent / 100 for percent in percents], round(1 / rank_error))
@@ -52,23 +54,18 @@ def silhouette(events: DataFrame) -> DataFrame:
     segment's variance, so two scans give the exact value and no two events are ever paired.
     """
     assigned = events.where(F.col("cluster").isNotNull()).select("cluster", *FEATURES)
-    moments = assigned.groupBy("cluster").agg(
+    moments = assigned.groupBy(F.col("cluster").alias("id")).agg(
         F.count("*").alias("events"),
-        F.array(*(exact_sum(F.col(name)) for name in FEATURES)).alias("sums"),
-        sum(F.var_pop(name) for name in FEATURES).alias("variance"),
+        *((exact_sum(F.col(name)).cast("double") / F.count("*")).alias(name) for name in FEATURES),
+        sum(F.var_pop(name) for name in FEATURES).alias("offset"),
     )
-    segments = sorted(collect_at_most(moments, MAX_CENTRES, "stored segments"))
-    if len(segments) < 2:
-        return moments.select("cluster", "events", F.lit(None).cast("double").alias("silhouette"))
+    moments = materialize(moments, "moments")
+    segments = collect_if_small(moments, UNROLL_LIMIT)
+    if segments is not None and len(segments) < 2:
+        return moments.selectExpr("id AS cluster", "events", "double(NULL) AS silhouette")
 
-    means = [[int(total) / segment.events for total in segment.sums] for segment in segments]
-    position = F.array_position(F.lit([segment.cluster for segment in segments]), F.col("cluster")).cast("int")
-    size = F.element_at(F.lit([segment.events for segment in segments]), position)
-    to_own = F.element_at("distances", position)
-    to_others = F.when(to_own > F.col("score"), F.col("score")).otherwise(F.array_min(_without("distances", position)))
-    measured = with_distances(assigned, means, [segment.variance for segment in segments]).select(
-        "cluster", F.try_divide(to_own * size, size - 1).alias("own"), to_others.alias("other")
-    )
+    measured = _to_many_segments(assigned, moments) if segments is None else _to_few_segments(assigned, segments)
+    measured = measured.withColumn("own", F.try_divide(F.col("own") * F.col("size"), F.col("size") - 1))
     value = F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other"))
     return measured.groupBy("cluster").agg(
         F.count("*").alias("events"), F.avg(F.coalesce(value, F.lit(0.0))).alias("silhouette")
@@ -115,9 +112,29 @@ def feature_spread(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*spreads).alias("spreads")).select(F.inline("spreads")).where(F.col("mean").isNotNull())
 
 
-def _assigned(events: DataFrame, model: Model) -> DataFrame:
+def _assigned(events: DataFrame, model: Model | Centres) -> DataFrame:
     return with_nearest(events.select(*FEATURES), model).where(F.lit(bool(model)))
 
 
+def _to_few_segments(assigned: DataFrame, segments: list[Row]) -> DataFrame:
+    """Each event's mean distance to its ``own`` segment of some ``size``, and to the nearest ``other``."""
+    position = F.array_position(F.lit([segment.id for segment in segments]), F.col("cluster")).cast("int")
+    size = F.element_at(F.lit([segment.events for segment in segments]), position)
+    own = F.element_at("distances", position)
+    other = F.when(own > F.col("score"), F.col("score")).otherwise(F.array_min(_without("distances", position)))
+    means = [[segment[name] for name in FEATURES] for segment in segments]
+    measured = with_distances(assigned, means, [segment.offset for segment in segments])
+    return measured.select("cluster", size.alias("size"), own.alias("own"), other.alias("other"))
+
+
+def _to_many_segments(assigned: DataFrame, segments: DataFrame) -> DataFrame:
+    """Like :func:`_to_few_segments`, with the segments joined as data."""
+    taken = {"size": "events", "variance": "offset"} | {f"mean_{name}": name for name in FEATURES}
+    with_own = Lookup(segments).attach(assigned, {"cluster": "id"}, taken)
+    own = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in FEATURES) + F.col("variance")
+    measured = join_nearest(with_own, segments, segments.count(), other_than="cluster")
+    return measured.select("cluster", "size", own.alias("own"), F.col("nearest.score").alias("other"))
+
+
 def _without(array: str, position: Column) -> Column:
     return F.concat(F.slice(array, 1, position - 1), F.slice(array, position + 1, F.array_size(array)))

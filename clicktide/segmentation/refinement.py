@@ -1,14 +1,27 @@
-"""Improving an existing model without renumbering it, so that segment ids keep their meaning."""
+"""Improving an existing model without renumbering it, so that segment ids keep their meaning.
+
+A small model iterates over cached blocks of points. One that is too large to hold stays a table throughout.
+"""
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from clicktide.functions.arithmetic import exact_sum, floor_div
+from clicktide.schemas import CENTRES, FEATURE_ROWS, FEATURES
 from clicktide.segmentation.kernel import Nearest, Request
 from clicktide.segmentation.kmeans import MAX_ITERATIONS
-from clicktide.segmentation.model import Centre, Model
+from clicktide.segmentation.model import Centre, Centres, Model
 from clicktide.segmentation.points import WHOLE, Points, Share
+from clicktide.segmentation.scoring import with_nearest
+from clicktide.session import local_frame
+from clicktide.sources.scratch import materialize
+
+SUMS = [f"sum_{name}" for name in FEATURES]
+
+_TRACE = "round_no int, cost double, reassigned long, centres_moved long"
 
 
 class Iteration(NamedTuple):
@@ -18,6 +31,10 @@ class Iteration(NamedTuple):
     shares: list[Share]
     after: Model
 
+    @property
+    def rows(self) -> int:
+        return sum(share.members for share in self.shares)
+
     @property
     def cost(self) -> float:
         return sum(share.cost for share in self.shares)
@@ -31,11 +48,11 @@ class Iteration(NamedTuple):
         return sum(old != new for old, new in zip(self.before, self.after, strict=True))
 
 
-def shares_of(points: Points, model: Model, group: int = WHOLE, previous: Model | None = None) -> list[Share]:
+def shares_of(points: Points, model: Model, previous: Model | None = None) -> list[Share]:
     """Each centre's share of the points. With ``previous``, it counts those that were another centre's."""
     if not model:
         return []
-    [tally] = points.tally([Request(group, nearest_of(model), previous and nearest_of(previous))])
+    [tally] = points.tally([Request(WHOLE, nearest_of(model), previous and nearest_of(previous))])
     return [tally.get(position, Share()) for position in range(len(model))]
 
 
@@ -52,18 +69,69 @@ def moved_to_means(model: Model, shares: Sequence[Share]) -> Model:
     )
 
 
-def refine(rows: DataFrame, model: Model, iterations: int = MAX_ITERATIONS) -> tuple[Model, list[Share]]:
-    """Run k-means from a model. Returns the final model and each of its centres' share of the rows."""
-    with Points(rows).cached() as points:
-        *_, last = _iterations(points, model, iterations + 1, track_changes=False)
-    return last.before, last.shares
+def totals_by_centre(rows: DataFrame, model: Model | Centres) -> DataFrame:
+    """The ``members``, ``cost`` and exact coordinate sums of each ``id`` that is nearest to any row, in one pass."""
+    sums = (exact_sum(F.col(name)).alias(total) for name, total in zip(FEATURES, SUMS, strict=True))
+    assigned = with_nearest(rows.select(*FEATURES), model).groupBy(F.col("cluster").alias("id"))
+    return assigned.agg(F.count("*").alias("members"), F.sum("score").alias("cost"), *sums).where(F.lit(bool(model)))
+
+
+def moved_by(centres: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add totals to any that the centres have already, and move each centre with members to its rounded mean."""
+    members = F.nvl(F.sum("members"), F.lit(0))
+    coordinates = (
+        F.when(members > 0, floor_div(F.sum(total) * 2 + members, members * 2))
+        .otherwise(F.max(field.name))
+        .cast(field.dataType)
+        .alias(field.name)
+        for field, total in zip(FEATURE_ROWS, SUMS, strict=True)
+    )
+    sums = (F.sum(total).cast("decimal(38, 0)").alias(total) for total in SUMS)
+    both = centres.unionByName(totals, allowMissingColumns=True)
+    return both.groupBy("id").agg(*coordinates, members.alias("members"), *sums)
 
 
-def trace(rows: DataFrame, model: Model, iterations: int = MAX_ITERATIONS) -> list[Iteration]:
-    """Like :func:`refine`, but returns every step with the number of rows that changed their centre."""
+def refine(rows: DataFrame, start: Centres, iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """Run k-means from a model. Returns the final centres and the ``members`` of each."""
+    if start.inlined is None:
+        *_, (last, after, _) = _table_iterations(rows, start, iterations + 1)
+        return last.table.join(after.select("id", "members"), "id")
     with Points(rows).cached() as points:
-        steps = list(_iterations(points, model, iterations, track_changes=True))
-    return [step for step in steps if any(share.members for share in step.shares)]
+        *_, last = _iterations(points, start.inlined, iterations + 1, track_changes=False)
+    centres = ((*centre, share.members) for centre, share in zip(last.before, last.shares, strict=True))
+    return local_frame(rows.sparkSession, centres, f"{CENTRES.toDDL()}, members long")
+
+
+def trace(rows: DataFrame, start: Centres, iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """Like :func:`refine`, but returns each step's cost, the rows that changed centre and the centres that moved."""
+    if start.inlined is None:
+        steps = list(_table_trace(rows, start, iterations))
+    else:
+        with Points(rows).cached() as points:
+            taken = _iterations(points, start.inlined, iterations, track_changes=True)
+            steps = [(step.cost, step.reassigned, step.centres_moved) for step in taken if step.rows]
+    return local_frame(rows.sparkSession, ((number, *step) for number, step in enumerate(steps, start=1)), _TRACE)
+
+
+def _table_iterations(rows: DataFrame, model: Centres, limit: int) -> Iterator[tuple[Centres, DataFrame, int]]:
+    """Like :func:`_iterations`: the model before each step, the table after it, and how many centres moved."""
+    for _ in range(limit):
+        after = materialize(moved_by(model.table, totals_by_centre(rows, model)), "centres")
+        moved = model.table.exceptAll(after.select(*CENTRES.names)).count()
+        yield model, after, moved
+        if not moved:
+            return
+        model = Centres(after)
+
+
+def _table_trace(rows: DataFrame, start: Centres, limit: int) -> Iterator[tuple[float, int, int]]:
+    labelled = rows.select(*FEATURES, F.lit(None).cast("long").alias("earlier"))
+    for model, _, moved in _table_iterations(rows, start, limit):
+        changed = F.count_if(~F.col("cluster").eqNullSafe(F.col("earlier")))
+        [(cost, reassigned)] = with_nearest(labelled, model).agg(F.sum("score"), changed).collect()
+        if cost is not None:
+            yield cost, reassigned, moved
+        labelled = with_nearest(rows, model).select(*FEATURES, F.col("cluster").alias("earlier"))
 
 
 def _iterations(points: Points, model: Model, limit: int, track_changes: bool) -> Iterator[Iteration]:

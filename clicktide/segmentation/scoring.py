@@ -1,21 +1,31 @@
-"""Assigning events to their nearest centre, in generated JVM code and without a join or shuffle.
+"""Assigning events to their nearest centre.
 
-Distance is the sum of squared differences over the four features, as doubles and in feature order. The
+Distance is the sum of squared differences over the four features, as doubles and in feature order. One small model
+is compiled into the query and needs no join or shuffle. Large models and series of models are joined as data. The
 expressions are written as SQL text, because hundreds of Column calls would take longer than the query.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import cycle, islice
+import math
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.arithmetic import floor_div
+from clicktide.functions.times import DAY
+from clicktide.operators.lookup import Lookup
+from clicktide.operators.ordering import running
 from clicktide.schemas import FEATURES, NO_SEGMENT
-from clicktide.segmentation.model import Model, Version
+from clicktide.segmentation.model import Centres, Model
+from clicktide.sources.scratch import materialize
 
 # Beyond this many centres, spelling out each distance gives a method too long for the JVM to compile.
 UNROLL_LIMIT = 64
 
+# Centres are joined in lists of about this many.
+BLOCK_CENTRES = 4096
+
 _AS_DOUBLES = [f"_{name}" for name in FEATURES]
 
 
@@ -27,74 +37,106 @@ def decision(cluster: str = "cluster") -> Column:
 def with_distances(
     rows: DataFrame, points: Sequence[Sequence[float]], offsets: Sequence[float] | None = None
 ) -> DataFrame:
-    """Add ``distances`` to each of at least one point, each raised by its offset, and their least as ``score``."""
+    """Add ``distances`` to 1 to ``UNROLL_LIMIT`` points, each raised by its offset, and their least as ``score``."""
     if offsets is not None:
         points = [(*point, offset) for point, offset in zip(points, offsets, strict=True)]
-    literals = _literals(points)
-    return _measure(rows, literals, _array(map(_array, literals)))
+    listed = ", ".join(map(_distance, _literals(points)))
+    kept = [name for name in rows.columns if name != "score"]
+    results = F.expr(f"array({listed}) AS distances"), F.expr(f"least({listed}, double('inf')) AS score")
+    # Passing the results through a generator keeps the optimiser from copying these long expressions into a
+    # later filter or condition, where they would end up in one method that the JVM only interprets.
+    return _with_doubles(rows).select(*kept, *results).select(*kept, F.expr("inline(array(struct(distances, score)))"))
 
 
-def with_nearest(rows: DataFrame, model: Model) -> DataFrame:
+def with_nearest(rows: DataFrame, model: Model | Centres) -> DataFrame:
     """Set ``cluster`` to the nearest centre's id and ``score`` to its distance, or to null without a model."""
-    if not model:
+    centres = Centres.of(rows.sparkSession, model)
+    if centres.inlined is None:
+        return _set_nearest(join_nearest(rows, centres.table, centres.size))
+    if not centres.inlined:
         return rows.withColumns({"cluster": F.lit(None).cast("long"), "score": F.lit(None).cast("double")})
-    measured = with_distances(rows, [centre.point for centre in model])
-    return _with_winner(measured, _array(f"{centre.id}L" for centre in model))
+    for number, block in enumerate(batched(centres.inlined, UNROLL_LIMIT)):
+        ids = _array(f"{centre.id}L" for centre in block)
+        best = {"cluster": f"get({ids}, int(array_position(distances, score)) - 1)"}
+        if number:
+            rows = rows.withColumnRenamed("score", "_so_far")
+            best = {"cluster": f"if(score < _so_far, {best['cluster']}, cluster)", "score": "least(score, _so_far)"}
+        measured = with_distances(rows, [centre.point for centre in block])
+        rows = measured.withColumns({name: F.expr(value) for name, value in best.items()}).drop("distances", "_so_far")
+    return rows
+
+
+def with_nearest_on_arrival(clicks: DataFrame, versions: DataFrame) -> DataFrame:
+    """Set ``cluster`` and ``load_id`` by the model load in force at each click's ``received_at``.
+
+    This is an as-of join by whole seconds, each of which knows the load in force at its start and those during
+    it. Clicks from before the first load get nulls.
+    """
+    version = F.struct("loaded_at", "load_id").alias("_version")
+    arrival = F.unix_seconds("received_at").alias("_second")
+    moments = versions.select(F.unix_seconds("loaded_at").alias("_second"), version)
+    moments = moments.unionByName(clicks.select(arrival).dropna(), allowMissingColumns=True)
+    seconds = moments.groupBy("_second").agg(F.collect_list("_version").alias("_during"))
+    last, day = {"_before": F.array_max("_during")}, floor_div(F.col("_second"), DAY)
+    timeline = Lookup(materialize(running(seconds, F.max, last, ["_second"], day, include_own=False), "timeline"))
+
+    dated = timeline.attach(clicks.select("*", arrival), _same_names("_second"), _same_names("_before", "_during"))
+    in_force = F.expr("nvl(array_max(filter(_during, load -> load.loaded_at <= received_at)), _before)")
+    dated = dated.select(*clicks.columns, in_force.alias("_version"))
+    [(largest,)] = versions.agg(F.max(F.array_size("centres"))).collect()
+    scored = join_nearest(dated, versions.select(version, F.inline("centres")), largest or 0, on=["_version"])
+    return _set_nearest(scored).withColumn("load_id", F.col("_version.load_id")).drop("_version", "score")
+
+
+def with_every_distance(rows: DataFrame, model: Model | Centres) -> DataFrame:
+    """Repeat each row for every centre, with its ``centre_id`` and the ``score`` against it."""
+    centres = Centres.of(rows.sparkSession, model)
+    paired = _with_blocks(rows, centres.table, centres.size).withColumn("centre", F.explode("_centres"))
+    return paired.selectExpr(*rows.columns, "centre.id AS centre_id", f"{_distance_to('centre')} AS score")
 
 
-def with_nearest_on_arrival(clicks: DataFrame, versions: Sequence[Version]) -> DataFrame:
-    """Set ``cluster`` and ``load_id`` by the version in force at each click's ``received_at``.
+def join_nearest(
+    rows: DataFrame, centres: DataFrame, size: int, on: Sequence[str] = (), other_than: str | None = None
+) -> DataFrame:
+    """Add ``nearest``, the ``score`` and ``id`` of the nearest centre that agrees with a row in the columns ``on``.
 
-    ``versions`` are in the order in which they took effect. Clicks from before the first get nulls.
+    ``size`` is the most centres that a row can meet. Their ``offset``, if they have one, is added to each distance.
+    The centre whose id is in the column ``other_than`` is left out.
     """
+    eligible = f"filter(_centres, centre -> centre.id != {other_than})" if other_than else "_centres"
+    scores = f"transform({eligible}, centre -> named_struct('score', {_distance_to('centre')}, 'id', centre.id))"
+    nearest = F.expr(f"array_min({scores})")
+    if size <= BLOCK_CENTRES:
+        return _with_blocks(rows, centres, size, on).select(*rows.columns, nearest.alias("nearest"))
 
-    def in_force(value: Callable[[Version], str]) -> str:
-        cases = (f"WHEN unix_micros(received_at) >= {each.loaded_at} THEN {value(each)}" for each in versions[::-1])
-        return f"CASE {' '.join(cases)} END" if versions else "NULL"
+    # Each distinct point meets every block. Written out, the winners join back in a way that lets a hot point split.
+    point = F.struct(*on, *FEATURES, *filter(None, [other_than])).alias("_point")
+    met = _with_blocks(rows.select(point).distinct().select("_point", "_point.*"), centres, size, on)
+    winners = materialize(met.groupBy("_point").agg(F.min(nearest).alias("nearest")), "nearest")
+    return rows.select("*", point).join(winners, "_point", "left").drop("_point")
 
-    dated = clicks.withColumn("load_id", F.expr(in_force(lambda version: f"{version.load_id}L")).cast("long"))
-    size = max((len(version.model) for version in versions), default=0)
-    if not size:
-        return with_nearest(dated, ()).drop("score")
 
-    def padded(model: Model) -> str:
-        """Every model gets the same number of points. A repeated one never wins, as ties go to the first."""
-        points = [centre.point for centre in model] or [(0,) * len(FEATURES)]
-        return _array(map(_array, _literals(islice(cycle(points), size))))
+def _with_blocks(rows: DataFrame, centres: DataFrame, size: int, on: Sequence[str] = ()) -> DataFrame:
+    """Repeat each row for every block of ``_centres``. The blocks are broadcast if they are measured to be small."""
+    count = max(math.ceil(size / BLOCK_CENTRES), 1)
+    offset = F.col("offset") if "offset" in centres.columns else F.lit(0.0)
+    centre = F.struct("id", *(F.col(name).cast("double").alias(name) for name in FEATURES), offset.alias("offset"))
+    block = F.pmod(F.hash("id"), F.lit(count)).alias("_block")
+    blocks = Lookup(centres.groupBy(*on, block).agg(F.collect_list(centre).alias("_centres")))
+    repeated = _with_doubles(rows).withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    return blocks.attach(repeated, _same_names(*on, "_block"), _same_names("_centres"))
 
-    chosen = dated.withColumn("_points", F.expr(f"nvl({in_force(lambda each: padded(each.model))}, {padded(())})"))
-    coordinates = [[f"_points[{at}][{axis}]" for axis in range(len(FEATURES))] for at in range(size)]
-    ids = in_force(lambda version: _array(f"{centre.id}L" for centre in version.model))
-    return _with_winner(_measure(chosen, coordinates, "_points"), ids).drop("_points", "score")
 
+def _set_nearest(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"cluster": F.col("nearest.id"), "score": F.col("nearest.score")}).drop("nearest")
 
-def with_every_distance(rows: DataFrame, model: Model) -> DataFrame:
-    """Repeat each row for every centre, with its ``centre_id`` and the ``score`` against it."""
-    listed = ", ".join(f"struct({centre.id}L, {', '.join(map(_double, centre.point))})" for centre in model)
-    fields = ", ".join(f"centre_{name} double" for name in FEATURES)
-    centres = F.expr(f"array({listed})").cast(f"array<struct<centre_id long, {fields}>>")
-    score = F.expr(_distance([f"centre_{name}" for name in FEATURES]))
-    return _with_doubles(rows).select("*", F.inline(centres)).select(*rows.columns, "centre_id", score.alias("score"))
-
-
-def _measure(rows: DataFrame, points: Sequence[Sequence[str]], as_array: str) -> DataFrame:
-    """Add ``distances`` and ``score`` for points that are given both one by one and as a single array."""
-    if len(points) <= UNROLL_LIMIT:
-        listed = ", ".join(map(_distance, points))
-        distances, score = f"array({listed})", f"least({listed}, double('inf'))"
-    else:
-        each = _distance([f"point[{axis}]" for axis in range(len(points[0]))])
-        distances, score = f"transform({as_array}, point -> {each})", "array_min(distances)"
-    kept = [name for name in rows.columns if name != "score"]
-    measured = _with_doubles(rows).select(*kept, F.expr(f"{distances} AS distances"), F.expr(f"{score} AS score"))
-    # Passing the results through a generator keeps the optimiser from copying these long expressions into a
-    # later filter or condition, where they would end up in one method that the JVM only interprets.
-    return measured.select(*kept, F.expr("inline(array(struct(distances, score)))"))
+
+def _same_names(*names: str) -> dict[str, str]:
+    return {name: name for name in names}
 
 
-def _with_winner(measured: DataFrame, ids: str) -> DataFrame:
-    winner = F.expr(f"get({ids}, int(array_position(distances, score)) - 1)")
-    return measured.withColumn("cluster", winner).drop("distances")
+def _distance_to(centre: str) -> str:
+    return _distance([f"{centre}.{name}" for name in (*FEATURES, "offset")])
 
 
 def _with_doubles(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Building a Spark session, and small helpers for running work on one."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -38,12 +38,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
-def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a frame that has to be small, failing rather than truncating when it is not."""
+def collect_if_small(frame: DataFrame, limit: int) -> list[Row] | None:
+    """All rows of a frame, or None if it has more than ``limit``."""
     rows = frame.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"expected at most {limit:,} {what}")
-    return rows
+    return rows if len(rows) <= limit else None
 
 
 @contextmanager
@@ -75,3 +73,11 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def in_background[T](spark: SparkSession, action: Callable[..., T], *arguments) -> Future[T]:
+    """Start a Spark action in the caller's job group without waiting for it."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    future = pool.submit(inheritable_thread_target(spark)(action), *arguments)
+    pool.shutdown(wait=False)
+    return future

@@ -31,12 +31,15 @@ def has_avro_package(spark: SparkSession) -> bool:
 class Archive:
     """Events under ``<root>/generation=<n>/shard=<n>/``. Nothing in it is ever overwritten.
 
-    Without a ``file_format``, files are Avro where the spark-avro package is installed, else Parquet.
+    Without a ``file_format``, an archive keeps that of its files. A new one is Avro where the spark-avro package
+    is installed, else Parquet.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str | None = None):
         self._spark = spark
         self._root = Location(spark, root)
+        extensions = (name.rpartition(".")[2] for name in self._root.file_names())
+        file_format = file_format or next((known for known in extensions if known in ("avro", "parquet")), None)
         if file_format in (None, "avro"):
             fallback = _BUNDLED_AVRO if file_format else "parquet"
             file_format = "avro" if has_avro_package(spark) else fallback
@@ -93,4 +96,6 @@ class Archive:
         return reader.load(folder.path).select(*schema.names)
 
     def _write(self, rows: DataFrame, folder: Location, *partitions: str) -> None:
-        rows.write.format(self._format).partitionBy(*partitions).mode("append").save(folder.path)
+        # Rebalancing makes the number of files follow the bytes: large folders are split and small ones share a task.
+        writer = rows.hint("rebalance", *partitions).write.format(self._format)
+        writer.partitionBy(*partitions).mode("append").save(folder.path)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -10,9 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clicktide.functions.times import MICROS_PER_SECOND
+from clicktide.operators.overlap import Overlap, covering_ranges
 from clicktide.schemas import CENTRES, EVENT_KEY, EVENTS
-from clicktide.segmentation.model import Model, model_frame, read_model
-from clicktide.sources.scratch import runs_in_one_process, scratch_folder
+from clicktide.segmentation.model import Centres, Model
+from clicktide.sources.scratch import materialize, runs_in_one_process, scratch_folder
 
 URL_SETTING = "spark.clicktide.jdbc.url"
 SLICES = 3
@@ -43,11 +46,9 @@ class _DatabaseTable:
     """A table in a database that understands standard SQL with double-quoted column names."""
 
     def __init__(self, spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None):
-        if not _TABLE_NAME.fullmatch(table):
-            raise ValueError(f"not a plain table name: {table!r}")
         self._spark = spark
         self._url = url
-        self._table = table
+        self._table = _plain_name(table)
         self._properties = dict(properties or {})
         self._options = {"fetchsize": _ROWS_PER_TRIP, "batchsize": _ROWS_PER_TRIP} | self._properties
 
@@ -88,27 +89,31 @@ class _DatabaseTable:
 class EventDatabase(_DatabaseTable):
     """A table with the nine event columns, read and written over several connections."""
 
+    def create(self) -> bool:
+        """Create the table unless it exists. True if it is new."""
+        return self._create_if_missing(self._table, EVENTS, EVENT_KEY)
+
     def scan(self, slices: int = SLICES) -> DataFrame:
         """Read every event once, in disjoint slices. Filters and column choices reach the database.
 
-        Rows are dealt out by the remainder of their counter and address. Ranges of either, or of time,
-        would be as uneven as the traffic is.
+        A slice is a range of the primary key, so the database reads only that stretch of its index. The ranges
+        hold equally many rows however uneven the traffic is.
         """
         if slices < 1:
             raise ValueError("expected at least one slice")
-        slice_of = f'MOD(MOD("key", {slices}) + MOD("src", {slices}) + {2 * slices}, {slices})'
-        predicates = [f"COALESCE({slice_of}, 0) = {number}" for number in range(slices)]
-        return self._spark.read.jdbc(self._url, self._table, predicates=predicates, properties=self._options).to(EVENTS)
+        bounds = pairwise([None, *self._boundaries(slices), None])
+        return self._read([f"{_key_bound(low, '>', '>=')} AND {_key_bound(high, '<', '<')}" for low, high in bounds])
 
-    def export(self, events: DataFrame, slices: int = SLICES, attempts: int = 3) -> None:
+    def export(self, events: DataFrame, slices: int = SLICES, attempts: int = 3, all_new: bool = False) -> None:
         """Add the events that the table lacks, creating it if need be.
 
+        Its keys are read only for the times that the events touch, and at first not at all if they are ``all_new``.
         A task that is lost just after its commit would insert its rows again. The primary key makes that
         fail, and the next attempt sends only what is still missing.
         """
-        is_new = self._create_if_missing(self._table, EVENTS, EVENT_KEY)
+        all_new = self.create() or all_new
         for attempts_left in reversed(range(attempts)):
-            missing = events if is_new else events.join(self.scan(slices), list(EVENT_KEY), "left_anti")
+            missing = events if all_new else self._missing(events, slices)
             try:
                 # Each connection fills its own stretch of the primary key, in order, so they rarely contend.
                 self._insert(missing.repartitionByRange(slices, *EVENT_KEY).sortWithinPartitions(*EVENT_KEY))
@@ -116,29 +121,108 @@ class EventDatabase(_DatabaseTable):
             except (Py4JJavaError, PySparkException):
                 if not attempts_left:
                     raise
-            is_new = False
+            all_new = False
+
+    def _missing(self, events: DataFrame, slices: int) -> DataFrame:
+        minutes = Overlap.of(events).minutes
+        if minutes is None:
+            held = self.scan(slices)
+        else:
+            ranges = (map(self._time_literal, ends) for ends in covering_ranges(minutes))
+            held = self._read([f'"ts" BETWEEN {first} AND {last}' for first, last in ranges] or ["1 = 0"])
+        # Written out first, since the table is about to change under any task that would read it again.
+        return materialize(events.join(held, list(EVENT_KEY), "left_anti"), "missing-events")
+
+    def _read(self, predicates: list[str]) -> DataFrame:
+        return self._spark.read.jdbc(self._url, self._table, predicates=predicates, properties=self._options).to(EVENTS)
+
+    def _boundaries(self, slices: int) -> list[tuple[str, int, int]]:
+        """The first key of every slice but the first, from one walk along the primary key."""
+        found, key = [], _quoted(EVENT_KEY)
+        with self._connection() as connection:
+            counted = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {self._table}")
+            counted.next()
+            for start, end in pairwise(counted.getLong(1) * number // slices for number in range(slices)):
+                row = connection.createStatement().executeQuery(
+                    f"SELECT {key} FROM {self._table} WHERE {_key_bound(found[-1] if found else None, '>', '>=')} "
+                    f"ORDER BY {key} OFFSET {end - start} ROWS FETCH FIRST 1 ROW ONLY"
+                )
+                if row.next():
+                    found.append((f"{{ts '{row.getTimestamp(1).toString()}'}}", row.getLong(2), row.getLong(3)))
+        return found
+
+    def _time_literal(self, micros: int) -> str:
+        """An instant as JDBC writes it, which is in the JVM's time zone."""
+        time = self._spark._jvm.java.sql.Timestamp(micros // 1000)
+        time.setNanos(micros % MICROS_PER_SECOND * 1000)
+        return f"{{ts '{time.toString()}'}}"
 
     def _insert(self, events: DataFrame) -> None:
         events.select(*EVENTS.names).write.jdbc(self._url, self._table, "append", self._options)
 
 
 class ModelDatabase(_DatabaseTable):
-    """A table of centres, for an operational database that scores clicks itself."""
-
-    def live(self) -> Model:
+    """A table of centres with its staging table, for an operational database that scores clicks itself."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        table: str,
+        properties: Mapping[str, str] | None = None,
+        staging: str | None = None,
+    ):
+        super().__init__(spark, url, table, properties)
+        self._staging = _plain_name(staging or f"{table}_staging")
+
+    def live(self) -> Centres:
         """The model that the database scores with."""
-        return read_model(self._spark.read.jdbc(self._url, self._table, properties=self._options))
+        return Centres(self._read(self._table))
+
+    def staged(self) -> DataFrame:
+        """The contents of the staging table."""
+        return self._read(self._staging)
 
-    def replace(self, model: Model) -> None:
-        """Load a model into a cleared staging table, then swap it in within one transaction."""
-        staging, columns = f"{self._table}_staging", _quoted(CENTRES.names)
-        for table in (self._table, staging):
+    def stage(self, model: Model | Centres) -> None:
+        """Clear the staging table and load a model into it, or raise ``InvalidModel`` and leave it empty."""
+        for table in (self._table, self._staging):
             self._create_if_missing(table, CENTRES, ["id"])
-        self._transaction(f"DELETE FROM {staging}")
-        model_frame(self._spark, model).write.jdbc(self._url, staging, "append", self._options)
-        self._transaction(
-            f"DELETE FROM {self._table}", f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
-        )
+        self._transaction(f"DELETE FROM {self._staging}")
+        centres = Centres.of(self._spark, model).checked()
+        centres.coalesce(SLICES).write.jdbc(self._url, self._staging, "append", self._options)
+
+    def promote(self) -> None:
+        """Replace the live model by the staged one, within one transaction."""
+        columns = _quoted(CENTRES.names)
+        copy = f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {self._staging}"
+        self._transaction(f"DELETE FROM {self._table}", copy)
+
+    def replace(self, model: Model | Centres) -> None:
+        """Stage a model and promote it. A stop before the end leaves the old one live."""
+        self.stage(model)
+        self.promote()
+
+    def publish(self, centres: DataFrame) -> None:
+        """Like :meth:`replace`, for a table of centres."""
+        self.replace(Centres(centres))
+
+    def _read(self, table: str) -> DataFrame:
+        return self._spark.read.jdbc(self._url, table, properties=self._options).to(CENTRES)
+
+
+def _plain_name(table: str) -> str:
+    if not _TABLE_NAME.fullmatch(table):
+        raise ValueError(f"not a plain table name: {table!r}")
+    return table
+
+
+def _key_bound(bound: tuple[str, int, int] | None, beyond: str, at_last: str) -> str:
+    """Compare the primary key with a bound. The leading condition on ``ts`` is what an index can use."""
+    if bound is None:
+        return "1 = 1"
+    ts, key, src = bound
+    rest = f'"key" {beyond} {key} OR "key" = {key} AND "src" {at_last} {src}'
+    return f'"ts" {beyond}= {ts} AND ("ts" {beyond} {ts} OR {rest})'
 
 
 def _quoted(columns: Sequence[str]) -> str:

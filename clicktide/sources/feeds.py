@@ -35,8 +35,7 @@ def stream_files(
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream accepts a single file only if it is named by a pattern.
-    name = location.path.rpartition("/")[2]
-    return reader.parquet(location.sibling(f"{{{name}}}").path)
+    return reader.parquet(location.sibling(f"{{{location.name}}}").path)
 
 
 def even_spans(rows: DataFrame, position: Column, at_least: int = MIN_REPLAY_BATCHES) -> Column:

@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def sibling(self, name: str) -> "Location":
         parent, slash, _ = self.path.rpartition("/")
         return Location(self.spark, f"{parent}{slash}{name}")
@@ -36,6 +40,14 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def file_names(self) -> Iterator[str]:
+        """The names of the files anywhere below this folder, listed only as far as they are asked for."""
+        system, path = self._handles()
+        if system.exists(path):
+            files = system.listFiles(path, True)
+            while files.hasNext():
+                yield files.next().getPath().getName()
+
     def make_folder(self) -> "Location":
         system, path = self._handles()
         system.mkdirs(path)
@@ -65,6 +77,17 @@ class Location:
         system.deleteOnExit(path)
 
 
+@contextmanager
+def pending_beside(neighbour: Location) -> Iterator[Location]:
+    """Yield a new hidden folder, which is removed again if the block fails."""
+    pending = neighbour.sibling(f"_pending-{uuid4().hex}").make_folder()
+    try:
+        yield pending
+    except Exception:
+        pending.remove()
+        raise
+
+
 @contextmanager
 def appearing_at_once(target: Location) -> Iterator[Location]:
     """Yield a new hidden folder that becomes ``target`` when the block succeeds.
@@ -73,10 +96,6 @@ def appearing_at_once(target: Location) -> Iterator[Location]:
     """
     if target.exists():
         raise FileExistsError(f"{target.path} exists already")
-    pending = target.sibling(f"_pending-{uuid4().hex}").make_folder()
-    try:
+    with pending_beside(target) as pending:
         yield pending
         pending.move_to(target)
-    except Exception:
-        pending.remove()
-        raise

@@ -1,6 +1,7 @@
 """The tables that jobs write for others to read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktide import schemas
 from clicktide.operators.rollups import PAIRS, ROLLUPS
@@ -17,7 +18,13 @@ ACTIONS = Table(
 CYCLES = Table(
     "cycles",
     "cycle_no long, clock timestamp, calls long, accepted long, scored_with_load long, generation long, "
-    "hot_events long, retrained boolean, top_user string, top_url string",
+    "top_user string, top_url string",
+    merge=lambda parts: parts.groupBy("cycle_no").agg(
+        F.max("clock").alias("clock"),
+        *(F.sum(name).alias(name) for name in ("calls", "accepted")),
+        *(F.max(name).alias(name) for name in ("scored_with_load", "generation")),
+        *(F.max_by(name, "clock").alias(name) for name in ("top_user", "top_url")),
+    ),
     journal=True,
 )
 

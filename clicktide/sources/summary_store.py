@@ -10,19 +10,19 @@ from clicktide.sources.commits import CommitLog, Table
 
 
 class SummaryStore:
-    """Summaries kept as one partial summary per batch, merged when they are read and when commits are folded.
+    """Summaries kept as one partial summary per batch, merged when they are read and by upkeep.
 
     A late event therefore updates its own second without anything being rewritten or held in memory.
     """
 
     def __init__(self, spark: SparkSession, root: str, summaries: Sequence[Summary]):
         self._tables = {summary: Table(summary.name, summary.schema, summary.merge) for summary in summaries}
-        self._log = CommitLog(spark, root, list(self._tables.values()))
+        self.log = CommitLog(spark, root, list(self._tables.values()))
 
     def merge(self, token: str, events: DataFrame) -> None:
         """Merge a batch of events into all summaries at once, unless this token was merged before."""
-        if not self._log.find(token):
-            with self._log.commit(token) as draft:
+        if not self.log.find(token):
+            with self.log.commit(token) as draft:
                 draft.add_all({table: summary.build(events) for summary, table in self._tables.items()})
 
     def read(self, summary: Summary) -> DataFrame:
@@ -31,11 +31,11 @@ class SummaryStore:
 
     def read_parts(self, summary: Summary) -> DataFrame:
         """The partial summaries, in which a key may repeat. This spares a shuffle if they are aggregated further."""
-        return self._log.read(self._tables[summary])
+        return self.log.read(self._tables[summary])
 
     def read_with_change(self, summary: Summary, token: str, measure: str) -> DataFrame:
         """Like :meth:`read`, with ``added``: what the batch with this token contributed to a count."""
         table = self._tables[summary]
-        change = self._log.read_added(table, token).select(*summary.keys, F.col(measure).alias("added"))
+        change = self.log.read_added(table, token).select(*summary.keys, F.col(measure).alias("added"))
         parts = self.read_parts(summary).unionByName(change, allowMissingColumns=True)
         return summary.merge(parts, F.coalesce(F.sum("added"), F.lit(0)).alias("added"))

@@ -1,21 +1,31 @@
 """Plain text files: lists that are read in line order, and dumps of the event table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.operators.dictionaries import AGENTS, URLS
 from clicktide.operators.lines import event_line
 from clicktide.operators.ordering import number_rows
+from clicktide.session import local_frame
+from clicktide.sources.files import Location, appearing_at_once
+
+_SET_ASIDE = "_set_aside/lines"
+
+_log = logging.getLogger(__name__)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` of the files at a path with its ``line_no`` from 1, files taken in name order."""
+    """Every ``line`` of the files at a path with its ``line_no`` from 1, in name order and set-aside ones last."""
     position = {
         "file": F.col("_metadata.file_path"),
         "split": F.col("_metadata.file_block_start"),
         "within_split": F.monotonically_increasing_id(),
     }
-    numbered = number_rows(spark.read.text(path).withColumns(position), list(position))
+    lines = spark.read.text(path).withColumns(position)
+    lines = lines.unionByName(set_aside_lines(spark, path).toDF("value"), allowMissingColumns=True)
+    numbered = number_rows(lines, list(map(F.asc_nulls_last, position)))
     return numbered.select(F.col("place").alias("line_no"), F.col("value").alias("line"))
 
 
@@ -29,5 +39,20 @@ def read_lists(spark: SparkSession, urls_path: str, agents_path: str) -> DataFra
 
 
 def write_dump(events: DataFrame, path: str) -> None:
-    """Write events to a new folder as comma-separated lines without a header."""
-    events.select(event_line()).write.text(path)
+    """Write events to a new folder as comma-separated lines without a header.
+
+    A line whose method holds a line end would be read as several. Such lines are set aside in the folder, with a
+    warning, where other tools do not see them and :func:`set_aside_lines` finds them.
+    """
+    has_line_end = F.nvl("method", F.lit("")).rlike(r"[\r\n]")
+    with appearing_at_once(Location(events.sparkSession, path)) as pending:
+        events.where(~has_line_end).select(event_line()).write.mode("append").text(pending.path)
+        if count := events.where(has_line_end).count():
+            events.where(has_line_end).select(event_line()).write.parquet((pending / _SET_ASIDE).path)
+            _log.warning("%d events hold a line end and are in %s/%s, as Parquet", count, path, _SET_ASIDE)
+
+
+def set_aside_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a dump that hold a line end."""
+    folder = Location(spark, path) / _SET_ASIDE
+    return spark.read.parquet(folder.path) if folder.exists() else local_frame(spark, [], "line string")

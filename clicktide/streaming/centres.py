@@ -1,16 +1,12 @@
 """Updating the model as archive generations arrive, without reading older generations again."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from clicktide.schemas import CENTRES, FEATURES
-from clicktide.segmentation.model import MAX_CENTRES, Centre, Model
-from clicktide.segmentation.points import Points, Share
-from clicktide.segmentation.refinement import moved_to_means, shares_of
-from clicktide.session import collect_at_most, local_frame
+from clicktide.segmentation.model import Centres
+from clicktide.segmentation.refinement import SUMS, moved_by, totals_by_centre
 from clicktide.sources.commits import CommitLog, Table
 from clicktide.sources.model_store import ModelStore
 from clicktide.streaming.job import StreamJob
@@ -20,56 +16,62 @@ _UPDATE = StructType(
         StructField("generation", LongType()),
         *CENTRES,
         StructField("members", LongType()),
-        StructField("sums", ArrayType(DecimalType(38, 0))),
+        *(StructField(name, DecimalType(38, 0)) for name in SUMS),
     ]
 )
-_UPDATES = Table("updates", _UPDATE, journal=True)
 
-type _State = tuple[Model, list[Share]]
+
+def _latest(updates: DataFrame) -> DataFrame:
+    """A centre's members only grow, so its fullest update in a generation is its last."""
+    return updates.groupBy("generation", "id").agg(F.max_by(F.struct("*"), "members").alias("last")).select("last.*")
+
+
+_CURRENT = Table("current", _UPDATE)
+_UPDATES = Table("updates", _UPDATE, _latest, journal=True)
 
 
 class CentreUpdates(StreamJob):
-    """Sequential k-means: each centre is the mean of all rows that it was nearest to when they arrived.
+    """Sequential k-means: each centre is the mean of all rows that it was nearest to before their generation.
 
-    The state is a count and four exact sums per centre. A batch that holds several generations, such as a
-    backlog, is applied one generation at a time, and the model is published after each.
+    The state is a count and four exact sums per centre. A batch is applied one generation at a time, and the model
+    is published after each. A generation may arrive in parts. One that is topped up after a later generation has
+    begun is still scored against the model from before it, and counts towards the latest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, start: Model, models: ModelStore):
+    def __init__(self, spark: SparkSession, root: str, start: Centres, models: ModelStore):
         super().__init__(spark, root)
-        self._log = CommitLog(spark, self.root, [_UPDATES])
+        self._log = self.with_upkeep(CommitLog(spark, self.root, [_CURRENT, _UPDATES]))
+        self._start_model = start
         self._models = models
-        self._state = self._stored_state() if self._log.head() else (start, [Share()] * len(start))
+        [(self._generation,)] = self._log.read(_CURRENT).agg(F.max("generation")).collect()
+        self._model = start if self._generation is None else Centres(self._log.read(_CURRENT))
 
     def updates(self) -> DataFrame:
         """Every centre after every generation, with its ``members`` so far."""
-        return self._log.read(_UPDATES).drop("sums")
+        return _latest(self._log.read(_UPDATES)).drop(*SUMS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("generation", *FEATURES)
 
     def process(self, token: str, batch: DataFrame) -> None:
-        with Points(batch, F.col("generation")).cached() as points:
-            for generation in sorted(extent.group for extent in points.extents()):
-                step = f"{token}-generation-{generation}"
-                if not self._log.find(step):
-                    self._absorb(step, generation, points)
-                self._models.replace(self._state[0], step)
-
-    def _absorb(self, token: str, generation: int, points: Points) -> None:
-        model, earlier = self._state
-        totals = [Share.pooled(pair) for pair in zip(earlier, shares_of(points, model, generation), strict=True)]
-        model = moved_to_means(model, totals)
-        rows = [
-            (generation, *centre, share.members, list(map(Decimal, share.sums)))
-            for centre, share in zip(model, totals, strict=True)
-        ]
-        with self._log.commit(token) as draft:
-            draft.add(_UPDATES, local_frame(self.spark, rows, _UPDATE))
-        self._state = model, totals
-
-    def _stored_state(self) -> _State:
-        rows = collect_at_most(self._log.read_added(_UPDATES), MAX_CENTRES, "centres in a model")
-        rows.sort(key=lambda row: row.id)
-        model = tuple(Centre(*(row[name] for name in CENTRES.names)) for row in rows)
-        return model, [Share(members=row.members, sums=tuple(map(int, row.sums))) for row in rows]
+        for (generation,) in sorted(batch.select("generation").distinct().collect()):
+            step = f"{token}-generation-{generation}"
+            if not self._log.find(step):
+                self._absorb(step, generation, batch.where(F.col("generation") == generation))
+            self._models.replace(self._model, step)
+
+    def _absorb(self, token: str, generation: int, rows: DataFrame) -> None:
+        is_first = self._generation is None
+        is_new = is_first or generation > self._generation
+        state = self._start_model.table if is_first else self._log.read(_CURRENT).drop("generation")
+        totals = totals_by_centre(rows, self._model if is_new else self._model_before(generation))
+        latest = generation if is_new else self._generation
+        with self._log.commit(token, replace=True) as draft:
+            update = moved_by(state, totals).withColumn("generation", F.lit(latest).cast("long"))
+            draft.add(_UPDATES, draft.add(_CURRENT, update))
+        self._generation, self._model = latest, Centres(self._log.read(_CURRENT))
+
+    def _model_before(self, generation: int) -> Centres:
+        earlier = self.updates().where(F.col("generation") < generation)
+        [(last,)] = earlier.agg(F.max("generation")).collect()
+        return self._start_model if last is None else Centres(earlier.where(F.col("generation") == last))

@@ -33,7 +33,7 @@ class ClickActions(StreamJob):
         spam_calls: int = actions.SPAM_CALLS,
     ):
         super().__init__(spark, root)
-        self._log = CommitLog(spark, self.root, [_ACTIVITY, _TASTES, ACTIONS])
+        self._log = self.with_upkeep(CommitLog(spark, self.root, [_ACTIVITY, _TASTES, ACTIONS]))
         self._dictionaries = dictionaries
         self._score = score
         self._spam_calls = spam_calls

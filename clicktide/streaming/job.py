@@ -7,10 +7,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktide.jobs.maintenance import MERGE_FROM, merge_files
 from clicktide.session import settings_in_force
+from clicktide.sources.commits import CommitLog
 from clicktide.sources.feeds import Replay
 from clicktide.sources.files import Location
 
+UPKEEP_SECONDS = 120
+
 
 class StreamJob(ABC):
     """A job that keeps its results and its checkpoint under one root folder.
@@ -24,6 +28,7 @@ class StreamJob(ABC):
         self.root = str(root)
         # Session settings that apply to this job's query alone.
         self.query_settings: dict[str, str] = {}
+        self._growing: list[CommitLog] = []
 
     @abstractmethod
     def process(self, token: str, batch: DataFrame) -> None:
@@ -38,8 +43,24 @@ class StreamJob(ABC):
         return self._start(stream, {"processingTime": interval} if interval else {"availableNow": True})
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
-        """Start the job and wait until it ends."""
-        self.start(stream, interval).awaitTermination()
+        """Start the job and wait until it ends, seeing to its upkeep meanwhile and once more at the end."""
+        query = self.start(stream, interval)
+        try:
+            while not query.awaitTermination(UPKEEP_SECONDS):
+                self.upkeep()
+        finally:
+            query.stop()
+        self.upkeep()
+
+    def with_upkeep(self, log: CommitLog) -> CommitLog:
+        """Note a log whose tables grow by a few small files with every batch."""
+        self._growing.append(log)
+        return log
+
+    def upkeep(self, merge_from: int = MERGE_FROM) -> None:
+        """Merge the files of tables that so many batches have added to. Batches go on beside this."""
+        for log in self._growing:
+            merge_files(log, merge_from)
 
     def replay(
         self, replay: Replay, stream: DataFrame | None = None, before_batch: Callable[[int], None] | None = None

@@ -29,7 +29,7 @@ class OnTimeCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, limit_seconds: int = HISTORY_SECONDS):
         super().__init__(spark, root)
-        self._log = CommitLog(spark, self.root, [_OPEN_KEYS, _COUNTS, _TOO_LATE])
+        self._log = self.with_upkeep(CommitLog(spark, self.root, [_OPEN_KEYS, _COUNTS, _TOO_LATE]))
         self._limit_micros = limit_seconds * MICROS_PER_SECOND
 
     def counts(self) -> DataFrame:

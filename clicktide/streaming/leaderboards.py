@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.operators.panels import LIST_LENGTH, WINDOW_SECONDS, Refresh, all_panels
-from clicktide.operators.rollups import ROLLUPS, unit_counts
+from clicktide.operators.rollups import ROLLUPS, rollups_among, unit_counts_of_all
 from clicktide.sources.commits import CommitLog, Table
 from clicktide.sources.results import PANELS
 from clicktide.streaming.job import StreamJob
 
-_COUNTS = {dimension: Table(summary.name, summary.schema) for dimension, summary in ROLLUPS.items()}
+_COUNTS = Table("counts", "summary string, group_a long, group_b long, counts long")
 
 
 class Leaderboards(StreamJob):
@@ -33,7 +33,7 @@ class Leaderboards(StreamJob):
         length: int = LIST_LENGTH,
     ):
         super().__init__(spark, root)
-        self._log = CommitLog(spark, self.root, [*_COUNTS.values(), PANELS])
+        self._log = CommitLog(spark, self.root, [_COUNTS, PANELS])
         self._dests = dests
         self._clock = clock
         self._seconds = seconds
@@ -62,11 +62,8 @@ class Leaderboards(StreamJob):
         if self._log.find(token):
             return
         view = Refresh(clock, self._seconds, self._length)
-        recent = view.window(events, "ts")
-        counts = {}
-        for dimension, summary in ROLLUPS.items():
-            still_visible = view.window(self._log.read(_COUNTS[dimension]))
-            counts[_COUNTS[dimension]] = summary.merge(still_visible.union(unit_counts(recent, dimension)))
+        earlier = self._log.read(_COUNTS).withColumn("second_ts", F.timestamp_seconds("group_b"))
+        visible = view.window(earlier).drop("second_ts").union(unit_counts_of_all(view.window(events, "ts")))
+        counts = visible.groupBy("summary", "group_a", "group_b").agg(F.sum("counts").alias("counts"))
         with self._log.commit(token, replace=True) as draft:
-            written = dict(zip(ROLLUPS, draft.add_all(counts), strict=True))
-            draft.add(PANELS, all_panels(written, self._dests(), view))
+            draft.add(PANELS, all_panels(rollups_among(draft.add(_COUNTS, counts)), self._dests(), view))

@@ -1,23 +1,25 @@
 """The whole application as one streaming job."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import from_micros, instant
-from clicktide.jobs.training import ArchiveRetraining
+from clicktide.functions.arithmetic import floor_div
+from clicktide.functions.times import MICROS_PER_SECOND, from_micros, instant, to_micros
+from clicktide.jobs.maintenance import MERGE_FROM
 from clicktide.operators.dictionaries import Dictionaries
 from clicktide.operators.retention import HISTORY_SECONDS, absent_from
 from clicktide.schemas import ARCHIVED_EVENTS
-from clicktide.segmentation.kmeans import Trainer
-from clicktide.segmentation.model import Model
-from clicktide.session import local_frame, run_together
+from clicktide.segmentation.kmeans import Fit, Trainer
+from clicktide.segmentation.model import Centres
+from clicktide.session import in_background, local_frame, run_together
 from clicktide.sources.archive import Archive
-from clicktide.sources.commits import CommitLog, Table
+from clicktide.sources.commits import CommitLog, Table, new_token
 from clicktide.sources.event_store import EventStore
 from clicktide.sources.model_store import ModelStore
 from clicktide.sources.results import CYCLES
@@ -25,29 +27,29 @@ from clicktide.streaming.job import StreamJob
 from clicktide.streaming.leaderboards import Leaderboards
 
 _START = "start"
-_ORIGIN = Table("origin", "generation long", journal=True)
+_ORIGIN = Table("origin", "generation long, micros long", journal=True)
 
 
 @dataclass(frozen=True)
 class LoopSettings:
-    """How long events stay in the operational table, and after how many cycles the model is fitted anew.
+    """How long events stay in the operational table, how long a cycle is, and after how many the model is refitted.
 
-    Ingest waits while the model is fitted. For a large archive set ``retrain_every`` to 0 and retrain in a job
-    of its own: the loop takes up whatever is published to its model store.
+    With ``retrain_every`` at 0 the loop never retrains, and takes up whatever is published to its model store.
     """
 
     history_seconds: int = HISTORY_SECONDS
-    retrain_every: int = 60
+    retrain_every: int = 6
+    cycle_seconds: int = 600
     trainer: Trainer = Trainer()
 
 
 class SegmentationLoop(StreamJob):
-    """Runs one cycle per batch of raw clicks.
+    """Ingests, archives and shows a feed that is in ``received_at`` order, and feeds new models back into it.
 
-    A cycle ingests the clicks with the live model, archives the accepted events as a generation, ages old
-    events out, refreshes the dashboard and, when it is due, retrains on the archive and publishes the model
-    that the next cycle scores with. Each step is recorded under the batch's token, so a restarted cycle does
-    just the steps that were left. The feed's arrival times are the clock.
+    A cycle is a fixed span of arrival time, and its events are one archive generation. When a retraining is due
+    after a cycle, it runs beside the next one and scores from the one after that, so ingest waits only for a fit
+    that takes longer than a cycle. Which model scores a click therefore depends on its arrival time alone, not on
+    batch sizes or restarts. Old events are aged out by :meth:`upkeep`.
 
     ``earlier`` is an archive from before the loop. It is read where it lies and counts in every retraining.
     """
@@ -65,17 +67,19 @@ class SegmentationLoop(StreamJob):
         self.archive = Archive(spark, f"{self.root}/archive", "parquet")
         self.models = ModelStore(spark, f"{self.root}/models")
         self.dashboard = Leaderboards(spark, f"{self.root}/dashboard", lambda: dictionaries().dests)
-        self._log = CommitLog(spark, f"{self.root}/cycles", [_ORIGIN, CYCLES])
+        self.with_upkeep(self.events.log)
+        self._log = self.with_upkeep(CommitLog(spark, f"{self.root}/cycles", [_ORIGIN, CYCLES]))
         self._dictionaries = dictionaries
         self._settings = settings
         self._earlier = local_frame(spark, [], ARCHIVED_EVENTS) if earlier is None else earlier
+        self._fits: dict[int, Future[Fit | None]] = {}
 
     def cycles(self) -> DataFrame:
-        """One row per finished cycle, with what it took in, kept and showed."""
-        return self._log.read(CYCLES)
+        """One row per cycle so far, with what it took in and last showed."""
+        return CYCLES.merge(self._log.read(CYCLES))
 
-    def start_with(self, stored: DataFrame, model: Model, clock: datetime) -> None:
-        """Take over an existing event table and model at ``clock``. Does nothing the second time.
+    def start_with(self, stored: DataFrame, model: Centres, clock: datetime) -> None:
+        """Take over an event table and a model, and begin the first cycle at ``clock``. Does nothing the second time.
 
         Stored events that the earlier archive lacks are exported now, so from here on every one is archived.
         """
@@ -89,55 +93,71 @@ class SegmentationLoop(StreamJob):
             lambda: self.dashboard.refresh(_START, stored, clock),
         )
         run_together(self.spark, steps)
-        self._record_origin(generation)
+        self._record_origin(generation, to_micros(clock))
 
     def process(self, token: str, batch: DataFrame) -> None:
-        if self._log.find(token):
-            return
-        [(calls, arrival)] = batch.agg(F.count("*"), F.max(F.unix_micros("received_at"))).collect()
-        if not calls:
-            return
-        clock = from_micros(arrival)
+        arrival = F.unix_micros("received_at")
         if not self._log.head():
-            self._record_origin(max([self._last_earlier_generation(), *self.archive.generations()]))
-        cycle_no = self._log.head()
-        generation = self._origin + cycle_no
-        retrain = self._settings.retrain_every > 0 and cycle_no % self._settings.retrain_every == 0
-
-        self.events.ingest(token, batch, self._dictionaries(), self.models.score_with_live)
+            [(first,)] = batch.agg(F.min(arrival)).collect()
+            if first is None:
+                return
+            self._record_origin(max([self._last_earlier_generation(), *self.archive.generations()]), first)
+        elapsed = F.greatest(arrival - self._origin.micros, F.lit(0))
+        cycle = floor_div(elapsed, self._settings.cycle_seconds * MICROS_PER_SECOND) + 1
+        for cycle_no, calls, last in sorted(batch.groupBy(cycle).agg(F.count("*"), F.max(arrival)).collect()):
+            if not self._log.find(part := f"{token}-cycle-{cycle_no}"):
+                self._run_part(part, batch.where(cycle == cycle_no), cycle_no, calls, from_micros(last))
+
+    def upkeep(self, merge_from: int = MERGE_FROM) -> None:
+        """Also delete the events that are archived and, by the latest arrival, past the history limit."""
+        super().upkeep(merge_from)
+        [(clock,)] = self._log.read(CYCLES).agg(F.max(F.unix_micros("clock"))).collect()
+        if clock is not None:
+            self.events.expire(new_token("expiry"), self._history(), from_micros(clock), self._settings.history_seconds)
+
+    def _run_part(self, token: str, clicks: DataFrame, cycle_no: int, calls: int, clock: datetime) -> None:
+        """Take in the clicks that one batch has of one cycle. After a restart only the steps that were left run."""
+        self._update_model(cycle_no, clock)
+        generation = self._origin.generation + cycle_no
+        self.events.ingest(token, clicks, self._dictionaries(), self.models.score_with_live)
         accepted = self.events.added_by(token)
-        self.archive.export(accepted, generation)
-        steps = [
-            lambda: self.events.expire(f"{token}-expiry", None, clock, self._settings.history_seconds),
+        steps = (
+            lambda: self.archive.export(accepted, generation),
             lambda: self.dashboard.refresh(token, accepted, clock),
-        ]
-        if retrain and not self.models.has_published(token):
-            steps.append(lambda: self._retrain(token, clock))
+        )
         run_together(self.spark, steps)
 
         known = {"cycle_no": cycle_no, "calls": calls, "generation": generation}
-        report = self._observations(accepted).withColumns(
-            {name: F.lit(value).cast("long") for name, value in known.items()}
-            | {"clock": instant(clock), "retrained": F.lit(retrain)}
-        )
+        facts = {name: F.lit(value).cast("long") for name, value in known.items()} | {"clock": instant(clock)}
         with self._log.commit(token) as draft:
-            draft.add(CYCLES, report)
+            draft.add(CYCLES, self._observations(accepted).withColumns(facts))
+
+    def _update_model(self, cycle_no: int, clock: datetime) -> None:
+        """Publish the fit that this cycle scores with, and start the one that a later cycle will."""
+        if not (every := self._settings.retrain_every):
+            return
+        needed, upcoming = ((cycle_no - lag) // every * every for lag in (2, 1))
+        for last_cycle in {needed, upcoming} - self._fits.keys():
+            if last_cycle > 0 and not self.models.has_published(f"after-cycle-{last_cycle}"):
+                rows = self._history().where(F.col("generation") <= self._origin.generation + last_cycle)
+                self._fits[last_cycle] = in_background(self.spark, self._settings.trainer.fit, rows)
+        if needed in self._fits and (fit := self._fits.pop(needed).result()):
+            self.models.replace(fit.model, f"after-cycle-{needed}", clock)
+
+    def _history(self) -> DataFrame:
+        return self._earlier.unionByName(self.archive.read())
 
     def _last_earlier_generation(self) -> int:
         return self._earlier.agg(F.max("generation")).first()[0] or 0
 
-    def _record_origin(self, generation: int) -> None:
+    def _record_origin(self, generation: int, micros: int) -> None:
         with self._log.commit(_START) as draft:
-            draft.add(_ORIGIN, local_frame(self.spark, [(generation,)], _ORIGIN.schema))
+            draft.add(_ORIGIN, local_frame(self.spark, [(generation, micros)], _ORIGIN.schema))
 
     @cached_property
-    def _origin(self) -> int:
-        """The last generation from before the first cycle."""
-        return self._log.read(_ORIGIN).first().generation
-
-    def _retrain(self, token: str, clock: datetime) -> None:
-        job = ArchiveRetraining(self.spark, self.archive, self.models, f"{self.root}/training", self._settings.trainer)
-        job.run(earlier=self._earlier, token=token, at=clock)
+    def _origin(self) -> Row:
+        """The last generation from before the first cycle, and when that cycle begins."""
+        return self._log.read(_ORIGIN).first()
 
     def _observations(self, accepted: DataFrame) -> DataFrame:
         leaders = self.dashboard.panels().where(F.col("place") == 1)
@@ -145,10 +165,5 @@ class SegmentationLoop(StreamJob):
         def leader(panel: str) -> DataFrame:
             return leaders.agg(F.max(F.when(F.col("panel") == panel, F.col("label"))))
 
-        return accepted.agg(F.count("*").alias("accepted"), F.max("load_id").alias("scored_with_load")).withColumns(
-            {
-                "hot_events": self.events.events().agg(F.count("*")).scalar(),
-                "top_user": leader("users").scalar(),
-                "top_url": leader("dests").scalar(),
-            }
-        )
+        counts = accepted.agg(F.count("*").alias("accepted"), F.max("load_id").alias("scored_with_load"))
+        return counts.withColumns({"top_user": leader("users").scalar(), "top_url": leader("dests").scalar()})

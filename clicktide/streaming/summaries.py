@@ -19,6 +19,7 @@ class Summaries(StreamJob):
     def __init__(self, spark: SparkSession, root: str, summaries: Sequence[Summary]):
         super().__init__(spark, root)
         self.store = SummaryStore(spark, self.root, summaries)
+        self.with_upkeep(self.store.log)
         self._inputs = sorted({name for summary in summaries for name in summary.inputs})
 
     def prepare(self, stream: DataFrame) -> DataFrame:

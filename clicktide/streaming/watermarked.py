@@ -35,7 +35,7 @@ class WatermarkedCounts(StreamJob):
         state_partitions: int = 4,
     ):
         super().__init__(spark, root)
-        self._log = CommitLog(spark, self.root, [_COUNTS])
+        self._log = self.with_upkeep(CommitLog(spark, self.root, [_COUNTS]))
         self._time_column = time_column
         self._label = label
         self._seconds = seconds

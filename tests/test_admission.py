@@ -41,11 +41,11 @@ def test_a_click_resent_thousands_of_times_is_accepted_once(spark):
     assert verdicts == [(1, None)] + [(seq, "repeated_key") for seq in range(2, 5001)]
 
 
-def test_overlap_keeps_the_touched_minutes_or_else_everything(spark):
-    history = frame(spark, [event(ts=at(seconds)) for seconds in (-1, 0, 59, 60, 86_400)])
-    batch = frame(spark, [event(ts=at(30)), event(ts=at(86_401)), event(ts=None)])
+def test_overlap_keeps_the_touched_times_or_else_everything(spark):
+    history = frame(spark, [event(ts=at(seconds)) for seconds in (-1, 0, 20, 59, 60, 86_400, 86_401)])
+    batch = frame(spark, [*(event(ts=at(seconds)) for seconds in (0, 30, 59, 86_401)), event(ts=None)])
 
-    assert rows(Overlap.of(batch).restrict(history), "ts") == [(at(0),), (at(59),), (at(86_400),)]
+    assert rows(Overlap.of(batch).restrict(history), "ts") == [(at(0),), (at(20),), (at(59),), (at(86_401),)]
     assert Overlap.of(batch).days == {at(0).date(), at(86_400).date()}
     too_scattered = Overlap.of(batch, max_minutes=1)
     assert too_scattered.days is None

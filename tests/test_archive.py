@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from clicktide.jobs.compaction import compact
 from clicktide.jobs.harvest import TrainingSet
+from clicktide.jobs.training import ArchiveRetraining
 from clicktide.schemas import EVENTS, FEATURES
 from clicktide.sources.archive import Archive
 from clicktide.sources.database import EventDatabase, default_url
+from clicktide.sources.model_store import ModelStore
 from clicktide.sources.tables import read_table
 from tests.support import assert_same, forget_last_batch, rows, stop_at_commit
 
@@ -34,6 +36,22 @@ def test_an_export_can_be_stopped_and_repeated(spark, tmp_path, events, file_for
     assert_same(archive.read(2).select(*EVENTS.names), events)
     assert_same(archive.read(1).select(*EVENTS.names), events.where("key = 7"))
     assert list(tmp_path.glob(f"generation=2/shard=3/*.{file_format}"))
+    assert_same(Archive(spark, tmp_path).read(), archive.read())
+
+
+def test_the_number_of_files_follows_the_bytes_and_not_the_tasks(spark, tmp_path, events):
+    Archive(spark, tmp_path).export(events.repartition(20), generation=1, shards=4)
+    assert len(list(tmp_path.glob("*/*/part-*"))) == 4
+
+
+def test_a_harvest_is_still_trained_on_after_a_stop(spark, tmp_path, events):
+    archive, models = Archive(spark, tmp_path / "archive"), ModelStore(spark, tmp_path / "models")
+    archive.export(events, generation=1)
+    job = ArchiveRetraining(spark, archive, models, f"{tmp_path}/work")
+    with stop_at_commit("published"):
+        job.run(full_history=False)
+    assert job.run(full_history=False).rows == events.count()
+    assert job.run(full_history=False) is None
 
 
 def test_compacting_twice_keeps_the_same_events_and_never_overwrites(spark, tmp_path, awkward_dir):

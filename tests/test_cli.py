@@ -11,8 +11,9 @@ from clicktide.sources.archive import Archive
 from clicktide.sources.database import EventDatabase, ModelDatabase, default_url
 from clicktide.sources.event_store import EventStore
 from clicktide.sources.model_store import ModelStore
+from clicktide.sources.results import read_result
 from clicktide.sources.tables import read_table, table_path
-from tests.support import assert_matches_sql, assert_same, click, connect, rows, write_table
+from tests.support import assert_matches_sql, assert_same, click, connect, event, rows, write_table
 
 
 def run(*arguments):
@@ -46,7 +47,7 @@ def test_from_list_files_to_a_retrained_model(spark, tmp_path):
     run("expire", events, archive, "--clock", "2025-03-04 13:00")
 
     assert rows(Archive(spark, archive).read(), "key", "cluster") == [(1, None), (2, None)]
-    assert [centre.src for centre in ModelStore(spark, models).live()] == [1, 900]
+    assert [centre.src for centre in ModelStore(spark, models).live().inlined] == [1, 900]
     assert rows(EventStore(spark, events).events(), "key", "dest", "cluster") == [(3, 2, 1)]
 
 
@@ -58,12 +59,37 @@ def test_the_dashboard_runs_on_plain_tables(spark, small_dir, tmp_path, capsys):
     assert "|clusters" in shown
 
 
+def small_site(folder):
+    """Plain dictionary tables for the clicks that the tests build, and a place for a model store."""
+    write_table(folder, "dests", [dict(id=0, url="a.test"), dict(id=2, url="")])
+    write_table(folder, "agents", [dict(id=0, name="Agent/1")])
+    return table_path(folder, "raw_clicks"), folder, folder / "models"
+
+
+def test_a_second_feed_adds_to_the_dashboard_and_whole_panels_are_printed(spark, tmp_path, capsys):
+    for senders in (range(2), range(2, 70)):
+        write_table(tmp_path, "raw_clicks", [click(seq, src=seq) for seq in senders])
+        run("dashboard", *small_site(tmp_path), tmp_path / "out", "--clock", "2025-03-04 12:00", "--length", 99)
+        assert capsys.readouterr().out.count("|users") == senders.stop
+
+
+def test_summaries_follow_the_store_that_ingest_writes(spark, tmp_path):
+    _, dictionaries, models = small_site(tmp_path)
+    for seq in (1, 2):
+        (tmp_path / "feed" / str(seq)).mkdir(parents=True)
+        write_table(tmp_path / "feed" / str(seq), "raw_clicks", [click(seq), click(-seq, method="POST")])
+        run("stream-ingest", tmp_path / "feed", dictionaries, models, tmp_path / "store", "--cap", 1)
+        run("stream-summaries", tmp_path / "store", tmp_path / "summaries")
+        pairs = read_result(spark, tmp_path / "summaries", "events_sessions")
+        assert rows(pairs, "src", "dest", "counts") == [(1, 0, seq)]
+
+
 def test_the_loop_starts_from_nothing_and_other_jobs_follow_its_archive(spark, small_dir, tmp_path):
     run("loop", table_path(small_dir, "raw_clicks"), small_dir, tmp_path / "site", "--retrain-every", 0)
     run("stream-summaries", tmp_path / "site" / "archive", tmp_path / "summaries")
     run("read", tmp_path / "summaries", "events_sessions", "--target", tmp_path / "pairs")
     assert_same(spark.read.parquet(f"{tmp_path}/pairs"), per_pair(Archive(spark, tmp_path / "site" / "archive").read()))
-    assert ModelStore(spark, tmp_path / "site" / "models").live() == ()
+    assert ModelStore(spark, tmp_path / "site" / "models").live().inlined == ()
 
 
 def test_a_dump_can_be_explored(spark, small_dir, tmp_path, capsys, caplog):
@@ -84,6 +110,28 @@ def test_a_dump_can_be_restored_twice(spark, awkward_dir, tmp_path):
     assert_same(EventStore(spark, tmp_path / "store").events(), read_table(spark, awkward_dir, "stored_events"))
 
 
+def test_line_ends_in_a_method_survive_a_dump(spark, tmp_path):
+    methods = ["a\nb", "\r", "GET"]
+    write_table(tmp_path, "stored_events", [event(key=key, method=method) for key, method in enumerate(methods)])
+    run("dump", table_path(tmp_path, "stored_events"), tmp_path / "dump")
+    run("restore", tmp_path / "dump", tmp_path / "store")
+    assert rows(EventStore(spark, tmp_path / "store").events(), "key", "method") == list(enumerate(methods))
+
+
+def test_centres_can_be_published_to_a_database(spark, small_dir, tmp_path):
+    url = default_url(spark)
+    for target in (url, tmp_path):
+        run("publish", table_path(small_dir, "fitted_centres"), target, "--table", "centres")
+    assert ModelDatabase(spark, url, "centres").live().inlined == ModelStore(spark, tmp_path).live().inlined != ()
+
+
+def test_a_named_query_takes_a_clock(spark, tmp_path, capsys):
+    write_table(tmp_path, "stored_events", [event()])
+    for clock, users in (("2025-03-04 12:01:00", 1), ("2025-03-04 12:01:01", 0)):
+        run("query", "top_users", tmp_path, "--clock", clock)
+        assert capsys.readouterr().out.count("|0.0.0.1|") == users
+
+
 def test_events_come_back_from_a_database_unchanged(spark, small_dir, tmp_path):
     url = default_url(spark)
     run("export-to-warehouse", table_path(small_dir, "stored_events"), url, "clicks")
@@ -97,7 +145,7 @@ def test_a_database_gets_its_model_retrained(spark, small_dir):
     model = ModelDatabase(spark, url, "centres")
     model.replace((Centre(99, 0, 0, 0, 0),))
     run("retrain-from-database", url, "clicks", "centres", "--segments", 5)
-    assert model.live() == Trainer(k=5).fit(events).model
+    assert model.live().inlined == Trainer(k=5).fit(events).model
 
 
 def test_a_named_query_writes_its_result(spark, small_dir, tmp_path):

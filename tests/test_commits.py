@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.jobs.maintenance import merge_files
 from clicktide.schemas import EVENTS
 from clicktide.session import local_frame
-from clicktide.sources import commits
 from clicktide.sources.commits import CommitLog, Table
 from clicktide.sources.scratch import scratch_folder
 from tests.support import Stop, at, event, frame, rows
@@ -46,30 +46,52 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert numbers(slow, NUMBERS) == [2]
 
 
-def test_folding_bounds_the_live_commits_and_changes_no_result(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "FOLD_SPANS", (4, 2))
+def live_commits(log, table):
+    return [number for number, _ in log.live(table)]
+
+
+def test_merging_bounds_the_live_commits_and_changes_no_result(spark, tmp_path):
     log = CommitLog(spark, tmp_path, TABLES, grace=0)
     for number in range(1, 8):
         add(spark, log, number)
+        merge_files(log, at_least=3)
 
     reopened = CommitLog(spark, tmp_path, TABLES)
-    assert [commit.number for commit in reopened.live(NUMBERS)] == [7, 6, 4]
+    assert live_commits(reopened, NUMBERS) == [9, 8, 4]
     assert numbers(reopened, NUMBERS) == numbers(reopened, JOURNAL) == list(range(1, 8))
-    assert numbers(reopened, TOTAL) == [4, 5, 6, 6, 7]
-    assert reopened.find("add-1")
+    assert numbers(reopened, TOTAL) == [6, 7, 15]
+    assert reopened.find("add-1") and reopened.unused_folders() == []
 
 
-def test_journals_are_folded_through_replacing_commits(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "FOLD_SPANS", (4, 2))
+def test_journals_are_merged_through_replacing_commits(spark, tmp_path):
     log = CommitLog(spark, tmp_path, TABLES, grace=0)
     for number in range(1, 9):
         add(spark, log, number, replace=number in (4, 6))
+    assert len(live_commits(log, JOURNAL)) == 8
+    merge_files(log, at_least=2)
 
-    assert [commit.number for commit in log.live(JOURNAL)] == [8, 4]
+    assert live_commits(log, JOURNAL) == [9]
     assert numbers(log, JOURNAL) == list(range(1, 9))
     assert numbers(log, NUMBERS) == [6, 7, 8]
 
 
+def test_upkeep_and_the_writer_may_pass_each_other(spark, tmp_path):
+    writer, keeper = CommitLog(spark, tmp_path, TABLES), CommitLog(spark, tmp_path, TABLES)
+    add(spark, writer, 1)
+    with keeper.commit("slow-upkeep", upkeep=True) as draft:
+        add(spark, writer, 2)
+        draft.replace(NUMBERS, keeper.read(NUMBERS, as_of=draft.base))
+    with writer.commit("slow-batch") as draft:
+        merge_files(keeper, at_least=2)
+        draft.add(NUMBERS, local_frame(spark, [(3,)], NUMBERS.schema))
+    assert numbers(keeper, NUMBERS) == [1, 2, 3]
+
+    with pytest.raises(FileExistsError), keeper.commit("outdated-upkeep", upkeep=True) as draft:
+        draft.replace(NUMBERS, keeper.read(NUMBERS))
+        add(spark, writer, 4, replace=True)
+    assert numbers(keeper, NUMBERS) == [4]
+
+
 def test_only_rows_written_in_the_same_run_are_ever_removed(spark, tmp_path):
     add(spark, CommitLog(spark, tmp_path, TABLES, grace=0), 1, replace=True)
     later_run = CommitLog(spark, tmp_path, TABLES, grace=0)

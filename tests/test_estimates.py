@@ -10,7 +10,7 @@ from clicktide.operators import sketches
 from clicktide.plans import audience, segments, streams
 from clicktide.schemas import FEATURES
 from clicktide.segmentation import quality
-from clicktide.segmentation.model import Centre
+from clicktide.segmentation.model import INLINE_LIMIT, Centre
 from clicktide.segmentation.scoring import UNROLL_LIMIT, with_nearest
 from clicktide.sources.tables import read_table
 from tests import brute_force as brute
@@ -23,7 +23,7 @@ EXACT_AUDIENCES = {
 }
 
 
-@pytest.mark.parametrize("size", [1, UNROLL_LIMIT, UNROLL_LIMIT + 1])
+@pytest.mark.parametrize("size", [1, UNROLL_LIMIT, UNROLL_LIMIT + 1, INLINE_LIMIT + 1, 10_001])
 def test_models_of_any_size_are_scored_exactly(spark, awkward_dir, size):
     centres = np.random.default_rng(size).integers(0, 4, (size, len(FEATURES)))
     model = tuple(Centre(3 * number, *centre) for number, centre in enumerate(centres.tolist()))

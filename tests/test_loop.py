@@ -18,7 +18,10 @@ ALL_EVENTS = f"""
 WITH {sql.ADMISSION} SELECT ts, key, src, dest FROM stored_events UNION ALL SELECT ts, key, src, dest FROM accepted"""
 
 # For each batch, the steps at whose commit the job is stopped and started again.
-STOPS = [("events", "archive"), ("published", "cycles"), ("dashboard",)]
+STOPS = [("events", "archive"), ("dashboard",), ("published", "cycles")]
+
+# The feed's 29 minutes make four cycles, whose boundaries lie inside the batches.
+SETTINGS = LoopSettings(retrain_every=2, cycle_seconds=436)
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +32,7 @@ def loop(spark, awkward_dir, tmp_path_factory) -> SegmentationLoop:
     )
 
     def started() -> SegmentationLoop:
-        job = SegmentationLoop(spark, folder / "job", lambda: dictionaries, LoopSettings(retrain_every=2), archived)
+        job = SegmentationLoop(spark, folder / "job", lambda: dictionaries, SETTINGS, archived)
         job.start_with(stored, current_model(spark, awkward_dir), NOON)
         return job
 
@@ -45,7 +48,7 @@ def loop(spark, awkward_dir, tmp_path_factory) -> SegmentationLoop:
     return started()
 
 
-def test_stops_do_not_change_the_outcome(spark, awkward_dir, loop):
+def test_stops_and_batch_sizes_do_not_change_the_outcome(spark, awkward_dir, loop):
     assert_same(loop.cycles(), streams.segmentation_loop(spark, awkward_dir))
 
 
@@ -68,13 +71,12 @@ def test_the_dashboard_shows_the_last_minute(awkward_dir, loop):
     assert_matches_sql(loop.dashboard.panels().where("panel <> 'clusters'"), awkward_dir, statement)
 
 
-def test_the_retrained_model_scores_the_next_cycle(spark, awkward_dir, loop):
-    cycles = rows(loop.cycles(), "cycle_no", "scored_with_load", "retrained")
-    assert cycles == [(1, 1, False), (2, 1, True), (3, 2, False)]
-    centres = np.array([centre.point for centre in loop.models.live()])
+def test_the_retrained_model_scores_the_cycle_after_the_next(spark, awkward_dir, loop):
+    assert rows(loop.cycles(), "cycle_no", "scored_with_load") == [(1, 1), (2, 1), (3, 1), (4, 2)]
+    centres = np.array([centre.point for centre in loop.models.live().inlined])
     [(last,)] = rows(loop.cycles().agg(F.max("generation")))
     history = read_table(spark, awkward_dir, "exported_events").union(loop.archive.read())
-    brute.assert_good_fit(brute.features(history.where(F.col("generation") < last)), centres)
+    brute.assert_good_fit(brute.features(history.where(F.col("generation") < last - 1)), centres)
 
     scored = np.array(rows(loop.archive.read(last), "cluster", *FEATURES))
     assert (scored[:, 0] == brute.nearest(scored[:, 1:], centres)).all()

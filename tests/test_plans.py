@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.operators import admission, users
-from clicktide.plans import audience, browsing, dashboard, ingest, segments
+from clicktide.plans import archiving, audience, browsing, dashboard, ingest, segments
 from clicktide.plans.inputs import read_dictionaries
 from clicktide.schemas import RAW_CLICKS
 from clicktide.segmentation.model import Centre
@@ -36,12 +36,20 @@ def test_filters_reach_the_scan(spark, small_dir, plan_of, query, pushed):
     assert pushed in plan_of(query(spark, small_dir))
 
 
+@pytest.mark.parametrize(
+    ("query", "history"), [(archiving.reconcile_archive, "exported_events"), (ingest.ingest_health, "stored_events")]
+)
+def test_the_times_of_a_batch_reach_the_scan_of_the_history(spark, small_dir, plan_of, query, history):
+    scans = [line for line in plan_of(query(spark, small_dir)).splitlines() if f"{history}.parquet" in line]
+    assert scans and all(re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", scan) for scan in scans)
+
+
 def test_scoring_needs_no_shuffle_join_or_python(spark, small_dir, plan_of):
     assert not re.search("Exchange|Join|Python|Arrow", plan_of(segments.assign_cluster(spark, small_dir)))
 
 
 def test_scoring_stays_compilable_between_joins_and_filters(spark, small_dir, plan_of):
-    model = tuple(Centre(number, number, 2 * number, 3 * number, 4 * number) for number in range(UNROLL_LIMIT))
+    model = tuple(Centre(at, at, 2 * at, 3 * at, 4 * at) for at in range(UNROLL_LIMIT * 2))
     encoded = admission.encode(read_table(spark, small_dir, "raw_clicks"), read_dictionaries(spark, small_dir))
     scored = with_nearest(encoded, model).where("cluster > 3").select(F.when(F.col("size") > 0, F.col("score")))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(scored, "codegen"))

@@ -6,14 +6,17 @@ from functools import partial
 import pytest
 
 from clicktide import schemas
+from clicktide.jobs.maintenance import maintain
 from clicktide.operators.dictionaries import URLS
 from clicktide.operators.rollups import PAIRS
 from clicktide.segmentation.model import Centre, InvalidModel, model_frame, rounded_and_numbered
 from clicktide.segmentation.scoring import with_nearest
 from clicktide.session import settings_in_force
+from clicktide.sources.archive import Archive
 from clicktide.sources.dictionary_store import DictionaryStore
 from clicktide.sources.event_store import EventStore
 from clicktide.sources.model_store import ModelStore
+from clicktide.sources.results import read_result
 from clicktide.sources.summary_store import SummaryStore
 from clicktide.sources.text import read_lines, read_lists
 from tests.support import at, click, event, frame, rows, small_dictionaries, stop_at_commit
@@ -68,6 +71,29 @@ def test_expiry_deletes_only_archived_events_and_still_refuses_their_resends(spa
     assert rows(store.events(), "key") == [(2,), (3,)]
 
 
+def test_expiry_leaves_other_days_where_they_are_and_frees_the_rest(spark, tmp_path):
+    events = frame(spark, [event(key=day, ts=at(86_400 * day)) for day in (-1, 0, 1)])
+    store = EventStore(spark, tmp_path, grace=0)
+    store.start_with(events)
+    before = set(store.events().inputFiles())
+    store.expire("expiry", events, at(0))
+    assert rows(store.events(), "key") == rows(read_result(spark, tmp_path, "events"), "key") == [(0,), (1,)]
+    assert set(store.events().inputFiles()) < before
+    assert len(list(tmp_path.glob("*/events*/*/*.parquet"))) == 2
+
+
+def test_upkeep_archives_what_was_missed_once_and_merges_the_rest(spark, tmp_path):
+    store, archive = EventStore(spark, tmp_path / "events"), Archive(spark, tmp_path / "archive")
+    for seq, seconds in enumerate((-86_400, 0, 1)):
+        ingest(spark, store, f"batch-{seq}", [click(seq, ts=at(seconds))])
+    with stop_at_commit("events"):
+        maintain(store, archive, at(0))
+    assert maintain(store, archive, at(0)) is None
+    assert rows(archive.read(), "generation", "key") == [(1, 0), (1, 1), (1, 2)]
+    assert rows(store.events(), "key") == [(1,), (2,)]
+    assert len(store.events().inputFiles()) == len(store.replies().inputFiles()) == 1
+
+
 def test_a_batch_is_merged_into_a_summary_once(spark, tmp_path):
     SummaryStore(spark, tmp_path, [PAIRS]).merge("start", frame(spark, [event(ts=at(5)), event(dest=1)]))
     late = frame(spark, [event(ts=at(-9))])
@@ -104,9 +130,9 @@ def test_publishing_ignores_leftovers_and_survives_a_restart(spark, tmp_path):
     store = ModelStore(spark, tmp_path)
     store.stage(model_frame(spark, MODEL))
     store.publish(fitted(spark, 7.5, -7.5))
-    assert ModelStore(spark, tmp_path).live() == (Centre(0, -7, 3, -2, 0), Centre(1, 8, 3, -2, 0))
+    assert ModelStore(spark, tmp_path).live().inlined == (Centre(0, -7, 3, -2, 0), Centre(1, 8, 3, -2, 0))
     store.publish(fitted(spark))
-    assert ModelStore(spark, tmp_path).live() == ()
+    assert ModelStore(spark, tmp_path).live().inlined == ()
 
 
 @pytest.mark.parametrize("src", [math.nan, math.inf, 2147483647.5])
@@ -115,7 +141,7 @@ def test_an_unusable_centre_leaves_the_old_model_live(spark, tmp_path, src):
     store.replace(MODEL)
     with pytest.raises(InvalidModel):
         store.publish(fitted(spark, 1.0, src))
-    assert ModelStore(spark, tmp_path).live() == MODEL
+    assert ModelStore(spark, tmp_path).live().inlined == MODEL
 
 
 def test_a_stop_before_promotion_leaves_the_old_model_live(spark, tmp_path):
@@ -123,4 +149,4 @@ def test_a_stop_before_promotion_leaves_the_old_model_live(spark, tmp_path):
     store.replace(MODEL)
     with stop_at_commit("published"):
         store.publish(fitted(spark, 1.0))
-    assert store.live() == ModelStore(spark, tmp_path).live() == MODEL
+    assert store.live().inlined == ModelStore(spark, tmp_path).live().inlined == MODEL

@@ -7,14 +7,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clicktide import schemas
 from clicktide.operators import rollups, sketches
+from clicktide.operators.panels import Refresh
+from clicktide.plans import sql_parts as sql
 from clicktide.plans import streams
 from clicktide.plans.inputs import current_model, current_scorer, read_dictionaries
 from clicktide.segmentation.model import Centre
 from clicktide.sources.archive import Archive
+from clicktide.sources.database import EventDatabase, default_url
 from clicktide.sources.feeds import Replay, stream_files
 from clicktide.sources.model_store import ModelStore
 from clicktide.sources.tables import read_table, table_path
@@ -25,11 +29,14 @@ from clicktide.streaming.ingest import Ingest
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.late_cutoff import OnTimeCounts
 from clicktide.streaming.leaderboards import Leaderboards
+from clicktide.streaming.live_views import LiveViews
 from clicktide.streaming.summaries import Summaries
+from clicktide.streaming.warehouse import WarehouseFeed
 from clicktide.streaming.watermarked import WatermarkedCounts
 from tests import brute_force as brute
 from tests.support import (
     NOON,
+    Stop,
     assert_matches_sql,
     assert_same,
     at,
@@ -44,13 +51,12 @@ from tests.support import (
 
 
 @pytest.fixture
-def run_with_stops(spark, awkward_dir, tmp_path, monkeypatch):
+def run_with_stops(spark, awkward_dir, tmp_path):
     """Feed a table to a job in two uneven batches, with a new instance of the job after every stop.
 
     The first batch is replayed after it was committed, and the second is first stopped just before its commit.
-    The second commit also folds the first into itself.
+    Afterwards the files of both are merged.
     """
-    monkeypatch.setattr("clicktide.sources.commits.FOLD_SPANS", (2,))
 
     def run[Job: StreamJob](build: Callable[[Path], Job], table: str, order: str | None = None) -> Job:
         records = pq.read_table(table_path(awkward_dir, table))
@@ -66,6 +72,7 @@ def run_with_stops(spark, awkward_dir, tmp_path, monkeypatch):
         with stop_at_commit("job"):
             build(root).run(stream)
         build(root).run(stream)
+        build(root).upkeep(merge_from=2)
         return build(root)
 
     return run
@@ -147,6 +154,45 @@ def test_capped_rollups(spark, awkward_dir, run_with_stops):
     assert_same(job.summaries(), rollups.all_summaries(job.events()))
 
 
+def test_live_views_are_true_to_the_capped_table(spark, awkward_dir, run_with_stops):
+    dictionaries, score = read_dictionaries(spark, awkward_dir), current_scorer(spark, awkward_dir)
+
+    def build(root):
+        return LiveViews(spark, root, lambda: dictionaries, score, cap=40, refresh=lambda: Refresh(at(1740)))
+
+    job, kept = run_with_stops(build, "raw_clicks", "seq"), sql.newest(40, sql.FEED_EVENTS)
+    assert_matches_sql(job.store.events(), awkward_dir, f"FROM {kept}")
+    assert_matches_sql(job.summaries(), awkward_dir, sql.summaries(kept))
+    assert_matches_sql(job.panels(), awkward_dir, sql.panels(kept, "2025-03-04 12:28:00"))
+    accepted = job.store.replies().where("accepted").select("seq")
+    assert_matches_sql(accepted, awkward_dir, f"WITH {sql.ADMISSION} SELECT seq FROM first_valid")
+
+
+def test_a_half_delivered_batch_reaches_the_warehouse_once(spark, awkward_dir, tmp_path, monkeypatch):
+    dictionaries, score = read_dictionaries(spark, awkward_dir), current_scorer(spark, awkward_dir)
+    warehouse = EventDatabase(spark, default_url(spark), "clicks")
+    feed, insert = stream_files(spark, table_path(awkward_dir, "raw_clicks"), schemas.RAW_CLICKS), warehouse._insert
+
+    def insert_half_and_stop(events):
+        insert(events.where("key % 2 = 0"))
+        raise Stop("a made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="a made-up crash"):
+        patch.setattr(warehouse, "_insert", insert_half_and_stop)
+        WarehouseFeed(spark, tmp_path, lambda: dictionaries, score, warehouse).run(feed)
+    WarehouseFeed(spark, tmp_path, lambda: dictionaries, score, warehouse).run(feed)
+    assert_matches_sql(warehouse.scan(), awkward_dir, streams.STREAM_TO_WAREHOUSE_SQL)
+
+
+def test_a_late_call_still_counts_among_the_faults(spark, tmp_path):
+    arrivals = [click(seq, received_at=at(seconds)) for seq, seconds in enumerate((9000, 9001, 3))]
+    calls = frame(spark, arrivals, schemas.RAW_CLICKS).withColumn("reason", F.lit("unknown_dest"))
+    summary = rollups.faults_by_arrival(5)
+    job = Summaries(spark, tmp_path / "job", [summary])
+    job.replay(Replay(calls, F.col("seq"), tmp_path / "feed"))
+    assert rows(job.store.read(summary), "interval_ts", "calls") == [(at(0), 1), (at(9000), 2)]
+
+
 def test_export_archives_every_event_once(spark, awkward_dir, tmp_path, run_with_stops):
     archive = Archive(spark, tmp_path / "archive")
     archived = run_with_stops(lambda root: ArchivingHotTable(spark, root, archive, cap=40), "stored_events").archived()
@@ -225,6 +271,14 @@ def test_centres_follow_the_generations(spark, awkward_dir, no_model_dir):
     assert rows(streams.stream_update_centres(spark, no_model_dir)) == []
 
 
+def test_a_generation_may_arrive_in_parts(spark, awkward_dir, tmp_path):
+    models = ModelStore(spark, tmp_path / "models")
+    job = CentreUpdates(spark, tmp_path / "job", current_model(spark, awkward_dir), models)
+    archived = read_table(spark, awkward_dir, "exported_events")
+    job.replay(Replay(archived, F.expr("generation + pmod(key, 2)"), tmp_path / "feed"))
+    assert rows(job.updates()) == sequential_means(spark, awkward_dir)
+
+
 def test_a_backlog_of_generations_is_applied_once_despite_a_stop(spark, awkward_dir, tmp_path):
     archive = Archive(spark, tmp_path / "archive")
     archive.append(read_table(spark, awkward_dir, "exported_events"))

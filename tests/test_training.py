@@ -175,7 +175,7 @@ def test_the_retraining_loop_rescans_and_ends_on_an_empty_table(spark, tmp_path)
     scans = iter([frame(spark, [event(src=1)]), frame(spark, [event(src=2)]), frame(spark, [])])
     fits = list(jobs.retrain_from_table(lambda: next(scans), ModelStore(spark, tmp_path).replace, cycles=None))
     assert [fit.model[0].src for fit in fits] == [1, 2]
-    assert ModelStore(spark, tmp_path).live() == fits[-1].model
+    assert ModelStore(spark, tmp_path).live().inlined == fits[-1].model
 
 
 def test_retraining_from_the_archive_uses_all_history_or_only_the_news(spark, tmp_path):
@@ -183,7 +183,7 @@ def test_retraining_from_the_archive_uses_all_history_or_only_the_news(spark, tm
 
     def live_sources(**options):
         jobs.ArchiveRetraining(spark, archive, models, f"{tmp_path}/work").run(**options)
-        return [centre.src for centre in models.live()]
+        return [centre.src for centre in models.live().inlined]
 
     assert live_sources() == []
     archive.export(frame(spark, [event(src=1)]), generation=1)
