@@ -14,7 +14,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """For links between integers ``a`` and ``b``, give each ``node`` the least node of its component as ``root``.
 
     The roots themselves get no row. Every step is a minimum that is combined before the shuffle and a join that
-    can be split, so no task ever holds all neighbours of a node. Each round is written to the shared folder.
+    can be split, so no task ever holds all neighbours of a node. Each pass is written to the shared folder.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = materialize(edges, "links")

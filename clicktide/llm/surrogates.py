@@ -8,7 +8,7 @@ import unicodedata
 from collections.abc import Sequence
 
 from clicktide.llm.entities import FAMILY_NAME, iban_remainder, luhn_sum
-from clicktide.llm.names import LATIN, UNKNOWN, Script, script_of
+from clicktide.llm.names import UNKNOWN, Script, script_of
 
 # After this many collisions a value's own format counts as used up, and its stand-ins grow longer.
 FAITHFUL_ATTEMPTS = 12

@@ -40,7 +40,8 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
 
 
 def test_strong_spans_match_brute_force(spark, tmp_path):
-    bits = ["token", "PassWD", "api_key", "ſecret", "toKen", "=", ": ", '"', "AKIA", "A1B2C3D4", "0123456789ab", "\U0001f600 "]
+    bits = ["token", "PassWD", "api_key", "=", ": ", '"', "AKIA", "A1B2C3D4", "0123456789ab"]
+    bits += ["\N{LATIN SMALL LETTER LONG S}ecret", "to\N{KELVIN SIGN}en", "\U0001f600 "]
     dice = random.Random(0)
     texts = ["".join(dice.choices(bits, k=40)) for _ in range(400)]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))

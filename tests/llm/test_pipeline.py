@@ -24,8 +24,9 @@ def corpus_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def rows():
     clean = [(n, prose(n, 100, lang), lang, f"source{n % 3}") for n, lang in enumerate(["en", "de", "ru"] * 10)]
-    planted = [prose(0, 100), edited(prose(3, 100), 1), f"{prose(42)} {ITEM}", f"{prose(43)} {ADDRESS}", "1 2 3", "中文"]
-    return [*clean, *((40 + n, text, "en", "source0", 7) for n, text in enumerate(planted[:4])), *enumerate(planted[4:], 44), *odd_rows()]
+    texts = [prose(0, 100), edited(prose(3, 100), 1), f"{prose(42)} {ITEM}", f"{prose(43)} {ADDRESS}"]
+    planted = [(40 + n, text, "en", "source0", 7) for n, text in enumerate(texts)]
+    return [*clean, *planted, (44, "1 2 3"), (45, "中文"), *odd_rows()]
 
 
 def apply(spark, stage, rows, corpus_dir):

@@ -40,11 +40,8 @@ def brute_force(rows, length):
 @given(SHORT_TEXTS, st.integers(1, 12))
 def test_the_transform_finds_the_first_holder_of_every_window(texts, length):
     data = [text.encode() for text in texts]
-    expected = [
-        min(k for k, other in enumerate(data) if own[start : start + length] in other) if start + length <= len(own) else n
-        for n, own in enumerate(data)
-        for start in range(len(own))
-    ]
+    windows = [(n, own[start : start + length]) for n, own in enumerate(data) for start in range(len(own))]
+    expected = [[part in other for other in data].index(True) if len(part) == length else n for n, part in windows]
     assert bwt.least_labels(Texts.of(pa.array(texts)), np.arange(len(texts)), length).tolist() == expected
 
 
@@ -53,11 +50,14 @@ def test_the_transform_finds_the_first_holder_of_every_window(texts, length):
 def test_common_prefixes_are_exact_below_the_limit(letters, limit):
     symbols = np.array([*letters, 0], dtype=np.uint16)
     suffixes = bwt.sort_suffixes(symbols, limit)
-    expected = [min(len(os.path.commonprefix([letters[a:], letters[b:]])), limit) for a, b in itertools.pairwise(suffixes)]
+    prefixes = (os.path.commonprefix([letters[a:], letters[b:]]) for a, b in itertools.pairwise(suffixes))
+    expected = [min(len(prefix), limit) for prefix in prefixes]
     assert bwt.common_prefixes(symbols[suffixes - 1], limit).tolist() == [0, *expected, 0]
 
 
-@pytest.mark.parametrize(("length", "options"), [(50, {}), (50, {"crowd": 3, "block_bytes": 30_000}), (19, {"crowd": 8})])
+@pytest.mark.parametrize(
+    ("length", "options"), [(50, {}), (50, {"crowd": 3, "block_bytes": 30_000}), (19, {"crowd": 8})]
+)
 def test_removal_matches_brute_force(spark, length, options):
     passage, base = prose("passage", 30), prose("base", 900, "de")
     texts = [f"{prose(n, 12)} {passage} {prose(-n, n)}" for n in range(40)]
