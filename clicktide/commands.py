@@ -124,9 +124,13 @@ def export(
     *,
     shards: int = SHARDS,
     file_format: str | None = None,
+    seal: bool = False,
 ) -> None:
-    """Archive the event table as one generation."""
-    Archive(spark, archive, file_format).export(open_events(spark, events), generation, shards)
+    """Archive the event table as one generation. Once that is sealed, harvests need not list it again."""
+    target = Archive(spark, archive, file_format)
+    target.export(open_events(spark, events), generation, shards)
+    if seal:
+        target.seal(generation)
 
 
 @command

@@ -4,43 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.schemas import FEATURES, HARVESTED_FEATURES
+from clicktide.session import local_frame
 from clicktide.sources.archive import Archive
-from clicktide.sources.files import Location
+from clicktide.sources.commits import CommitLog, Table, new_token
+
+_FEATURES = Table("features", HARVESTED_FEATURES, journal=True)
+
+# What has been taken, by its path within the archive: sealed generations as a whole, and single files of the others.
+_TAKEN = Table("taken", "name string")
 
 
 class TrainingSet:
     """The four features of every archived event harvested so far, with the ``run_no`` that took it.
 
-    A harvest is a streaming query that ends when it has caught up. Its checkpoint remembers which files were
-    taken and its sink lists which were written, so a run may stop anywhere without losing or repeating one.
+    A run's rows and its ledger appear together, so it may stop anywhere without losing or repeating a file.
+    A sealed generation is listed for the last time by the run that finds it sealed, and its files are forgotten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._root = Location(spark, root)
-        self._features = self._root / "features"
+        self._log = CommitLog(spark, root, [_FEATURES, _TAKEN])
+        self._used_runs = self._log.root / "used_runs"
 
     def harvest(self, archive: Archive) -> int:
         """Take the files that no earlier run took, and return this run's number."""
-        finished = self._root / "finished_runs"
-        run_no = len(finished.children()) + 1
-        query = (
-            archive.read_stream()
-            .select(*FEATURES, F.lit(run_no).alias("run_no"))
-            .writeStream.option("checkpointLocation", (self._root / "checkpoint").path)
-            .trigger(availableNow=True)
-            .start(self._features.path, "parquet")
-        )
-        query.awaitTermination()
-        (finished / str(run_no)).touch()
-        return run_no
+        with self._log.commit(new_token("harvest"), replace=True) as draft:
+            taken = {row.name for row in self._log.read(_TAKEN).collect()}
+            unclaimed = [folder for folder in archive.folders() if folder not in taken]
+            sealed = set(filter(archive.is_sealed, unclaimed))
+            fresh = [name for name in archive.files_in(unclaimed) if name not in taken]
+            ledger = sealed | {name for name in (*taken, *fresh) if name.partition("/")[0] not in sealed}
+            features = archive.read_files(fresh).select(*FEATURES, F.lit(draft.base + 1).alias("run_no"))
+            draft.add_all({_FEATURES: features, _TAKEN: local_frame(self._spark, zip(ledger), _TAKEN.schema)})
+        return draft.base + 1
 
     def read(self, unused_only: bool = False) -> DataFrame:
         """All harvested rows, or those of the runs after the last that was marked as used."""
-        rows = self._spark.read.schema(HARVESTED_FEATURES).parquet(self._features.make_folder().path)
-        last_used = max(map(int, (self._root / "used_runs").children()), default=0)
+        rows, last_used = self._log.read(_FEATURES), max(map(int, self._used_runs.children()), default=0)
         return rows.where(F.col("run_no") > last_used) if unused_only else rows
 
     def mark_used(self, run_no: int) -> None:
         """Record that a published model has seen the rows up to this run."""
-        (self._root / "used_runs" / str(run_no)).touch()
+        (self._used_runs / str(run_no)).touch()

@@ -1,5 +1,8 @@
 """The long-term archive: files that carry their schema, in folders by generation and shard."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ SHARDS = 4
 _BUNDLED_AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _GENERATION_PREFIX = "generation="
+_SEAL = "_SEALED"
 
 
 def has_avro_package(spark: SparkSession) -> bool:
@@ -50,6 +54,30 @@ class Archive:
         names = (name for name in self._root.children() if name.startswith(_GENERATION_PREFIX))
         return sorted(int(name.removeprefix(_GENERATION_PREFIX)) for name in names)
 
+    def folders(self) -> list[str]:
+        """The names of the generations' folders, which another exporter may have named by their bare numbers."""
+        return [name for name in self._root.children() if not name.startswith(("_", "."))]
+
+    def is_sealed(self, folder: str) -> bool:
+        """Whether nothing will be added to a generation's folder any more."""
+        return (self._root / folder / _SEAL).exists()
+
+    def seal(self, generation: int) -> None:
+        """Declare a generation complete, so that harvests need not look at it again."""
+        if not self.is_sealed(self._folder(generation).name):
+            (self._folder(generation) / _SEAL).touch()
+
+    def files_in(self, folders: Sequence[str]) -> list[str]:
+        """The data files in some generations' folders, as ``<generation>/<shard>/<file>``."""
+        return ["/".join(unquote(uri).split("/")[-3:]) for uri in self.read_files(folders).inputFiles()]
+
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """The events in some files or folders, named by their paths within the archive."""
+        if not names:
+            return local_frame(self._spark, [], EVENTS)
+        reader = self._spark.read.format(self._format).schema(EVENTS).option("recursiveFileLookup", True)
+        return reader.load([(self._root / name).path for name in names])
+
     def read(self, generation: int | None = None) -> DataFrame:
         """The whole archive, or a single generation without listing the others."""
         folder = self._root if generation is None else self._folder(generation)
@@ -69,10 +97,14 @@ class Archive:
         """Archive events as one generation, which appears as a whole.
 
         If the generation exists, only the events that it lacks are added, so a rerun repeats nothing.
+        A sealed generation must lack none.
         """
         folder = self._folder(generation)
         sharded = events.select(shard_of(shards), *EVENTS.names)
-        if folder.exists():
+        if self.is_sealed(folder.name):
+            if not absent_from(sharded, self.read(generation)).isEmpty():
+                raise ValueError(f"generation {generation} is sealed; export to a new one")
+        elif folder.exists():
             self._write(absent_from(sharded, self.read(generation)), folder, "shard")
         else:
             with appearing_at_once(folder) as pending:

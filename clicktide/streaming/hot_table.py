@@ -61,7 +61,9 @@ class ArchivingHotTable(HotTable):
 
     def process(self, token: str, batch: DataFrame) -> None:
         if not self._log.find(token):
-            self._archive.export(batch, self._first_generation + self._log.head())
+            generation = self._first_generation + self._log.head()
+            self._archive.export(batch, generation)
+            self._archive.seal(generation)
             super().process(token, batch)
 
     def archived(self) -> DataFrame:

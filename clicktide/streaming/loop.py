@@ -118,7 +118,7 @@ class SegmentationLoop(StreamJob):
     def _run_part(self, token: str, clicks: DataFrame, cycle_no: int, calls: int, clock: datetime) -> None:
         """Take in the clicks that one batch has of one cycle. After a restart only the steps that were left run."""
         self._update_model(cycle_no, clock)
-        generation = self._origin.generation + cycle_no
+        generation = self._open_generation(cycle_no)
         self.events.ingest(token, clicks, self._dictionaries(), self.models.score_with_live)
         accepted = self.events.added_by(token)
         steps = (
@@ -132,6 +132,14 @@ class SegmentationLoop(StreamJob):
         with self._log.commit(token) as draft:
             draft.add(CYCLES, self._observations(accepted).withColumns(facts))
 
+    def _open_generation(self, cycle_no: int) -> int:
+        """The generation for a cycle's events. A new one seals the last, and stragglers go to the one still open."""
+        generation = self._origin.generation + cycle_no
+        latest = max(self.archive.generations(), default=generation)
+        if latest < generation:
+            self.archive.seal(latest)
+        return max(generation, latest)
+
     def _update_model(self, cycle_no: int, clock: datetime) -> None:
         """Publish the fit that this cycle scores with, and start the one that a later cycle will."""
         if not (every := self._settings.retrain_every):

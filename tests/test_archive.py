@@ -2,6 +2,7 @@
 
 import os
 import time
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkRuntimeError
@@ -15,7 +16,7 @@ from clicktide.sources.archive import Archive
 from clicktide.sources.database import EventDatabase, default_url
 from clicktide.sources.model_store import ModelStore
 from clicktide.sources.tables import read_table
-from tests.support import assert_same, forget_last_batch, rows, stop_at_commit
+from tests.support import assert_same, rows, stop_at_commit
 
 
 @pytest.fixture(scope="module")
@@ -67,8 +68,9 @@ def test_every_file_is_harvested_once(spark, tmp_path, events, file_format):
     archive, training_set = Archive(spark, tmp_path / "archive", file_format), TrainingSet(spark, tmp_path / "set")
     assert training_set.harvest(archive) == 1
     archive.export(events, generation=1)
+    with stop_at_commit("set"):
+        training_set.harvest(archive)
     training_set.harvest(archive)
-    forget_last_batch(tmp_path / "set")
     archive.export(events.where("key = 7"), generation=2)
     assert [training_set.harvest(archive) for _ in range(2)] == [3, 4]
 
@@ -76,6 +78,22 @@ def test_every_file_is_harvested_once(spark, tmp_path, events, file_format):
     assert_same(training_set.read(), first.withColumn("run_no", F.lit(2)).union(second.withColumn("run_no", F.lit(3))))
 
 
+def test_a_sealed_generation_is_listed_once_and_takes_no_more_events(spark, tmp_path, events):
+    archive, training_set = Archive(spark, tmp_path / "an archive"), TrainingSet(spark, tmp_path / "set")
+    few = events.where("key = 7")
+    for generation in (1, 2):
+        archive.export(few, generation)
+    archive.seal(1)
+    training_set.harvest(archive)
+    with pytest.raises(ValueError, match="sealed"):
+        archive.export(events, generation=1)
+    archive.export(events, generation=2)
+    with patch.object(archive, "files_in", wraps=archive.files_in) as listing:
+        training_set.harvest(archive)
+    listing.assert_called_once_with(["generation=2"])
+    assert training_set.read().count() == few.count() + events.count()
+
+
 def test_files_that_arrive_with_an_old_date_are_still_harvested(spark, tmp_path, events):
     archive, training_set = Archive(spark, tmp_path / "archive"), TrainingSet(spark, tmp_path / "set")
     for generation, days_old in ((1, 0), (2, 400)):

@@ -12,8 +12,9 @@ from clicktide.schemas import RAW_CLICKS
 from clicktide.segmentation.model import Centre
 from clicktide.segmentation.scoring import UNROLL_LIMIT, with_nearest
 from clicktide.session import settings_in_force
+from clicktide.sources.event_store import EventStore
 from clicktide.sources.tables import read_table
-from tests.support import assert_matches_sql, click, frame, small_dictionaries
+from tests.support import assert_matches_sql, at, click, event, frame, small_dictionaries
 
 # The JVM does not compile methods with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -44,6 +45,14 @@ def test_the_times_of_a_batch_reach_the_scan_of_the_history(spark, small_dir, pl
     assert scans and all(re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", scan) for scan in scans)
 
 
+def test_ingest_looks_up_a_straggler_by_its_exact_time_and_only_in_its_day(spark, tmp_path, plan_of):
+    store = EventStore(spark, tmp_path)
+    store.start_with(frame(spark, [event(ts=at(-86_400 * day)) for day in range(10)]))
+    keys = store._keys_near(frame(spark, [click(1, ts=at(-2 * 86_400))], RAW_CLICKS))
+    assert re.search(r"PushedFilters: .*EqualTo\(ts,", plan_of(keys))
+    assert len(keys.inputFiles()) == 1
+
+
 def test_scoring_needs_no_shuffle_join_or_python(spark, small_dir, plan_of):
     assert not re.search("Exchange|Join|Python|Arrow", plan_of(segments.assign_cluster(spark, small_dir)))
 
