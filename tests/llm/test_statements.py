@@ -9,6 +9,7 @@ from tests.support import assert_same
 STATEMENTS = {
     queries.source_mix: queries.SOURCE_SIZES_SQL,
     queries.secret_spans: queries.SECRET_COUNTS_SQL,
+    queries.near_duplicates: queries.NEAR_DUPLICATES_SQL,
     queries.quality_verdicts: queries.TEXT_MEASURES_SQL,
 }
 
