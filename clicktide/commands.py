@@ -156,9 +156,14 @@ def maintain(
     *,
     clock: datetime | None = None,
     history_seconds: int = HISTORY_SECONDS,
+    merge_all: bool = False,
 ) -> None:
-    """Archive the events that the export missed, delete the old ones and merge small files. Ingest may go on."""
-    maintenance.maintain(EventStore(spark, store), Archive(spark, archive), clock or datetime.now(UTC), history_seconds)
+    """Archive the events that the export missed, delete the old ones and merge small files. Ingest may go on.
+
+    Now and then, merge all: that also unites the results of earlier merges.
+    """
+    events, now = EventStore(spark, store), clock or datetime.now(UTC)
+    maintenance.maintain(events, Archive(spark, archive), now, history_seconds, merge_all)
 
 
 @command
@@ -252,6 +257,7 @@ def retrain_from_table(
     scan, store = partial(open_events, spark, events), ModelStore(spark, models)
     for fit in training.retrain_from_table(scan, store.replace, Trainer(segments), cycles or None, pause_seconds):
         _report(fit)
+        maintenance.merge_files(store.log)
 
 
 @command

@@ -5,7 +5,7 @@ from datetime import datetime
 from clicktide.operators.retention import HISTORY_SECONDS, absent_from
 from clicktide.schemas import EVENT_KEY
 from clicktide.sources.archive import Archive
-from clicktide.sources.commits import CommitLog, Table, new_token, scan
+from clicktide.sources.commits import Commit, CommitLog, Table, new_token, reaching, scan
 from clicktide.sources.event_store import EventStore
 from clicktide.sources.scratch import materialize
 
@@ -14,7 +14,11 @@ MERGE_FROM = 16
 
 
 def maintain(
-    store: EventStore, archive: Archive, clock: datetime, history_seconds: int = HISTORY_SECONDS
+    store: EventStore,
+    archive: Archive,
+    clock: datetime,
+    history_seconds: int = HISTORY_SECONDS,
+    merge_all: bool = False,
 ) -> int | None:
     """Archive the stored events that the archive lacks, merge small files, and delete the old events.
 
@@ -25,19 +29,20 @@ def maintain(
     generation = None if missed.isEmpty() else max(archive.generations(), default=0) + 1
     if generation is not None:
         archive.export(missed, generation)
-    merge_files(store.log, at_least=2)
+    merge_files(store.log, at_least=2, everything=merge_all)
     store.expire(new_token("expiry"), archive.read(), clock, history_seconds)
     return generation
 
 
-def merge_files(log: CommitLog, at_least: int = MERGE_FROM) -> None:
-    """Rewrite into few large files what was added to each table since it was last rewritten. No result changes."""
-    due = [table for table in log.tables if len(_recent_additions(log, table, log.head())) >= at_least]
+def merge_files(log: CommitLog, at_least: int = MERGE_FROM, everything: bool = False) -> None:
+    """Rewrite into few large files what each table got since its last merge, or ``everything``. No result changes."""
+    due = [table for table in log.tables if everything or len(_unmerged(log, table, log.head())) >= at_least]
     if not due:
         return
     with log.commit(new_token("merge"), upkeep=True) as draft:
         for table in due:
-            first = min(_recent_additions(log, table, draft.base), default=1)
+            commits = [] if everything else _unmerged(log, table, draft.base)
+            first = min((commit.number for commit in commits), default=1)
             folders = [folder for number, folder in log.live(table, draft.base) if number >= first]
             rows = scan(log.root.spark, table.schema, folders)
             if table.by_day:
@@ -45,14 +50,17 @@ def merge_files(log: CommitLog, at_least: int = MERGE_FROM) -> None:
             else:
                 rows = table.merge(rows) if table.merge else rows.hint("rebalance")
             draft.replace(table, rows, first)
+            # Readers will skip the merged commits, so the days that these took from earlier ones are recorded again.
+            expired = (each for commit in commits for each in commit.replacements(table))
+            draft.replaced[table] += reaching(expired, first - 1)
 
 
-def _recent_additions(log: CommitLog, table: Table, as_of: int) -> list[int]:
-    """The commits that added to a table after the last one that replaced any of it, newest first."""
-    numbers = []
+def _unmerged(log: CommitLog, table: Table, as_of: int) -> list[Commit]:
+    """The commits that wrote to a table after the last one that replaced whole commits of it, newest first."""
+    found = []
     for commit in map(log.load, range(as_of, 0, -1)):
-        if commit.replacements(table):
+        if any(not each.day_folder for each in commit.replacements(table)):
             break
-        if table.name in commit.contents:
-            numbers.append(commit.number)
-    return numbers
+        if commit.folders_of(table):
+            found.append(commit)
+    return found

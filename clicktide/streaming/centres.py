@@ -41,6 +41,7 @@ class CentreUpdates(StreamJob):
     def __init__(self, spark: SparkSession, root: str, start: Centres, models: ModelStore):
         super().__init__(spark, root)
         self._log = self.with_upkeep(CommitLog(spark, self.root, [_CURRENT, _UPDATES]))
+        self.with_upkeep(models.log)
         self._start_model = start
         self._models = models
         [(self._generation,)] = self._log.read(_CURRENT).agg(F.max("generation")).collect()

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import suppress
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,9 @@ class StreamJob(ABC):
         query = self.start(stream, interval)
         try:
             while not query.awaitTermination(UPKEEP_SECONDS):
-                self.upkeep()
+                # If another upkeep run gets there first, the next turn does what is left.
+                with suppress(FileExistsError):
+                    self.upkeep()
         finally:
             query.stop()
         self.upkeep()

@@ -68,6 +68,7 @@ class SegmentationLoop(StreamJob):
         self.models = ModelStore(spark, f"{self.root}/models")
         self.dashboard = Leaderboards(spark, f"{self.root}/dashboard", lambda: dictionaries().dests)
         self.with_upkeep(self.events.log)
+        self.with_upkeep(self.models.log)
         self._log = self.with_upkeep(CommitLog(spark, f"{self.root}/cycles", [_ORIGIN, CYCLES]))
         self._dictionaries = dictionaries
         self._settings = settings

@@ -122,6 +122,22 @@ def test_only_the_wanted_days_are_opened(spark, tmp_path):
     assert len(today.inputFiles()) == 1
 
 
+def test_a_replaced_day_stays_gone_through_later_merges(spark, tmp_path):
+    table = Table("events", EVENTS, by_day=True)
+    log = CommitLog(spark, tmp_path, [table])
+    with log.commit("two-days") as draft:
+        draft.replace(table, frame(spark, [event(key=1, ts=at(-86_400)), event(key=2)]))
+    with log.commit("expiry") as draft:
+        draft.replace(table, frame(spark, []), days=[at(-86_400).date()])
+    with log.commit("late") as draft:
+        draft.add(table, frame(spark, [event(key=3, ts=at(-86_400))]))
+
+    for options, live in (({"at_least": 2}, {4, 1}), ({"everything": True}, {5})):
+        merge_files(log, **options)
+        assert set(live_commits(log, table)) == live
+        assert rows(log.read(table), "key") == [(2,), (3,)]
+
+
 def test_a_token_cannot_name_another_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="token"), CommitLog(spark, tmp_path, TABLES).commit("../elsewhere"):
         pass
