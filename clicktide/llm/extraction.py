@@ -39,8 +39,8 @@ def extract_main_text(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFra
     """Add ``text``, the article in each whole ``html``: its blocks in page order, joined by single spaces.
 
     The element whose children have the greatest sum of densities is the core of the article, the first one on ties.
-    The least density on its path to the body is the threshold. Other subtrees are content too if they are reached
-    over elements at least that dense and their own sum is ``min_share`` of the core's.
+    The least density on its path to the body is the threshold. An article may go on in elements of the same tag and
+    class that are reached over ones at least that dense. Plain ones need ``min_share`` of the core's sum.
 
     Character references are decoded. A null or empty page, or one without an article, gives the empty text. Every
     row is handled alone, and the column replaces one of the same name.
@@ -71,24 +71,43 @@ def _main_text(html: str, min_share: float) -> str:
         return ""
     _measure_density(elements)
 
-    densest = {}
-    for element in reversed(elements):
-        densest[element] = max([element, *map(densest.get, element.elements)], key=lambda found: found.density_sum)
-    core = densest[body]
-    threshold = min(element.density for element in core.path())
+    core = _find_core(elements)
+    unit, threshold = _whole_unit(core), min(element.density for element in core.path())
 
-    selected = {_whole_unit(core)}
-    pending = [] if any(map(_is_article, core.path())) else [body]
+    def continues_article(element: Element) -> bool:
+        style = element.attributes.get("class")
+        is_weighty = style or element.tag == "section" or element.density_sum >= min_share * core.density_sum
+        return (element.tag, style) == (unit.tag, unit.attributes.get("class")) and _has_prose(element) and is_weighty
+
+    selected, pending, above = {unit}, [] if _is_article(unit) else [body], set(unit.path())
     while pending:
         element = pending.pop()
-        if element.density >= threshold and element not in selected:
-            if densest[element] is element and element.density_sum >= min_share * core.density_sum:
-                selected.add(element)
-            else:
-                pending += element.elements
+        if element not in above and continues_article(element):
+            selected.add(element)
+        elif element is not unit and element.density >= threshold:
+            pending += element.elements
     return _render(body, selected, threshold)
 
 
+def _find_core(elements: list[Element]) -> Element:
+    """The element with the greatest density sum. A mere frame that owes most of its sum to one child gives way."""
+    densest = {}
+    for element in reversed(elements):
+        densest[element] = max([element, *map(densest.get, element.elements)], key=lambda found: found.density_sum)
+    core = densest[elements[0]]
+    while core.elements and not _has_prose(core):
+        child = max(core.elements, key=lambda found: found.density)
+        if 2 * child.density <= core.density_sum:
+            break
+        core = densest[child]
+    return core
+
+
+def _has_prose(element: Element) -> bool:
+    """Whether an element holds text or paragraphs directly."""
+    return bool(_own_chars(element)) or any(child.tag == "p" and child.chars for child in element.elements)
+
+
 def _remove_furniture(body: Element) -> None:
     """Empty the elements that are unseen or declared to be furniture, except wrappers around the article itself."""
     suspects = []
@@ -186,7 +205,7 @@ def _render(body: Element, selected: set[Element], threshold: float) -> str:
             pending += reversed(element.elements)
         elif element.tag in HEADINGS:
             headings.append(element.text())
-        elif element.link_chars:
+        elif _is_link_list(element):
             headings = []
     return " ".join(filter(None, texts))
 

@@ -18,6 +18,9 @@ PAGES = {
     "density alone": (f"{MENU}<div>Buy now and save</div><div>{BODY}</div><div>All rights kept</div>", ARTICLE),
     "title beside the body": (f"{MENU}<div><h1>Title</h1><div>{BODY}</div></div>{MENU}", f"Title {ARTICLE}"),
     "split article": (f"{MENU}<div><div>{BODY}</div>{MENU}<div>{BODY}</div></div>", f"{ARTICLE} {ARTICLE}"),
+    "one paragraph": (f"{MENU}<div>Buy now and save</div><div><p>{ONE}</p></div><div>All rights kept</div>", ONE),
+    "unnamed column": (f"{MENU}<div class='x1'>{BODY}</div><div class='x2'><p>{prose(4, 80)}</p></div>", ARTICLE),
+    "short section": (f"{MENU}<section>{BODY}</section><section><p>The end</p></section>", f"{ARTICLE} The end"),
     "links inside": (f"<div><p>{ONE}</p>{MENU}<p>{TWO}</p></div>", ARTICLE),
     "table layout": (f"<table><tr><td>{MENU}<td>{ONE}<br>{TWO}<tr><td>Imprint</table>", ARTICLE),
     "longer comments": (f"<div>{BODY}</div><div id='userComments'><article><p>{OTHER}</p></article></div>", ARTICLE),
