@@ -14,6 +14,11 @@ from clicktide.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def annotate(rows: DataFrame, column: str, function: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` computes from a slice of a text column, without a shuffle.
@@ -21,6 +26,7 @@ def annotate(rows: DataFrame, column: str, function: Callable[[pa.Array], Mappin
     The function sees a null as the empty text. Its columns replace input columns of the same names, and all
     other columns stay in the JVM. Spark broadcasts what the function holds, such as a model.
     """
+    _limit_batches(rows)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -71,19 +77,40 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Like ``mapInArrow``, with batches of bounded size. Workers live on, so they hand back freed memory."""
+
+    def per_partition(batches: Batches) -> Batches:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    _limit_batches(rows)
+    return rows.mapInArrow(per_partition, schema)
+
+
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Iterable[Mapping]], schema: str) -> DataFrame:
     """Apply a function to many small groups at a time. It sees whole groups, sorted by their integer key."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_partition(batches: Batches) -> Batches:
         for groups in _whole_groups(batches, key):
             for result in function(groups.combine_chunks()):
                 yield pa.record_batch(result, arrow_schema)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(per_partition, schema)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), per_partition, schema)
+
+
+def _limit_batches(rows: DataFrame) -> None:
+    """Unless the session has a limit of its own, give it one for the bytes that go to Python at a time.
+
+    By default ten thousand documents travel together, and a task holds several copies of them outside the heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def _whole_groups(batches: Batches, key: str) -> Iterator[pa.Table]:
     held = []
     for batch in batches:
         keys = batch[key].to_numpy()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import owners_of, ranges, run_starts
-from clicktide.llm.frames import annotate, measured
+from clicktide.llm.frames import Batches, annotate, map_batches, measured
 from clicktide.llm.text import LETTERS, Texts, Words, folded, text_slices
 from clicktide.sources.scratch import materialize
 
@@ -80,10 +80,10 @@ def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_entries: int
     in its language and order reaches a cut-off, chosen so that the model cannot exceed ``max_entries``.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
-    words = labelled.mapInArrow(_count_words, "lang string, word string, count long")
+    words = map_batches(labelled, _count_words, "lang string, word string, count long")
     words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
     schema = "lang string, order long, feature long, count long"
-    counts = words.mapInArrow(lambda batches: _count_features(batches, longest_gram), schema)
+    counts = map_batches(words, lambda batches: _count_features(batches, longest_gram), schema)
     counts = materialize(counts.groupBy("lang", "order", "feature").agg(F.sum("count").alias("count")), "features")
 
     totals = measured(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")), "feature-totals")
@@ -139,13 +139,13 @@ def _character_grams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarra
     return word_no, padded.hash_spans(characters[firsts], characters[firsts + order]) + order
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
+def _by_language(batches: Batches) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
     for batch in batches:
         for language in batch["lang"].unique():
             yield language, batch.filter(pc.equal(batch["lang"], language))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Batches) -> Batches:
     for language, rows in _by_language(batches):
         tallies = []
         for texts in text_slices(rows["text"]):
@@ -156,7 +156,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table(columns).to_batches()
 
 
-def _count_features(batches: Iterator[pa.RecordBatch], longest_gram: int) -> Iterator[pa.RecordBatch]:
+def _count_features(batches: Batches, longest_gram: int) -> Batches:
     for language, rows in _by_language(batches):
         words, counts = Texts.of(rows["word"]), rows["count"].to_numpy()
         found = {_WORDS: (np.arange(len(words)), words.hash_spans(words.offsets[:-1], words.offsets[1:]))}

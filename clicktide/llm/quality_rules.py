@@ -3,7 +3,6 @@
 For the hashed n-gram models see Xie et al., "Data Selection for Language Models via Importance Resampling" (2023).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import covered, scramble
-from clicktide.llm.frames import annotate
+from clicktide.llm.frames import Batches, annotate, map_batches
 from clicktide.llm.text import NON_NEWLINE, WORDS_AND_PUNCTUATION, Texts, text_slices
 
 BUCKETS = 2**16
@@ -107,13 +106,13 @@ def _mean_ratios(texts: Texts, log_ratios: np.ndarray) -> np.ndarray:
 def _count_grams(docs: DataFrame, buckets: int) -> np.ndarray:
     size = len(_ORDERS) * buckets
 
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_partition(batches: Batches) -> Batches:
         counts = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for texts in text_slices(batch["text"]):
                 counts += np.bincount(_hashed_grams(Texts.of(texts), buckets)[1], minlength=size)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = docs.select("text").mapInArrow(per_partition, "cell long, count long")
+    partial = map_batches(docs.select("text"), per_partition, "cell long, count long")
     summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(summed["cell"].to_numpy(), summed["count"].to_numpy(), size).reshape(-1, buckets)
