@@ -29,7 +29,7 @@ _STRUCTURED_LEAD = r"@|[0-9][ .()-]{0,2}[0-9][ .()-]{0,2}[0-9]|[0-9A-Fa-f]{4}::?
 
 _NAME_LEAD = "|".join([*TITLES, *map(str.capitalize, GENDERS), *map(str.upper, GENDERS)])
 _NAME_WORD = r"(?:[OD]['’])?[^\W\d_]{2,}(?:-[^\W\d_]{2,})?"
-_NAME = re.compile(rf"\b({_NAME_LEAD})(\.?)(?= (?:[A-Z]\. )?({_NAME_WORD})\b(?: ({_NAME_WORD})\b)?)")
+_NAME = re.compile(rf"\b(?=[^\Wa-z])({_NAME_LEAD})(\.?)(?= (?:[A-Z]\. )?({_NAME_WORD})\b(?: ({_NAME_WORD})\b)?)")
 _ANY_NAME_WORD = re.compile(rf"\b{_NAME_WORD}\b")
 
 # A text without a match of this holds nothing to detect. Arrow can evaluate it.
