@@ -33,7 +33,7 @@ class Rules:
     min_log_ratio: float = -0.5
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, smoothing: float = 1.0) -> np.ndarray:
+def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, smoothing: float = 2.0) -> np.ndarray:
     """The log of each n-gram bucket's probability in the ``trusted`` texts over that in the ``raw`` ones.
 
     Tokens are words and runs of punctuation, in their own case. Single tokens and pairs have ``buckets`` each, one

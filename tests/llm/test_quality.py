@@ -114,7 +114,7 @@ def test_rules_match_brute_force_and_the_ratio_rejects_junk(spark):
 def test_the_ratio_is_the_mean_over_tokens_and_pairs(spark):
     ratios = fit_log_ratios(documents(spark, [(0, "a a a b")]), documents(spark, [(0, "a b b b")] * 2))
     [row] = records(apply_quality_rules(documents(spark, [(0, "a a b")]), ratios))
-    assert row["log_ratio"] == pytest.approx(np.log([4 / 2, 4 / 2, 2 / 4, 3 / 1, 2 / 2]).mean())
+    assert row["log_ratio"] == pytest.approx(np.log([5 / 3, 5 / 3, 3 / 5, 4 / 2, 3 / 3]).mean())
 
 
 def test_without_trusted_text_only_the_plain_rules_apply(spark):
