@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import covered, scramble
 from clicktide.llm.frames import Batches, annotate, map_batches
-from clicktide.llm.text import NON_NEWLINE, WORDS_AND_PUNCTUATION, Texts, text_slices
+from clicktide.llm.text import NON_NEWLINE, WORDS_AND_PUNCTUATION, Texts, Words, text_slices
 
 BUCKETS = 2**16
 
@@ -37,8 +37,11 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, s
     """The log of each n-gram bucket's probability in the ``trusted`` texts over that in the ``raw`` ones.
 
     Tokens are words and runs of punctuation, in their own case. Single tokens and pairs have ``buckets`` each, one
-    row of the result for either, and are counted over every text. Both multinomials are brought to the smaller total
-    before ``smoothing`` is added, so that rare n-grams favour neither. If a side has no words, all ratios are 0.
+    row of the result for either, and are counted over every text. Three equal tokens in a row also count as one
+    n-gram that all such triples share, since each alone is too rare to tell stuttering text from prose.
+
+    Both multinomials are brought to the smaller total before ``smoothing`` is added, so that rare n-grams favour
+    neither. If a side has no words, all ratios are 0.
     """
     counts = np.stack([_count_grams(trusted, buckets), _count_grams(raw, buckets)])
     totals = counts.sum(axis=2, keepdims=True)
@@ -94,7 +97,17 @@ def _hashed_grams(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     tokens = texts.words(WORDS_AND_PUNCTUATION)
     grams = [tokens.grams(order) for order in _ORDERS]
     cells = [(hashes % buckets).view(np.int64) + row * buckets for row, (_, hashes) in enumerate(grams)]
-    return np.concatenate([tokens.owners[firsts] for firsts, _ in grams]), np.concatenate(cells)
+    owners = [tokens.owners[firsts] for firsts, _ in grams]
+    stutters = _stutter_owners(tokens)
+    return np.concatenate([*owners, stutters]), np.concatenate([*cells, np.full(len(stutters), buckets)])
+
+
+def _stutter_owners(tokens: Words) -> np.ndarray:
+    """The text's number for every three equal tokens in a row."""
+    repeats = tokens.hashes[1:] == tokens.hashes[:-1]
+    firsts = np.flatnonzero(repeats[1:] & repeats[:-1])
+    owners = tokens.owners[firsts]
+    return owners[owners == tokens.owners[firsts + 2]]
 
 
 def _mean_ratios(texts: Texts, log_ratios: np.ndarray) -> np.ndarray:

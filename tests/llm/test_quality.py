@@ -117,6 +117,16 @@ def test_the_ratio_is_the_mean_over_tokens_and_pairs(spark):
     assert row["log_ratio"] == pytest.approx(np.log([5 / 3, 5 / 3, 3 / 5, 4 / 2, 3 / 3]).mean())
 
 
+def test_stuttering_is_rejected_although_its_words_are_ordinary(spark):
+    clean = [(n, f"{prose(n, 100)} no no no" if n % 40 == 0 else prose(n, 100)) for n in range(60)]
+    # These texts are corrupted on purpose, made up for this test.
+    stuttering = [(100 + n, " ".join(f"{word} " * 6 for word in prose(-n, 12).split())) for n in range(6)]
+    docs = documents(spark, clean + stuttering)
+    found = records(apply_quality_rules(docs, fit_log_ratios(documents(spark, clean[:30]), docs)))
+    assert not any(row["base_failed"] for row in found)
+    assert [row["doc_id"] for row in found if row["kept"]] == list(dict(clean))
+
+
 def test_without_trusted_text_only_the_plain_rules_apply(spark):
     docs, nothing = documents(spark, [(0, junk(0))]), documents(spark, [])
     ratios = fit_log_ratios(nothing, docs)
