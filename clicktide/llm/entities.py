@@ -3,14 +3,16 @@
 import ipaddress
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
-from clicktide.llm.names import GENDERS, TITLES
+from clicktide.llm.names import GENDERS, INTRODUCTIONS, TITLES, UNKNOWN
 
 FAMILY_NAME = "family_name"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _COUNTRY_CODE = r"\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})"
+_STREET_KINDS = r"(?:Street|Road|Avenue|Lane|Boulevard|Terrace)\b|(?:Rd|Ave|Blvd)\."
 
 # The shapes of structured data, in order of precedence. The group is the part to replace.
 _SHAPES = [
@@ -23,6 +25,7 @@ _SHAPES = [
     ("card", r"\b([0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))\b"),
     ("phone", r"(?<!\w)((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b"),
     ("ssn", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
+    ("street", rf"(?<![\w.-])([1-9][0-9]{{0,4}}(?: [A-Z][a-z]+){{1,3}}?) (?:{_STREET_KINDS})"),
 ]
 _MATCHERS = [(kind, re.compile(pattern)) for kind, pattern in _SHAPES]
 _STRUCTURED_LEAD = r"@|[0-9][ .()-]{0,2}[0-9][ .()-]{0,2}[0-9]|[0-9A-Fa-f]{4}::?[0-9A-Fa-f]"
@@ -30,10 +33,12 @@ _STRUCTURED_LEAD = r"@|[0-9][ .()-]{0,2}[0-9][ .()-]{0,2}[0-9]|[0-9A-Fa-f]{4}::?
 _NAME_LEAD = "|".join([*TITLES, *map(str.capitalize, GENDERS), *map(str.upper, GENDERS)])
 _NAME_WORD = r"(?:[OD]['’])?[^\W\d_]{2,}(?:-[^\W\d_]{2,})?"
 _NAME = re.compile(rf"\b(?=[^\Wa-z])({_NAME_LEAD})(\.?)(?= (?:[A-Z]\. )?({_NAME_WORD})\b(?: ({_NAME_WORD})\b)?)")
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
+_INTRODUCED = re.compile(rf"\b{_INTRODUCTION}((?: {_NAME_WORD}\b){{1,3}})")
 _ANY_NAME_WORD = re.compile(rf"\b{_NAME_WORD}\b")
 
 # A text without a match of this holds nothing to detect. Arrow can evaluate it.
-ANY_LEAD = rf"{_STRUCTURED_LEAD}|(?:{_NAME_LEAD})\.? \p{{Lu}}"
+ANY_LEAD = rf"{_STRUCTURED_LEAD}|{_STREET_KINDS}|(?:{_NAME_LEAD}|{_INTRODUCTION})\.? \p{{Lu}}"
 
 
 class Mention(NamedTuple):
@@ -46,10 +51,10 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """The e-mail and IP addresses, the account, card, phone and social security numbers, and the names in a text.
+    """The e-mail, IP and street addresses, the account, card, phone and social security numbers, and the names.
 
-    A name is a known given name or a title, followed by capitalised words. Its words are then also found wherever
-    else the text has them capitalised. Mentions never overlap.
+    A name is a known given name, a title or an introduction, followed by capitalised words. Its words are then also
+    found wherever else the text has them capitalised. Mentions never overlap.
     """
     mentions = []
     for kind, matcher in _MATCHERS:
@@ -81,7 +86,7 @@ def iban_remainder(account: str) -> int:
 
 def _value(kind: str, written: str) -> str | None:
     """The plain form of structured data, or None if it fails its kind's own check."""
-    if kind == "email":
+    if kind in ("email", "street"):
         return written.lower()
     if kind == "ipv4":
         return ".".join(str(int(octet)) for octet in written.split("."))
@@ -98,7 +103,13 @@ def _value(kind: str, written: str) -> str | None:
 
 
 def _name_words(text: str) -> Iterator[tuple[str, str]]:
-    """The words of every full or titled name, in lower case, with their kinds."""
+    """The words of every introduced, full or titled name, in lower case, with their kinds."""
+    for found in _INTRODUCED.finditer(text):
+        words = list(takewhile(lambda word: word[0].isupper() and word not in TITLES, found[1].split()))
+        if len(words) == 1:
+            yield _given_name(words[0], UNKNOWN)
+        elif words:
+            yield from _full_name(words, UNKNOWN)
     for found in _NAME.finditer(text):
         lead, dot, second, third = found.groups()
         if not second[0].isupper() or second == lead or dot and lead not in TITLES:
@@ -107,6 +118,12 @@ def _name_words(text: str) -> Iterator[tuple[str, str]]:
         words = [second] if lead in TITLES else [lead, second]
         if third and third[0].isupper() and (lead in TITLES or second.lower() in GENDERS):
             words.append(third)
-        *given, family = (word.lower() for word in words)
-        yield from ((word, f"{GENDERS.get(word, gender)}_name") for word in given)
-        yield family, FAMILY_NAME
+        yield from _full_name(words, gender)
+
+
+def _full_name(words: list[str], gender: str) -> list[tuple[str, str]]:
+    return [*(_given_name(word, gender) for word in words[:-1]), (words[-1].lower(), FAMILY_NAME)]
+
+
+def _given_name(word: str, gender: str) -> tuple[str, str]:
+    return word.lower(), f"{GENDERS.get(word.lower(), gender)}_name"

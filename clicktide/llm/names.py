@@ -65,6 +65,9 @@ TITLES = {
     **dict.fromkeys("Dr Prof".split(), UNKNOWN),
 }
 
+# Phrases after which a person's name follows, however unusual it is.
+INTRODUCTIONS = ("my name is", "full name:", "mein name ist", "je m'appelle", "me llamo", "меня зовут", "με λένε")
+
 
 def script_of(letter: str) -> Script | None:
     return next((script for script in SCRIPTS if ord(letter) in script.letters), None)

@@ -43,6 +43,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
         same_width = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
         octets = (dice.pick(range(1, 255) if attempt else same_width[len(octet)]) for octet in value.split("."))
         return ".".join(map(str, octets)) + extra_digits
+    if kind == "street":
+        return dice.pick("123456789") + extra_digits + _scramble(dice, value[1:])
     if kind == "card":
         body = value[0] + _scramble(dice, value[1:-1]) + extra_digits
         return f"{body}{(luhn_sum(value) - luhn_sum(body + '0')) % 10}"
@@ -57,6 +59,8 @@ def render(kind: str, surrogate: str, written: str) -> str:
     if kind in ("phone", "card", "ssn", "iban"):
         characters = iter(surrogate)
         return "".join(next(characters) if old.isalnum() else old for old in written) + "".join(characters)
+    if kind == "street":
+        return surrogate.title()
     if written.isupper():
         return surrogate.upper()
     return surrogate.capitalize() if written[0].isupper() else surrogate

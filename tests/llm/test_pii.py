@@ -47,6 +47,7 @@ def test_structured_data_is_detected(written):
         "pi is 3.1415926535897932 and 999.1.1.1 is no address",
         "token = 04dbebab1234567890123456eaf9ac69",
         "Licensed under the Apache License, Version 2.0. Ask Mary. The end",
+        "Wall Street fell 20 points, and my name is not on the Road",
     ],
 )
 def test_other_numbers_and_capitals_are_left_alone(text):
@@ -116,3 +117,17 @@ def test_collisions_are_resolved_in_a_crowded_format(spark):
 
 def test_surrogates_depend_on_the_key():
     assert propose(KEY, "email", "ann@example.com", 0) != propose(b"another key", "email", "ann@example.com", 0)
+
+
+def test_introduced_names_and_streets_are_replaced_consistently(spark):
+    texts = [
+        "My name is Oluwaseun Adeyemi and I live at 221 Old Mill Road. Ask for Adeyemi.",
+        "Deliver to 221 Old Mill Rd. today",
+        "Меня зовут Зульфия",
+    ]
+    found = records(replace_personal_data(documents(spark, enumerate(texts)), KEY))
+    first, second, third = (row["text"] for row in found)
+    parts = re.fullmatch(r"My name is ([A-Z][a-z]+) ([A-Z][a-z]+) and I live at (.+) Road\. Ask for \2\.", first)
+    assert parts and not re.search("Oluwaseun|Adeyemi|Old Mill", first)
+    assert shape(parts[3]) == shape("221 Old Mill") and second == f"Deliver to {parts[3]} Rd. today"
+    assert re.fullmatch("Меня зовут [А-Я][а-я]+", third) and third != texts[2]
