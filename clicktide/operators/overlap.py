@@ -14,7 +14,7 @@ from clicktide.schemas import EVENT_KEY
 MAX_MINUTES = 10_000
 
 # A filter with more ranges than this costs more to plan and evaluate than it saves.
-MAX_RANGES = 16
+MAX_RANGES = 32
 
 # One eight-byte hash per row is broadcast, so this bounds the broadcast at a few dozen megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -29,9 +29,11 @@ class Minute(NamedTuple):
     last: int
 
     @property
-    def is_sparse(self) -> bool:
-        """Whether the first and the last time are all the times that it has."""
-        return self.rows <= 2 or self.first == self.last
+    def spans(self) -> list[tuple[int, int]]:
+        """Closed ranges that hold all its rows. One or two rows give their exact times."""
+        if self.rows > 2:
+            return [(self.first, self.last)]
+        return [(time, time) for time in sorted({self.first, self.last})]
 
 
 @dataclass(frozen=True)
@@ -62,19 +64,15 @@ class Overlap:
     def restrict(self, history: DataFrame) -> DataFrame:
         """Leave out the rows of ``history`` from times that the table does not touch.
 
-        The bulk of the table becomes a few ranges of ``ts`` and its stragglers a list of exact times. Both reach
-        the scan, which then skips most row groups and pages of a history that is sorted by time.
+        The bulk of the table becomes a few ranges of ``ts``, and each straggler a range of its own until the nearest
+        have to share one. The scan then skips the other row groups and pages of a history that is sorted by time.
         """
         if self.minutes is None:
             return history
         if not self.minutes:
             return history.limit(0)
-        busy = [minute for minute in self.minutes if not minute.is_sparse]
-        conditions = [f"ts BETWEEN {_time(first)} AND {_time(last)}" for first, last in covering_ranges(busy)]
-        if times := {time for minute in self.minutes if minute.is_sparse for time in (minute.first, minute.last)}:
-            conditions.append(f"ts IN ({', '.join(map(_time, sorted(times)))})")
         listed = ", ".join(f"{minute.number}L" for minute in self.minutes)
-        near = history.where(" OR ".join(conditions)).withColumn("_minute", time_slot("ts", MINUTE))
+        near = self._in_ranges(history).withColumn("_minute", time_slot("ts", MINUTE))
         return near.where(f"_minute IN ({listed})").drop("_minute")
 
     def restrict_closely(self, history: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -83,19 +81,27 @@ class Overlap:
         Late clicks make a batch touch nearly every recent minute. This keeps its shuffle as small as
         the batch however much history there is.
         """
-        nearby = self.restrict(history)
         if not 0 < sum(minute.rows for minute in self.minutes or ()) <= max_keys:
-            return nearby
+            return self.restrict(history)
         key_hash = F.xxhash64(*EVENT_KEY)
         hashes = F.broadcast(self.table.select(key_hash.alias("_hash")))
-        return nearby.join(hashes, key_hash == F.col("_hash"), "left_semi")
+        return self._in_ranges(history).join(hashes, key_hash == F.col("_hash"), "left_semi")
+
+    def _in_ranges(self, history: DataFrame) -> DataFrame:
+        """A long ``IN`` list would not do, as Parquet reads everything between its least and greatest value."""
+        ranges = (
+            f"ts = {_time(first)}" if first == last else f"ts >= {_time(first)} AND ts <= {_time(last)}"
+            for first, last in covering_ranges(self.minutes)
+        )
+        return history.where(f"ts IS NOT NULL AND ({' OR '.join(ranges)})")
 
 
 def covering_ranges(minutes: list[Minute], limit: int = MAX_RANGES) -> list[tuple[int, int]]:
     """At most ``limit`` closed ranges of epoch microseconds that hold all these minutes, parted at the widest gaps."""
-    gaps = [(after.first - before.last, at) for at, (before, after) in enumerate(pairwise(minutes), start=1)]
-    cuts = sorted({0, len(minutes), *(at for _, at in sorted(gaps, reverse=True)[: limit - 1])})
-    return [(minutes[start].first, minutes[end - 1].last) for start, end in pairwise(cuts)]
+    spans = [span for minute in minutes for span in minute.spans]
+    gaps = [(start - end, at) for at, ((_, end), (start, _)) in enumerate(pairwise(spans), start=1)]
+    cuts = sorted({0, len(spans), *(at for _, at in sorted(gaps, reverse=True)[: limit - 1])})
+    return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]
 
 
 def _time(micros: int) -> str:
