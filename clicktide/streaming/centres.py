@@ -1,5 +1,7 @@
 """Updating the model as archive generations arrive, without reading older generations again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 from clicktide.schemas import CENTRES, FEATURES
 from clicktide.segmentation.model import Centres
 from clicktide.segmentation.refinement import SUMS, moved_by, totals_by_centre
+from clicktide.session import run_together
 from clicktide.sources.commits import CommitLog, Table
 from clicktide.sources.model_store import ModelStore
 from clicktide.streaming.job import StreamJob
@@ -69,8 +72,11 @@ class CentreUpdates(StreamJob):
         latest = generation if is_new else self._generation
         with self._log.commit(token, replace=True) as draft:
             update = moved_by(state, totals).withColumn("generation", F.lit(latest).cast("long"))
-            draft.add(_UPDATES, draft.add(_CURRENT, update))
-        self._generation, self._model = latest, Centres(self._log.read(_CURRENT))
+            written = draft.add(_CURRENT, update)
+            record = partial(draft.add, _UPDATES, written)
+            held, _ = run_together(self.spark, [lambda: Centres(written).inlined, record])
+        self._generation = latest
+        self._model = Centres(self._log.read(_CURRENT)) if held is None else Centres.of(self.spark, held)
 
     def _model_before(self, generation: int) -> Centres:
         earlier = self.updates().where(F.col("generation") < generation)
