@@ -6,10 +6,12 @@ from collections.abc import Iterator
 from itertools import takewhile
 from typing import NamedTuple
 
-from clicktide.llm.names import GENDERS, INTRODUCTIONS, TITLES, UNKNOWN
+from clicktide.llm.names import GENDERS, INTRODUCTIONS, PARTICLES, TITLES, UNKNOWN
 
 FAMILY_NAME = "family_name"
 
+_SHORTEST_IBAN = 15
+
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _COUNTRY_CODE = r"\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})"
 _STREET_KINDS = r"(?:Street|Road|Avenue|Lane|Boulevard|Terrace)\b|(?:Rd|Ave|Blvd)\."
@@ -31,14 +33,18 @@ _MATCHERS = [(kind, re.compile(pattern)) for kind, pattern in _SHAPES]
 _STRUCTURED_LEAD = r"@|[0-9][ .()-]{0,2}[0-9][ .()-]{0,2}[0-9]|[0-9A-Fa-f]{4}::?[0-9A-Fa-f]"
 
 _NAME_LEAD = "|".join([*TITLES, *map(str.capitalize, GENDERS), *map(str.upper, GENDERS)])
-_NAME_WORD = r"(?:[OD]['’])?[^\W\d_]{2,}(?:-[^\W\d_]{2,})?"
-_NAME = re.compile(rf"\b(?=[^\Wa-z])({_NAME_LEAD})(\.?)(?= (?:[A-Z]\. )?({_NAME_WORD})\b(?: ({_NAME_WORD})\b)?)")
+_NAME_PART = r"(?:[OD]['’])?[^\W\d_]{2,}"
+_NAME_GAP = rf" (?:[A-Z]\. )?(?:(?:{'|'.join(PARTICLES)}) )?"
+_NAME_WORD = rf"{_NAME_PART}(?:-{_NAME_PART})?\b"
+_NAME = re.compile(
+    rf"\b(?=[^\Wa-z])({_NAME_LEAD})(\.?)(?={_NAME_GAP}({_NAME_WORD})(?:{_NAME_GAP}({_NAME_WORD}))?)"
+)
 _INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
-_INTRODUCED = re.compile(rf"\b{_INTRODUCTION}((?: {_NAME_WORD}\b){{1,3}})")
-_ANY_NAME_WORD = re.compile(rf"\b{_NAME_WORD}\b")
+_INTRODUCED = re.compile(rf"\b{_INTRODUCTION} ({_NAME_WORD})" + f"(?:{_NAME_GAP}({_NAME_WORD}))?" * 2)
+_ANY_NAME_PART = re.compile(rf"\b{_NAME_PART}\b")
 
 # A text without a match of this holds nothing to detect. Arrow can evaluate it.
-ANY_LEAD = rf"{_STRUCTURED_LEAD}|{_STREET_KINDS}|(?:{_NAME_LEAD}|{_INTRODUCTION})\.? \p{{Lu}}"
+ANY_LEAD = rf"{_STRUCTURED_LEAD}|{_STREET_KINDS}|(?:{_NAME_LEAD}|{_INTRODUCTION})\.?{_NAME_GAP}\p{{Lu}}"
 
 
 class Mention(NamedTuple):
@@ -53,22 +59,24 @@ class Mention(NamedTuple):
 def find_mentions(text: str) -> list[Mention]:
     """The e-mail, IP and street addresses, the account, card, phone and social security numbers, and the names.
 
-    A name is a known given name, a title or an introduction, followed by capitalised words. Its words are then also
-    found wherever else the text has them capitalised. Mentions never overlap.
+    A name is a known given name, a title or an introduction, followed by capitalised words, with particles such as
+    "van" between them. Its words, and each half of a double name, are then also found wherever else the text has
+    them capitalised. Mentions never overlap.
     """
     mentions = []
     for kind, matcher in _MATCHERS:
         pieces, position = [], 0
         for found in matcher.finditer(text):
-            if value := _value(kind, found[1]):
-                mentions.append(Mention(*found.span(1), kind, value))
-                pieces += [text[position : found.start(1)], "\0" * len(found[1])]
-                position = found.end(1)
+            start, written = found.start(1), _leading_iban(found[1]) if kind == "iban" else found[1]
+            if value := _value(kind, written):
+                pieces += [text[position:start], "\0" * len(written)]
+                position = start + len(written)
+                mentions.append(Mention(start, position, kind, value))
         # What is claimed is blanked, so that later shapes neither overlap nor run into it.
         text = "".join([*pieces, text[position:]])
 
     if kinds := dict(_name_words(text)):
-        for found in _ANY_NAME_WORD.finditer(text):
+        for found in _ANY_NAME_PART.finditer(text):
             if found[0][0].isupper() and (value := found[0].lower()) in kinds:
                 mentions.append(Mention(*found.span(), kinds[value], value))
     return sorted(mentions)
@@ -84,6 +92,15 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
 
 
+def _leading_iban(written: str) -> str:
+    """The most leading groups that make a valid account number. Capitals after one, like "BIC", look like a group."""
+    while len(plain := written.replace(" ", "")) >= _SHORTEST_IBAN:
+        if iban_remainder(plain) == 1:
+            return written
+        written = written.rpartition(" ")[0]
+    return ""
+
+
 def _value(kind: str, written: str) -> str | None:
     """The plain form of structured data, or None if it fails its kind's own check."""
     if kind in ("email", "street"):
@@ -97,17 +114,15 @@ def _value(kind: str, written: str) -> str | None:
             return None
     plain = "".join(filter(str.isalnum, written))
     # Sixteen digits count even with a wrong checksum, since a mistyped card number still gives the real one away.
-    if kind == "card" and len(plain) != 16 and luhn_sum(plain):
-        return None
-    return None if kind == "iban" and iban_remainder(plain) != 1 else plain
+    return None if kind == "card" and len(plain) != 16 and luhn_sum(plain) else plain
 
 
 def _name_words(text: str) -> Iterator[tuple[str, str]]:
     """The words of every introduced, full or titled name, in lower case, with their kinds."""
     for found in _INTRODUCED.finditer(text):
-        words = list(takewhile(lambda word: word[0].isupper() and word not in TITLES, found[1].split()))
+        words = list(takewhile(lambda word: word and word[0].isupper() and word not in TITLES, found.groups()))
         if len(words) == 1:
-            yield _given_name(words[0], UNKNOWN)
+            yield from _given_names(words, UNKNOWN)
         elif words:
             yield from _full_name(words, UNKNOWN)
     for found in _NAME.finditer(text):
@@ -122,8 +137,13 @@ def _name_words(text: str) -> Iterator[tuple[str, str]]:
 
 
 def _full_name(words: list[str], gender: str) -> list[tuple[str, str]]:
-    return [*(_given_name(word, gender) for word in words[:-1]), (words[-1].lower(), FAMILY_NAME)]
+    return [*_given_names(words[:-1], gender), *((part, FAMILY_NAME) for part in _parts(words[-1]))]
+
+
+def _given_names(words: list[str], gender: str) -> list[tuple[str, str]]:
+    return [(part, f"{GENDERS.get(part, gender)}_name") for word in words for part in _parts(word)]
 
 
-def _given_name(word: str, gender: str) -> tuple[str, str]:
-    return word.lower(), f"{GENDERS.get(word.lower(), gender)}_name"
+def _parts(word: str) -> list[str]:
+    """The capitalised parts of a word in lower case: both of "Smith-Jones", but one of "Jones-owned"."""
+    return [part.lower() for part in word.split("-") if part[0].isupper()]

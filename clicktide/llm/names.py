@@ -65,6 +65,9 @@ TITLES = {
     **dict.fromkeys("Dr Prof".split(), UNKNOWN),
 }
 
+# Lower-case words that stand before a family name. They identify nobody and stay in the text.
+PARTICLES = ("van der", "van den", "van", "von", "de la", "de", "del", "da", "di", "du")
+
 # Phrases after which a person's name follows, however unusual it is.
 INTRODUCTIONS = ("my name is", "full name:", "mein name ist", "je m'appelle", "me llamo", "меня зовут", "με λένε")
 

@@ -131,3 +131,27 @@ def test_introduced_names_and_streets_are_replaced_consistently(spark):
     assert parts and not re.search("Oluwaseun|Adeyemi|Old Mill", first)
     assert shape(parts[3]) == shape("221 Old Mill") and second == f"Deliver to {parts[3]} Rd. today"
     assert re.fullmatch("Меня зовут [А-Я][а-я]+", third) and third != texts[2]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("IBAN BE68 5390 0754 7034 BIC GKCCBEBB", ["BE68 5390 0754 7034"]),
+        ("pay GB82WEST12345698765432 1500 EUR", ["GB82WEST12345698765432"]),
+        ("Mary Jones runs a Jones-owned shop", ["Mary", "Jones", "Jones"]),
+        ("a Mary Jones-owned shop. Owned by whom?", ["Mary", "Jones"]),
+        ("Maria de la Cruz met Herr von Weber", ["Maria", "Cruz", "Weber"]),
+        ("My name is Sanne van der Berg and Berg it stays", ["Sanne", "Berg", "Berg"]),
+        ("Maria de la casa", []),
+    ],
+)
+def test_neighbouring_words_neither_hide_nor_join_an_entity(text, expected):
+    assert [text[mention.start : mention.end] for mention in find_mentions(text)] == expected
+
+
+def test_double_names_and_particles_keep_their_form(spark):
+    texts = ["Mary Smith-Jones, or Mrs Jones", "Peter van Dyke"]
+    double, particle = (row["text"] for row in records(replace_personal_data(documents(spark, enumerate(texts)), KEY)))
+    assert re.fullmatch(r"[A-Z][a-z]+ [A-Z][a-z]+-([A-Z][a-z]+), or Mrs \1", double)
+    assert re.fullmatch("[A-Z][a-zé]+ van [A-Z][a-z]+", particle)
+    assert not re.search("Mary|Smith|Jones|Peter|Dyke", double + particle)
