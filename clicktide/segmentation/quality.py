@@ -1,25 +1,19 @@
 """How well segments fit the events."""
 
-from functools import reduce
-from itertools import batched
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.arithmetic import exact_sum
 from clicktide.operators.lookup import Lookup
-from clicktide.operators.ordering import first_rows_per_group
+from clicktide.operators.ordering import first_rows_per_group, number_rows
 from clicktide.schemas import FEATURES
-from clicktide.segmentation.kernel import Request
-from clicktide.segmentation.model import Centres, Model, as_model, is_sound
-from clicktide.segmentation.points import Points
-from clicktide.segmentation.refinement import nearest_of
+from clicktide.segmentation.model import INLINE_LIMIT, Centres, Model, as_model, is_sound
 from clicktide.segmentation.scoring import UNROLL_LIMIT, decision, join_nearest, with_distances, with_nearest
 from clicktide.session import collect_if_small
 from clicktide.sources.scratch import materialize
 
-_LOADS_PER_PASS = 256
-
 
 def migration(events: DataFrame, model: Model | Centres) -> DataFrame:
     """How many events a model would move from each stored segment to each of its own."""
@@ -73,26 +67,23 @@ def silhouette(events: DataFrame) -> DataFrame:
 
 
 def compare_models(archived: DataFrame, loads: DataFrame) -> DataFrame:
-    """The fit of every sound, non-empty model load to every generation. Many loads share one scan."""
-    usable = loads.where(is_sound(F.col("centres")) & (F.array_size("centres") > 0))
-    points = Points(archived, F.col("generation"))
-
-    def compare(together: tuple[Row, ...]) -> DataFrame:
-        requests = [Request(None, nearest_of(as_model(load.centres))) for load in together]
-        load_id = F.get(F.lit([load.load_id for load in together]).cast("array<bigint>"), F.col("request").cast("int"))
-        return (
-            points.totals(requests)
-            .groupBy(load_id.alias("load_id"), F.col("group").alias("generation"))
-            .agg(
-                F.sum("members").alias("events"),
-                (F.sum("cost") / F.sum("members")).alias("mean_score"),
-                F.max("worst_score").alias("max_score"),
-                F.count("*").alias("centres_used"),
-            )
-        )
+    """The fit of every sound, non-empty model load to every generation. All loads share one scan.
 
-    passes = [compare(together) for together in batched(usable.toLocalIterator(), _LOADS_PER_PASS)]
-    return reduce(DataFrame.union, passes) if passes else compare(()).limit(0)
+    Loads with few centres in all are compiled into the query. Otherwise they stay a table and are joined as data.
+    """
+    usable = loads.where(is_sound(F.col("centres")) & (F.array_size("centres") > 0)).select("load_id", "centres")
+    rows = archived.select("generation", *FEATURES)
+    centres = collect_if_small(usable.select("load_id", F.inline("centres")), INLINE_LIMIT)
+    scored = _with_few_loads(rows, centres) if centres else _with_many_loads(rows, usable)
+    shares = scored.groupBy("load_id", "generation", "cluster").agg(
+        F.count("*").alias("members"), F.sum("score").alias("cost"), F.max("score").alias("worst_score")
+    )
+    return shares.groupBy("load_id", "generation").agg(
+        F.sum("members").alias("events"),
+        (F.sum("cost") / F.sum("members")).alias("mean_score"),
+        F.max("worst_score").alias("max_score"),
+        F.count("*").alias("centres_used"),
+    )
 
 
 def feature_spread(rows: DataFrame) -> DataFrame:
@@ -116,6 +107,26 @@ def _assigned(events: DataFrame, model: Model | Centres) -> DataFrame:
     return with_nearest(events.select(*FEATURES), model).where(F.lit(bool(model)))
 
 
+def _with_few_loads(rows: DataFrame, centres: list[Row]) -> DataFrame:
+    """Each row's ``generation`` once per ``load_id``, with that load's nearest ``cluster`` and its ``score``."""
+    fits = []
+    for number, (load_id, own) in enumerate(groupby(sorted(centres), key=lambda centre: centre.load_id)):
+        scored = with_nearest(rows, as_model(centre[1:] for centre in own))
+        rows = scored.withColumnsRenamed({"cluster": f"cluster_{number}", "score": f"score_{number}"})
+        fits.append(f"struct({load_id}L AS load_id, cluster_{number} AS cluster, score_{number} AS score)")
+    return rows.selectExpr("generation", f"inline(array({', '.join(fits)}))")
+
+
+def _with_many_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Like :func:`_with_few_loads`, with the loads joined as data."""
+    numbered = materialize(number_rows(loads, ["load_id"]), "loads")
+    [(count, largest)] = numbered.agg(F.count("*"), F.max(F.array_size("centres"))).collect()
+    repeated = rows.selectExpr("*", f"explode(sequence(1L, {count}L)) AS place").where(F.lit(count > 0))
+    scored = join_nearest(repeated, numbered.select("place", F.inline("centres")), largest or 0, on=["place"])
+    named = Lookup(numbered.drop("centres")).attach(scored, {"place": "place"}, {"load_id": "load_id"})
+    return named.selectExpr("generation", "load_id", "nearest.id AS cluster", "nearest.score AS score")
+
+
 def _to_few_segments(assigned: DataFrame, segments: list[Row]) -> DataFrame:
     """Each event's mean distance to its ``own`` segment of some ``size``, and to the nearest ``other``."""
     position = F.array_position(F.lit([segment.id for segment in segments]), F.col("cluster")).cast("int")

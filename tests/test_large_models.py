@@ -9,7 +9,7 @@ from clicktide.segmentation import quality
 from clicktide.segmentation.model import InvalidModel, rounded_and_numbered
 from clicktide.sources.model_store import ModelStore
 from tests import brute_force as brute
-from tests.support import assert_same, at, event, frame, rows
+from tests.support import assert_matches_sql, assert_same, at, event, frame, rows
 
 
 @pytest.mark.parametrize(
@@ -22,6 +22,11 @@ def test_a_model_that_stays_a_table_gives_the_same_result(spark, awkward_dir, mo
     assert_same(query(spark, awkward_dir), expected)
 
 
+def test_loads_that_stay_a_table_are_compared_alike(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("clicktide.segmentation.quality.INLINE_LIMIT", 1)
+    assert_matches_sql(segments.compare_models(spark, awkward_dir), awkward_dir, segments.COMPARE_MODELS_SQL)
+
+
 def test_a_batch_may_span_a_thousand_and_one_loads(spark, tmp_path):
     def centres(number):
         return [dict(id=2 * number + side, src=100 * side, dest=0, referral=0, agent=0) for side in range(number % 3)]
