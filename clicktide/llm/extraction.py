@@ -29,6 +29,9 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+# Inside these, a class such as "comment" only colours source code.
+_LISTING_TAGS = frozenset(("code", "pre"))
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -110,11 +113,13 @@ def _has_prose(element: Element) -> bool:
 
 def _remove_furniture(body: Element) -> None:
     """Empty the elements that are unseen or declared to be furniture, except wrappers around the article itself."""
-    suspects = []
+    suspects, in_listing = [], set()
     elements = body.subtree()
     for element in elements:
         if _is_unseen(element):
             element.children = []
+        elif element.tag in INLINE and (element.parent in in_listing or element.parent.tag in _LISTING_TAGS):
+            in_listing.add(element)
         elif marks := _furniture_marks(element):
             suspects.append((element, marks))
     _count(elements)
@@ -142,7 +147,9 @@ def _is_unseen(element: Element) -> bool:
 def _furniture_marks(element: Element) -> set[str]:
     marks = {element.tag} & _FURNITURE_TAGS
     if attributes := element.attributes:
-        names = _STATE_CLASS.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+        # A heading's id is an anchor made of its own words, such as "market-share".
+        identifier = None if element.tag in HEADINGS else attributes.get("id")
+        names = _STATE_CLASS.sub("", f"{attributes.get('class') or ''} {identifier or ''}")
         marks |= {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
         marks |= {attributes.get("role")} & _FURNITURE_ROLES
     return marks

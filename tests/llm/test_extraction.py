@@ -31,6 +31,11 @@ PAGES = {
     ),
     "wrapping form": (f"<form><div class='has-sidebar'><article>{BODY}</article></div></form>", ARTICLE),
     "own header": (f"<article><header><h1>Title</h1></header><section>{BODY}</section></article>", f"Title {ARTICLE}"),
+    "anchored heading": (f"<article><h2 id='market-share'>Share</h2>{BODY}</article>", f"Share {ARTICLE}"),
+    "coloured listing": (
+        f"<article>{BODY}<pre><code>x = 1 <span class='token comment'># why</span></code></pre></article>",
+        f"{ARTICLE} x = 1 # why",
+    ),
     "references": ("<p>a&amp;b &lt;i&gt; &#233;&#x4e2d;  c\n\td<b>e</b>f <a href=x>g</a></p>", "a&b <i> é中 c def g"),
     "unclosed tags": (f"<article><h1>Title<p><b>{ONE}<br><p>{TWO}</i><a href='cut", f"Title {ARTICLE}"),
     "scripts": (f"<title>T</title><script>x='</p>'</script><style>p{{}}</style><!-- <p>c</p> --><![x]>{BODY}", ARTICLE),
