@@ -11,6 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from clicktide.sources.scratch import materialize
 
 SHARD_WORDS = 1_000_000
 
+# Scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
+
 _LEAK = "struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>"
 
 
@@ -73,9 +77,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``leaks``, every item found in the whole ``text`` with its score and overlaps, and ``contaminated``.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. Words are runs of letters and digits, in any case. Null
-    texts, questions and answers are empty, and without items nothing is contaminated. Ties are all reported, a
-    repeated item once, and repeated documents get equal results. The two columns replace any of the same names.
+    ``items`` has ``item_id``, ``question`` and ``answer``. Words are runs of letters and digits, in any case, or
+    single characters of Chinese, Japanese and Thai. Null texts, questions and answers are empty, and without items
+    nothing is contaminated. Ties are all reported, a repeated item once, and repeated documents get equal results.
+    The two columns replace any of the same names.
 
     A shard of the index holds about ``shard_words`` and costs one scan of the documents. The statistics of BM25
     cover all items, so the number of shards does not change the result.
@@ -98,7 +103,7 @@ def find_contamination(
 
 
 def _words(texts: pa.Array) -> Words:
-    return Texts.of(folded(texts)).words(LETTERS_AND_DIGITS)
+    return Texts.of(pc.replace_substring_regex(folded(texts), _UNSPACED, r" \0 ")).words(LETTERS_AND_DIGITS)
 
 
 def _entries(items: DataFrame, matching: Matching) -> DataFrame:

@@ -55,6 +55,16 @@ def test_leaks_are_found_wherever_they_lie(spark, shard_words):
     assert_clashes_survive(found)
 
 
+def test_leaks_are_found_in_scripts_without_spaces(spark):
+    # The item is made up for the test.
+    question, answer = "一列火车每小时行驶八十公里，三小时后它走了多远？", "二百四十公里"
+    texts = [f"今天老师问我们{question}答案是{answer}左右", "一列火车停在车站，三小时后旅客才上车"]
+    items = local_frame(spark, [(7, question, answer)], ITEMS)
+    found = records(find_contamination(documents(spark, enumerate(texts)), items))
+    overlaps = [[(leak["question_overlap"], leak["answer_overlap"]) for leak in row["leaks"]] for row in found]
+    assert overlaps == [[(1, 1)], []]
+
+
 def test_empty_tables_leak_nothing(spark):
     [row] = records(find_contamination(documents(spark, [(0, prose(0))]), local_frame(spark, [], ITEMS)))
     assert row["leaks"] == [] and not row["contaminated"]
