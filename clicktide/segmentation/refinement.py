@@ -4,9 +4,10 @@ A small model iterates over cached blocks of points. One that is too large to ho
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.arithmetic import exact_sum, floor_div
@@ -71,24 +72,13 @@ def moved_to_means(model: Model, shares: Sequence[Share]) -> Model:
 
 def totals_by_centre(rows: DataFrame, model: Model | Centres) -> DataFrame:
     """The ``members``, ``cost`` and exact coordinate sums of each ``id`` that is nearest to any row, in one pass."""
-    sums = (exact_sum(F.col(name)).alias(total) for name, total in zip(FEATURES, SUMS, strict=True))
     assigned = with_nearest(rows.select(*FEATURES), model).groupBy(F.col("cluster").alias("id"))
-    return assigned.agg(F.count("*").alias("members"), F.sum("score").alias("cost"), *sums).where(F.lit(bool(model)))
+    return assigned.agg(*_total_columns()).where(F.lit(bool(model)))
 
 
 def moved_by(centres: DataFrame, totals: DataFrame) -> DataFrame:
     """Add totals to any that the centres have already, and move each centre with members to its rounded mean."""
-    members = F.nvl(F.sum("members"), F.lit(0))
-    coordinates = (
-        F.when(members > 0, floor_div(F.sum(total) * 2 + members, members * 2))
-        .otherwise(F.max(field.name))
-        .cast(field.dataType)
-        .alias(field.name)
-        for field, total in zip(FEATURE_ROWS, SUMS, strict=True)
-    )
-    sums = (F.sum(total).cast("decimal(38, 0)").alias(total) for total in SUMS)
-    both = centres.unionByName(totals, allowMissingColumns=True)
-    return both.groupBy("id").agg(*coordinates, members.alias("members"), *sums)
+    return centres.unionByName(totals, allowMissingColumns=True).groupBy("id").agg(*_moved_columns())
 
 
 def refine(rows: DataFrame, start: Centres, iterations: int = MAX_ITERATIONS) -> DataFrame:
@@ -113,6 +103,27 @@ def trace(rows: DataFrame, start: Centres, iterations: int = MAX_ITERATIONS) ->
     return local_frame(rows.sparkSession, ((number, *step) for number, step in enumerate(steps, start=1)), _TRACE)
 
 
+# Building these aggregates takes hundreds of calls into the JVM, so all steps share them.
+@cache
+def _total_columns() -> tuple[Column, ...]:
+    sums = (exact_sum(F.col(name)).alias(total) for name, total in zip(FEATURES, SUMS, strict=True))
+    return F.count("*").alias("members"), F.sum("score").alias("cost"), *sums
+
+
+@cache
+def _moved_columns() -> tuple[Column, ...]:
+    members = F.nvl(F.sum("members"), F.lit(0))
+    coordinates = (
+        F.when(members > 0, floor_div(F.sum(total) * 2 + members, members * 2))
+        .otherwise(F.max(field.name))
+        .cast(field.dataType)
+        .alias(field.name)
+        for field, total in zip(FEATURE_ROWS, SUMS, strict=True)
+    )
+    sums = (F.sum(total).cast("decimal(38, 0)").alias(total) for total in SUMS)
+    return *coordinates, members.alias("members"), *sums
+
+
 def _table_iterations(rows: DataFrame, model: Centres, limit: int) -> Iterator[tuple[Centres, DataFrame, int]]:
     """Like :func:`_iterations`: the model before each step, the table after it, and how many centres moved."""
     for _ in range(limit):

@@ -2,11 +2,19 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property, lru_cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    """Hadoop's path class and configuration. Each lookup is a call into the JVM, and a batch would make hundreds."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 class Location:
     """A file or folder on the cluster's file system."""
 
@@ -25,55 +33,57 @@ class Location:
         parent, slash, _ = self.path.rpartition("/")
         return Location(self.spark, f"{parent}{slash}{name}")
 
-    def _handles(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _handles(self) -> tuple:
+        hadoop_path, configuration = _hadoop(self.spark.sparkContext)
+        path = hadoop_path(self.path)
+        return path.getFileSystem(configuration), path
 
     def exists(self) -> bool:
-        system, path = self._handles()
+        system, path = self._handles
         return system.exists(path)
 
     def children(self) -> list[str]:
         """The names in this folder, sorted. A missing folder has none."""
-        system, path = self._handles()
+        system, path = self._handles
         if not system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def file_names(self) -> Iterator[str]:
         """The names of the files anywhere below this folder, listed only as far as they are asked for."""
-        system, path = self._handles()
+        system, path = self._handles
         if system.exists(path):
             files = system.listFiles(path, True)
             while files.hasNext():
                 yield files.next().getPath().getName()
 
     def make_folder(self) -> "Location":
-        system, path = self._handles()
+        system, path = self._handles
         system.mkdirs(path)
         return self
 
     def touch(self) -> None:
         """Create an empty marker file."""
-        system, path = self._handles()
+        system, path = self._handles
         system.create(path, False).close()
 
     def move_to(self, target: "Location") -> None:
         """Rename this folder in one step. Fails if the target is taken."""
-        system, path = self._handles()
+        system, path = self._handles
         # Hadoop moves a folder *into* a target that appears meanwhile, hence the check afterwards.
-        moved = not target.exists() and system.rename(path, target._handles()[1])
+        moved = not target.exists() and system.rename(path, target._handles[1])
         if not moved or (target / path.getName()).exists():
             raise FileExistsError(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Remove a folder that the caller made in this run."""
-        system, path = self._handles()
+        system, path = self._handles
         system.delete(path, True)
 
     def remove_at_exit(self) -> None:
         """Remove a folder that the caller made in this run once the application ends."""
-        system, path = self._handles()
+        system, path = self._handles
         system.deleteOnExit(path)
 
 
